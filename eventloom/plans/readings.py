@@ -32,21 +32,11 @@ def running_value_sum_of(rows: DataFrame) -> DataFrame:
     return scanned.select("seq", "key", F.col("_sum").alias("running_sum"))
 
 
-def running_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key running sum of value in arrival order, one row per reading."""
-    return running_value_sum_of(readings(spark, data_dir))
-
-
 def count_window_value_sum_of(rows: DataFrame, size: int, slide: int) -> DataFrame:
     fired = running.count_window_sum(rows, ["key"], ARRIVAL, "value", size, slide)
     return fired.select("seq", "key", F.col("_window_sum").alias("window_sum"))
 
 
-def count_window_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key count window of size 2, slide 1, over values in arrival order."""
-    return count_window_value_sum_of(readings(spark, data_dir), 2, 1)
-
-
 def count_window_value_sum_5_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key count window of size 5 firing every third reading."""
     return count_window_value_sum_of(readings(spark, data_dir), 5, 3)
@@ -58,11 +48,6 @@ def running_value_changelog_of(rows: DataFrame) -> DataFrame:
     return log.select("seq", "key", "is_add", F.col("_value").alias("value_sum"))
 
 
-def running_value_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retraction changelog of the per-key sum, one or two rows per reading."""
-    return running_value_changelog_of(readings(spark, data_dir))
-
-
 def reading_totals(rows: DataFrame) -> DataFrame:
     """Totals per key: value_sum (64-bit) and readings."""
     return rows.groupBy("key").agg(
@@ -115,3 +100,104 @@ def readings_sessions_labelled_print(
     sessions = session_sums(spark, data_dir)
     write_lines(sessions.select(labelled(label, F.col("key"), F.col("value_sum")).alias("line")), f"{out_dir}/lines")
     return read_lines(spark, f"{out_dir}/lines")
+
+
+# ------------------------------------------------------------ streaming jobs
+
+def _replayed_readings_job(spark, data_dir, job, scan, emit, out_schema, label=None, fields=None):
+    from eventloom.streaming.runner import stateful_scan_job
+
+    work_dir = new_run_dir(spark, job)
+    body = dict(keys=["key"], prepare=lambda b: b, scan=scan, emit=emit)
+    if label:
+        body.update(print_dir=f"{work_dir}/print",
+                    print_line=lambda r: r.select(labelled(label, *[F.col(c) for c in fields]).alias("value")))
+    return stateful_scan_job(spark, readings(spark, data_dir), "arrived", body, out_schema, work_dir)
+
+
+def running_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key running sum of value, readings streamed in arrival order."""
+    return _replayed_readings_job(
+        spark, data_dir, "running_value_sum",
+        lambda rows, init: running.running_sum(rows, ["key"], ARRIVAL, "value", init=init, with_state=True),
+        lambda out: out.select("seq", "key", F.col("_sum").alias("running_sum")),
+        "seq BIGINT, key STRING, running_sum BIGINT", label="running", fields=["key", "running_sum"],
+    )
+
+
+def count_window_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key count window of size 2, slide 1, readings streamed in arrival order."""
+    return _replayed_readings_job(
+        spark, data_dir, "count_window_value_sum",
+        lambda rows, init: running.count_window_sum(rows, ["key"], ARRIVAL, "value", 2, 1, init=init, with_state=True),
+        lambda out: out.select("seq", "key", F.col("_window_sum").alias("window_sum")),
+        "seq BIGINT, key STRING, window_sum BIGINT",
+    )
+
+
+def running_value_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retraction changelog of the per-key sum as an insert-only stream."""
+    return _replayed_readings_job(
+        spark, data_dir, "running_value_changelog",
+        lambda rows, init: running.running_sum(rows, ["key"], ARRIVAL, "value", init=init, with_state=True),
+        lambda out: running.sum_changelog(out, "value").select(
+            "seq", "key", "is_add", F.col("_value").alias("value_sum")),
+        "seq BIGINT, key STRING, is_add BOOLEAN, value_sum BIGINT",
+    )
+
+
+def reading_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key totals merged batch by batch into a stored table keyed by key."""
+    from eventloom.streaming.runner import upsert_job
+
+    return upsert_job(
+        spark, readings(spark, data_dir), "arrived", ["key"], reading_totals,
+        "key STRING, value_sum BIGINT, readings BIGINT", new_run_dir(spark, "reading_totals_upsert"),
+    )
+
+
+def session_sums_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed sessions inserted once into a stored table keyed by (key, session_end).
+
+    The sessions come from the arrival-order replay; a session already in the
+    table (for example from an earlier run over the same input) is not
+    inserted again.
+    """
+    work_dir = new_run_dir(spark, "session_sums_upsert")
+    table = f"{work_dir}/table"
+    sessions = session_sums(spark, data_dir)
+    spark.createDataFrame([], "key STRING, session_start BIGINT, session_end BIGINT, value_sum BIGINT") \
+        .write.parquet(f"{table}/v=0")
+    stored = spark.read.parquet(f"{table}/v=0")
+    k = F.struct("key", "session_end")
+    fresh = sessions.withColumn("_k", k).join(stored.withColumn("_k", k).select("_k"), "_k", "left_anti").drop("_k")
+    stored.unionByName(fresh).write.parquet(f"{table}/v=1")
+    return spark.read.parquet(f"{table}/v=1")
+
+
+class _SliceSink:
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("rowtime", F.timestamp_millis("t")).withColumn("micro_batch", F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+
+
+def reading_replay(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+    """Keyed readings replayed as an ordered stream, one arrival slice per micro-batch.
+
+    Each row comes back with its event time ``rowtime`` and the number of the
+    micro-batch that delivered it; every row of batch n arrived before every
+    row of batch n + 1.
+    """
+    from eventloom.streaming.runner import read_or_empty, replay_stream, run_stream, write_replay
+
+    work_dir = new_run_dir(spark, "reading_replay")
+    rows = readings(spark, data_dir)
+    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
+    run_stream(replay_stream(spark, data, rows.schema), _SliceSink(f"{work_dir}/out"), f"{work_dir}/checkpoint")
+    return read_or_empty(
+        spark, f"{work_dir}/out",
+        "seq BIGINT, key STRING, t BIGINT, value INT, arrived BIGINT, rowtime TIMESTAMP, micro_batch BIGINT",
+    )

@@ -27,7 +27,7 @@ from eventloom.sources.topics import (
     read_topic_folder, stream_topic_folder, with_arrival,
 )
 from eventloom.streaming.runner import (
-    StatefulScan, read_batches, replay_stream, run_stream, write_replay,
+    StatefulScan, UpsertCounts, latest_version, read_batches, replay_stream, run_stream, write_replay,
 )
 from eventloom.workspace import new_run_dir
 
@@ -229,52 +229,6 @@ def raw_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(out)
 
 
-class UpsertCounts:
-    """``foreachBatch`` body merging a batch's counts into a versioned table.
-
-    Version ``id`` = version ``id - 1`` full-outer-joined with the batch's
-    per-key counts, written with overwrite; replays rewrite the same version.
-    """
-
-    def __init__(self, keys, aggregate, table_dir: str):
-        self.keys = list(keys)
-        self.aggregate = aggregate
-        self.table_dir = table_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = self.aggregate(batch)
-        if batch_id > 0:
-            old = spark.read.parquet(f"{self.table_dir}/v={batch_id - 1}")
-            counts = upsert_sum(old, counts, self.keys)
-        counts.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
-
-
-def upsert_sum(old: DataFrame, new: DataFrame, keys) -> DataFrame:
-    """Merge per-key totals: matching keys add up, new keys are inserted."""
-    keys = list(keys)
-    values = [c for c in new.columns if c not in keys]
-    k = F.struct(*[F.col(c) for c in keys])
-    o = old.withColumn("_k", k).alias("o")
-    n = new.withColumn("_k", k).alias("n")
-    merged = o.join(n, "_k", "full_outer")
-    cols = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in keys]
-    cols += [
-        (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c) for c in values
-    ]
-    return merged.select(*cols)
-
-
-def latest_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The last version of a versioned table (empty if none was written)."""
-    try:
-        versions = spark.read.parquet(table_dir).select("v").distinct().collect()
-    except Exception:
-        return spark.createDataFrame([], schema)
-    last = max(r["v"] for r in versions)
-    return spark.read.parquet(f"{table_dir}/v={last}")
-
-
 def status_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per (status, direction) of good raw events, kept current by a stream."""
     work_dir = new_run_dir(spark, "status_direction_counts")

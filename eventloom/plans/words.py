@@ -88,16 +88,6 @@ def count_window_word_count_of(tokens: DataFrame, order: list[str], id_col: str,
     )
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of each word over text lines in (line_id, pos) order."""
-    return running_word_count_of(line_tokens(spark, data_dir), ["line_id", "pos"], "line_id")
-
-
-def count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count window of size 2 and slide 1 per word over text lines."""
-    return count_window_word_count_of(line_tokens(spark, data_dir), ["line_id", "pos"], "line_id")
-
-
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of each word over documents in (doc_id, text, pos) order."""
     return running_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text", "pos"], "doc_id")
@@ -120,3 +110,77 @@ def word_count_changelog_of(tokens: DataFrame) -> DataFrame:
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retraction changelog of the count per word, one or two rows per token."""
     return word_count_changelog_of(line_tokens(spark, data_dir))
+
+
+# ------------------------------------------------------------ streaming jobs
+
+RUNNING_WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, running_count BIGINT"
+WINDOW_WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, window_sum BIGINT"
+
+
+def _line_tokens_of(batch: DataFrame) -> DataFrame:
+    return explode_tokens(batch, "line", ["line_id"])
+
+
+def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
+                              label: str = "running") -> DataFrame:
+    """Running word count over lines streamed in line_id order; state carried per word."""
+    from eventloom.streaming.runner import stateful_scan_job
+
+    body = dict(
+        keys=["token"],
+        prepare=_line_tokens_of,
+        scan=lambda rows, init: running.running_count(rows, ["token"], ["line_id", "pos"], init=init, with_state=True),
+        emit=lambda out: out.select(
+            "line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
+            F.col("_pos").alias("running_count"),
+        ),
+        print_dir=f"{work_dir}/print",
+        print_line=lambda r: r.select(labelled(label, F.col("word"), F.col("running_count")).alias("value")),
+    )
+    return stateful_scan_job(spark, lines, "line_id", body, RUNNING_WORD_SCHEMA, work_dir, slices)
+
+
+def count_window_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
+                                   size: int = 2, slide: int = 1, label: str = "window") -> DataFrame:
+    """Count-window word count over lines streamed in line_id order."""
+    from eventloom.streaming.runner import stateful_scan_job
+
+    def scan(rows, init):
+        weighted = rows.withColumn("_one", F.lit(1).cast("long"))
+        return running.count_window_sum(weighted, ["token"], ["line_id", "pos"], "_one", size, slide,
+                                        init=init, with_state=True)
+
+    body = dict(
+        keys=["token"],
+        prepare=_line_tokens_of,
+        scan=scan,
+        emit=lambda out: out.select(
+            "line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
+            F.col("_window_sum").alias("window_sum"),
+        ),
+        print_dir=f"{work_dir}/print",
+        print_line=lambda r: r.select(labelled(label, F.col("word"), F.col("window_sum")).alias("value")),
+    )
+    return stateful_scan_job(spark, lines, "line_id", body, WINDOW_WORD_SCHEMA, work_dir, slices)
+
+
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of each word, text lines streamed in (line_id, pos) order."""
+    return running_word_count_stream(spark, text_lines(spark, data_dir), new_run_dir(spark, "running_word_count"))
+
+
+def count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count window of size 2 and slide 1 per word, text lines streamed in order."""
+    return count_window_word_count_stream(spark, text_lines(spark, data_dir), new_run_dir(spark, "count_window_word_count"))
+
+
+def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts merged batch by batch into a stored table keyed by word."""
+    from eventloom.streaming.runner import upsert_job
+
+    return upsert_job(
+        spark, text_lines(spark, data_dir), "line_id", ["word"],
+        lambda b: word_counts(_line_tokens_of(b)), "word STRING, count BIGINT",
+        new_run_dir(spark, "word_totals_upsert"),
+    )

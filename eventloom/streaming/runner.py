@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,3 +126,97 @@ def read_batches(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(out_dir)
     return df.drop("batch_id") if "batch_id" in df.columns else df
+
+
+class UpsertCounts:
+    """``foreachBatch`` body merging a batch's counts into a versioned table.
+
+    Version ``id`` = version ``id - 1`` full-outer-joined with the batch's
+    per-key counts, written with overwrite; replays rewrite the same version.
+    """
+
+    def __init__(self, keys, aggregate, table_dir: str):
+        self.keys = list(keys)
+        self.aggregate = aggregate
+        self.table_dir = table_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = self.aggregate(batch)
+        if batch_id > 0:
+            old = spark.read.parquet(f"{self.table_dir}/v={batch_id - 1}")
+            counts = upsert_sum(old, counts, self.keys)
+        counts.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
+
+
+def upsert_sum(old: DataFrame, new: DataFrame, keys) -> DataFrame:
+    """Merge per-key totals: matching keys add up, new keys are inserted."""
+    keys = list(keys)
+    values = [c for c in new.columns if c not in keys]
+    k = F.struct(*[F.col(c) for c in keys])
+    o = old.withColumn("_k", k).alias("o")
+    n = new.withColumn("_k", k).alias("n")
+    merged = o.join(n, "_k", "full_outer")
+    cols = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in keys]
+    cols += [
+        (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c) for c in values
+    ]
+    return merged.select(*cols)
+
+
+def latest_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The last version of a versioned table (empty if none was written)."""
+    try:
+        versions = spark.read.parquet(table_dir).select("v").distinct().collect()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    last = max(r["v"] for r in versions)
+    return spark.read.parquet(f"{table_dir}/v={last}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows a stream wrote under ``path`` (batch folders), or none if no batch ran."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        df = read_batches(spark, path)
+    except AnalysisException:
+        return empty
+    return df.select(*empty.columns)
+
+
+def stateful_scan_job(
+    spark: SparkSession,
+    table: DataFrame,
+    replay_col: str,
+    body_args: dict,
+    out_schema: str,
+    work_dir: str,
+    slices: int = 4,
+) -> DataFrame:
+    """Replay ``table`` as a stream and run a ``StatefulScan`` over it.
+
+    ``body_args`` are the ``StatefulScan`` arguments except the folders.
+    Returns every row the stream wrote.
+    """
+    data = write_replay(table, replay_col, f"{work_dir}/source", slices)
+    stream = replay_stream(spark, data, table.schema)
+    body = StatefulScan(out_dir=f"{work_dir}/out", state_dir=f"{work_dir}/state", **body_args)
+    run_stream(stream, body, f"{work_dir}/checkpoint")
+    return read_or_empty(spark, f"{work_dir}/out", out_schema)
+
+
+def upsert_job(
+    spark: SparkSession,
+    table: DataFrame,
+    replay_col: str,
+    keys,
+    aggregate,
+    out_schema: str,
+    work_dir: str,
+    slices: int = 4,
+) -> DataFrame:
+    """Replay ``table`` as a stream, merge each batch's aggregate into a keyed table."""
+    data = write_replay(table, replay_col, f"{work_dir}/source", slices)
+    stream = replay_stream(spark, data, table.schema)
+    run_stream(stream, UpsertCounts(keys, aggregate, f"{work_dir}/table"), f"{work_dir}/checkpoint")
+    return latest_version(spark, f"{work_dir}/table", out_schema)
