@@ -9,7 +9,7 @@ common words (``eventloom.operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import explode_tokens, word_counts
@@ -60,13 +60,22 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of documents with ``doc_id``, the text (for ordering repeated ids) and pos."""
-    return explode_tokens(documents(spark, data_dir), "text", ["doc_id", "text"])
+    """Tokens of documents: doc_id, text_rank, pos, token.
+
+    Token order is (doc_id, text, pos).  Rather than carrying whole texts
+    through the sort, each document gets ``text_rank``, the dense rank of its
+    text among the rows sharing its doc_id (computed once per document), so
+    (doc_id, text_rank, pos) is the same order with a small key; identical
+    repeated rows share a rank and stay interchangeable.
+    """
+    docs = documents(spark, data_dir)
+    ranked = docs.withColumn("text_rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")))
+    return explode_tokens(ranked, "text", ["doc_id", "text_rank"])
 
 
 def document_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct token over all document texts: word, count."""
-    return word_counts(document_tokens(spark, data_dir).drop("text"))
+    return word_counts(document_tokens(spark, data_dir))
 
 
 def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str) -> DataFrame:
@@ -90,12 +99,12 @@ def count_window_word_count_of(tokens: DataFrame, order: list[str], id_col: str,
 
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of each word over documents in (doc_id, text, pos) order."""
-    return running_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text", "pos"], "doc_id")
+    return running_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id")
 
 
 def document_count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count window of size 2 and slide 1 per word over documents."""
-    return count_window_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text", "pos"], "doc_id")
+    return count_window_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id")
 
 
 def word_count_changelog_of(tokens: DataFrame) -> DataFrame:
