@@ -20,6 +20,7 @@ change the result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,9 +35,10 @@ def write_replay(df: DataFrame, order_col: str, folder: str, slices: int = 4) ->
 
     Slices are ranges of ``order_col`` (approximate quantiles), staged once
     partitioned by slice and then appended one file per slice in ascending
-    order.
+    order.  Calling it again on the same folder appends later input after the
+    slices already there.
     """
-    staged = f"{folder}/staged"
+    staged = f"{folder}/staged-{uuid.uuid4().hex[:8]}"
     data = f"{folder}/data"
     df.withColumn("_slice", range_block(df, order_col, slices)).write.partitionBy("_slice").parquet(staged)
     spark = df.sparkSession
