@@ -113,6 +113,7 @@ def ordered_scan(
     *,
     init: DataFrame | None = None,
     blocks: int | None = None,
+    block: Column | None = None,
     with_state: bool = False,
 ) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Add ``_pos`` and the columns named in ``spec`` to every row of ``df``.
@@ -121,6 +122,12 @@ def ordered_scan(
     that are interchangeable).  ``init`` holds per-key carry state with the
     key columns plus ``STATE_COLUMNS``.  With ``with_state`` the per-key state
     after the last row is returned too, in the same layout as ``init``.
+
+    ``block`` may give the block of each row directly: any expression that
+    does not decrease along ``order[0]`` and gives equal values of
+    ``order[0]`` the same block, such as ``range_block`` computed once on the
+    base table.  Otherwise the blocks come from quantiles of ``df`` itself,
+    which costs one extra pass over it.
     """
     keys = list(keys)
     order = list(order)
@@ -129,7 +136,9 @@ def ordered_scan(
     tail = spec.tail if spec.tail_col else 0
 
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    base = df.withColumn(KEY, key_struct).withColumn(BLOCK, range_block(df, order[0], blocks))
+    if block is None:
+        block = range_block(df, order[0], blocks)
+    base = df.withColumn(KEY, key_struct).withColumn(BLOCK, block)
 
     w_block = Window.partitionBy(KEY, BLOCK).orderBy(*order)
     upto_here = w_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -153,13 +162,15 @@ def ordered_scan(
             "_lwin", F.collect_list(F.struct(F.col(spec.tail_col).cast("long").alias("v"))).over(w_tail)
         )
 
-    # One summary row per (key, block).
+    # One summary row per (key, block), aggregated from the first-level window
+    # output: it is already partitioned by (key, block), so the input is
+    # shuffled once for both.
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if spec.sum_col:
         aggs.append(F.sum(F.col(spec.sum_col)).alias("_bsum"))
     if spec.max_col:
         aggs.append(F.max(F.col(spec.max_col)).alias("_bmax"))
-    summary = base.groupBy(KEY, BLOCK).agg(*aggs)
+    summary = level1.groupBy(KEY, BLOCK).agg(*aggs)
     if tail > 1:
         # The last tail-1 rows of each block, taken from the first-level
         # window output, which is already partitioned by key and block.

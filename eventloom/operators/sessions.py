@@ -116,28 +116,51 @@ def watermark_sessions(
     keys = list(keys)
     arrival = list(arrival)
     t = F.col(time)
+    # One set of arrival blocks serves all three scans below.
+    if blocks is None:
+        blocks = default_blocks(df)
+    df = df.withColumn("_arrival_block", range_block(df, arrival[0], blocks))
+    block = F.col("_arrival_block")
     with_w = ordered_scan(
         df.withColumn("_t_minus_delay", t - F.lit(delay)),
         [],
         arrival,
         ScanSpec(max_col="_t_minus_delay"),
-        blocks=blocks,
+        block=block,
     )
     with_w = with_w.withColumnRenamed("_prior_max", WATERMARK).drop("_pos", "_t_minus_delay")
-    with_m = ordered_scan(with_w, keys, arrival, ScanSpec(max_col=time), blocks=blocks)
+    with_m = ordered_scan(with_w, keys, arrival, ScanSpec(max_col=time), block=block)
     with_m = with_m.withColumnRenamed("_prior_max", "_key_prior_max").drop("_pos")
     fresh = F.col("_key_prior_max").isNull() | (
         F.col(WATERMARK).isNotNull() & (F.col("_key_prior_max") + F.lit(gap - 1) <= F.col(WATERMARK))
     )
     with_f = with_m.withColumn("_fresh", fresh.cast("int")).drop("_key_prior_max")
-    segmented = ordered_scan(with_f, keys, arrival, ScanSpec(sum_col="_fresh"), blocks=blocks)
-    segmented = segmented.withColumn(SEGMENT, F.col("_sum").cast("long")).drop("_sum", "_pos", "_fresh")
+    segmented = ordered_scan(with_f, keys, arrival, ScanSpec(sum_col="_fresh"), block=block)
+    segmented = segmented.withColumn(SEGMENT, F.col("_sum").cast("long")).drop(
+        "_sum", "_pos", "_fresh", "_arrival_block"
+    )
+
+    return replay_segments(segmented, keys, time, gap, arrival)
+
+
+STATE_ROW = "_state_row"
 
+
+def replay_segments(
+    segmented: DataFrame, keys: Sequence[str], time: str, gap: int, arrival: Sequence[str]
+) -> DataFrame:
+    """Replay each ``(key, _segment)`` in ``arrival`` order; add ``_dropped`` and ``_sid``.
+
+    Rows need ``_watermark``.  A row with ``_state_row`` true is a session
+    carried from earlier input (its interval in ``_start`` and ``_end``); it
+    must sort before the new rows of its segment and is never dropped.
+    """
+    keys = list(keys)
     out_schema = T.StructType(
         segmented.schema.fields
         + [T.StructField(DROPPED, T.BooleanType()), T.StructField(SESSION_ID, T.LongType())]
     )
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = int(segmented.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = segmented.repartition(parts, *keys, SEGMENT).sortWithinPartitions(*keys, SEGMENT, *arrival)
     return ordered.mapInPandas(_segment_replayer(keys, time, gap, out_schema), schema=out_schema)
 
@@ -173,6 +196,10 @@ def _segment_replayer(keys: list[str], time: str, gap: int, schema: T.StructType
         n = len(pdf)
         starts = _segment_starts(pdf, group_cols)
         times = pdf[time].to_numpy(dtype=np.int64)
+        carried = pdf[STATE_ROW].to_numpy(dtype=bool) if STATE_ROW in pdf.columns else np.zeros(n, dtype=bool)
+        if carried.any():
+            starts_c = pdf["_start"].to_numpy(dtype=np.int64)
+            ends_c = pdf["_end"].to_numpy(dtype=np.int64)
         marks = pdf[WATERMARK]
         has_mark = marks.notna().to_numpy()
         mark_vals = marks.fillna(0).to_numpy(dtype=np.int64)
@@ -191,6 +218,9 @@ def _segment_replayer(keys: list[str], time: str, gap: int, schema: T.StructType
         for i in range(n):
             if starts[i]:
                 open_sessions = []
+            if carried[i]:
+                open_sessions.append([int(starts_c[i]), int(ends_c[i]), i])
+                continue
             ti = int(times[i])
             w = int(mark_vals[i]) if has_mark[i] else None
             if w is not None and open_sessions:

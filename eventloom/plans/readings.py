@@ -80,11 +80,33 @@ def session_sums_of(replayed: DataFrame) -> DataFrame:
     ).drop(SEGMENT, SESSION_ID)
 
 
-def session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session sums per key with late rows dropped, all sessions closed at the end."""
+def session_sums_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session sums from one arrival-order replay of the whole table."""
     return session_sums_of(replayed_sessions(readings(spark, data_dir)))
 
 
+SESSION_SUMS_SCHEMA = "key STRING, session_start BIGINT, session_end BIGINT, value_sum BIGINT"
+
+
+def session_sums_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
+    """Readings streamed in arrival order through the streaming session operator."""
+    from eventloom.streaming.runner import replay_stream, write_replay
+    from eventloom.streaming.sessions import StreamingSessions, run_session_stream
+
+    body = StreamingSessions(["key"], "t", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
+                             f"{work_dir}/state", f"{work_dir}/sessions", sum_col="value")
+    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
+    out = run_session_stream(spark, replay_stream(spark, data, rows.schema), body, f"{work_dir}/checkpoint")
+    if out is None:
+        return spark.createDataFrame([], SESSION_SUMS_SCHEMA)
+    return out.select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
+
+
+def session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session sums per key, readings streamed in arrival order, late rows dropped, all closed at the end."""
+    return session_sums_stream(spark, readings(spark, data_dir), new_run_dir(spark, "session_sums"))
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrive behind the watermark, and whether the session job drops them."""
     replayed = replayed_sessions(readings(spark, data_dir))

@@ -62,11 +62,38 @@ def session_distinct_counts_of(replayed: DataFrame, view: str = "tagged_sessions
     return replayed.sparkSession.sql(SESSION_DISTINCT_SQL.format(gap=SESSION_GAP_MS, view=view))
 
 
-def session_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct b and session end per tag session, late rows dropped, queried in SQL."""
+def session_distinct_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct b per tag session from one arrival-order replay, queried in SQL."""
     return session_distinct_counts_of(replayed_sessions(tagged_rows(spark, data_dir)))
 
 
+# The result of the streaming tag session query, over a view of its sessions.
+SESSION_RESULT_SQL = """
+SELECT c, CAST(size(distinct_set) AS BIGINT) AS distinct_b, timestamp_millis(`end`) AS session_end FROM {view}
+"""
+
+
+def session_distinct_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
+    """Tagged rows streamed in arrival order through the streaming session operator."""
+    from eventloom.streaming.runner import replay_stream, write_replay
+    from eventloom.streaming.sessions import StreamingSessions, run_session_stream
+
+    body = StreamingSessions(["c"], "a", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
+                             f"{work_dir}/state", f"{work_dir}/sessions", distinct_col="b")
+    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
+    out = run_session_stream(spark, replay_stream(spark, data, rows.schema), body, f"{work_dir}/checkpoint")
+    if out is None:
+        return spark.createDataFrame([], "c STRING, distinct_b BIGINT, session_end TIMESTAMP")
+    view = "tag_sessions_" + work_dir.rsplit("-", 1)[-1]
+    out.createOrReplaceTempView(view)
+    return spark.sql(SESSION_RESULT_SQL.format(view=view))
+
+
+def session_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct b and session end per tag session, rows streamed in arrival order."""
+    return session_distinct_stream(spark, tagged_rows(spark, data_dir), new_run_dir(spark, "session_distinct_counts"))
+
+
 def session_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """As ``session_distinct_counts`` with a HyperLogLog++ distinct count.
 
