@@ -218,7 +218,7 @@ def ordered_scan(
         offsets = offsets.withColumn("_ocarry", F.array().cast("array<struct<v:bigint>>"))
 
     joined = level1.join(
-        offsets.where(F.col(BLOCK) >= -1).select(KEY, BLOCK, "_opos", "_osum", "_omax", "_ocarry"),
+        offsets.select(KEY, BLOCK, "_opos", "_osum", "_omax", "_ocarry"),
         [KEY, BLOCK],
     )
     out = joined.withColumn("_pos", F.col("_opos") + F.col("_lpos"))

@@ -88,8 +88,13 @@ def session_sums_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_SUMS_SCHEMA = "key STRING, session_start BIGINT, session_end BIGINT, value_sum BIGINT"
 
 
-def session_sums_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
-    """Readings streamed in arrival order through the streaming session operator."""
+def session_sums_stream(
+    spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 2, label: str | None = "sessions"
+) -> DataFrame:
+    """Readings streamed in arrival order through the streaming session operator.
+
+    With a ``label`` the sessions are also printed as ``label> (key,sum)`` lines.
+    """
     from eventloom.streaming.runner import replay_stream, write_replay
     from eventloom.streaming.sessions import StreamingSessions, run_session_stream
 
@@ -99,7 +104,10 @@ def session_sums_stream(spark: SparkSession, rows: DataFrame, work_dir: str, sli
     out = run_session_stream(spark, replay_stream(spark, data, rows.schema), body, f"{work_dir}/checkpoint")
     if out is None:
         return spark.createDataFrame([], SESSION_SUMS_SCHEMA)
-    return out.select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
+    sessions = out.select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
+    if label is not None:
+        write_lines(sessions.select(labelled(label, F.col("key"), F.col("value_sum")).alias("line")), f"{work_dir}/print")
+    return sessions
 
 
 def session_sums(spark: SparkSession, data_dir: str) -> DataFrame:

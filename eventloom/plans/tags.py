@@ -73,7 +73,7 @@ SELECT c, CAST(size(distinct_set) AS BIGINT) AS distinct_b, timestamp_millis(`en
 """
 
 
-def session_distinct_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
+def session_distinct_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 2) -> DataFrame:
     """Tagged rows streamed in arrival order through the streaming session operator."""
     from eventloom.streaming.runner import replay_stream, write_replay
     from eventloom.streaming.sessions import StreamingSessions, run_session_stream

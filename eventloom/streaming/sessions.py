@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from eventloom.operators.ordered import ScanSpec, default_blocks, ordered_scan, range_block
 from eventloom.operators.sessions import DROPPED, SEGMENT, SESSION_ID, STATE_ROW, WATERMARK, replay_segments
-from eventloom.streaming.runner import merge_state
 
 STATE_FLAG = STATE_ROW
 
@@ -90,13 +89,13 @@ class StreamingSessions:
             rows_b = rows.withColumn("_arrival_block", range_block(rows, arrival[0], blocks))
             block = F.col("_arrival_block")
 
-            marked, mark_after = ordered_scan(
+            marked = ordered_scan(
                 rows_b.withColumn("_t_minus_delay", F.col(time) - F.lit(delay)), [], arrival,
-                ScanSpec(max_col="_t_minus_delay"), init=mark_state, block=block, with_state=True,
+                ScanSpec(max_col="_t_minus_delay"), init=_as_seed(mark_state, [], "mark"), block=block,
             )
             marked = marked.withColumnRenamed("_prior_max", WATERMARK).drop("_pos", "_t_minus_delay")
-            latest, key_after = ordered_scan(
-                marked, keys, arrival, ScanSpec(max_col=time), init=key_state, block=block, with_state=True
+            latest = ordered_scan(
+                marked, keys, arrival, ScanSpec(max_col=time), init=_as_seed(key_state, keys, "latest"), block=block
             )
             latest = latest.withColumnRenamed("_prior_max", "_key_prior_max").drop("_pos")
             fresh = F.col("_key_prior_max").isNull() | (
@@ -114,14 +113,20 @@ class StreamingSessions:
                 data_rows = data_rows.unionByName(self._state_as_rows(open_state, data_rows.schema))
             replayed = replay_segments(data_rows, keys, time, gap, arrival=[STATE_FLAG + "_order"] + arrival)
             sessions = self._sessions(replayed)
-            mark_end = mark_after.select(F.col("_st_max").alias("mark"))
-            final_mark = mark_end.first()["mark"]
+
+            # The carried watermark and latest times are plain aggregates of the batch.
+            batch_mark = rows.agg(F.max(F.col(time) - F.lit(delay)).alias("mark")).first()["mark"]
+            previous = mark_state.first()["mark"] if mark_state is not None else None
+            final_mark = batch_mark if previous is None else max(previous, batch_mark)
+            batch_latest = rows.groupBy(*keys).agg(F.max(time).alias("latest"))
+            latest_after = batch_latest if key_state is None else _merge_latest(key_state, batch_latest, keys)
+
             ended = F.col("end") - F.lit(1) <= F.lit(final_mark)
             sessions = sessions.persist()
             sessions.where(ended).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
             self._write(sessions.where(~ended), "open", batch_id)
-            self._write(merge_state(key_state, key_after, keys), "keys", batch_id)
-            self._write(mark_after, "mark", batch_id)
+            self._write(latest_after, "keys", batch_id)
+            self._write(spark.createDataFrame([(final_mark,)], "mark BIGINT"), "mark", batch_id)
             sessions.unpersist()
         finally:
             rows.unpersist()
@@ -215,3 +220,26 @@ def run_session_stream(spark: SparkSession, stream: DataFrame, body: StreamingSe
     body.flush(spark, last)
     df = spark.read.parquet(body.out_dir)
     return df.drop("batch_id")
+
+
+def _as_seed(state: DataFrame | None, keys: list[str], column: str) -> DataFrame | None:
+    """A maximum kept between batches as ``ordered_scan`` carry state."""
+    if state is None:
+        return None
+    return state.select(
+        *[F.col(k) for k in keys],
+        F.lit(0).cast("long").alias("_st_n"),
+        F.lit(None).cast("long").alias("_st_sum"),
+        F.col(column).cast("long").alias("_st_max"),
+        F.array().cast("array<struct<v:bigint>>").alias("_st_tail"),
+    )
+
+
+def _merge_latest(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-key latest time after a batch: the larger of the stored and the batch's."""
+    k = F.struct(*[F.col(c) for c in keys])
+    o = old.withColumn("_k", k).alias("o")
+    n = new.withColumn("_k", k).alias("n")
+    cols = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in keys]
+    cols.append(F.greatest(F.col("o.latest"), F.col("n.latest")).alias("latest"))
+    return o.join(n, "_k", "full_outer").select(*cols)
