@@ -36,3 +36,17 @@ def test_session_distinct_counts(spark, sf001):
     for r in approx:
         want = by_end[(r.c, r.session_end)]
         assert abs(r.distinct_b - want) <= max(1, 0.05 * want)
+
+
+def test_session_upsert_equals_session_sums(spark, sf001):
+    stored = Counter(tuple(r) for r in readings.session_sums_upsert(spark, sf001).collect())
+    assert stored == Counter(tuple(r) for r in readings.session_sums_batch(spark, sf001).collect())
+
+
+def test_reading_replay_delivers_every_row_once_in_arrival_order(spark, sf001):
+    replayed = readings.reading_replay(spark, sf001).toPandas()
+    source = readings.readings(spark, sf001).toPandas()
+    assert sorted(replayed["seq"]) == sorted(source["seq"])
+    spans = replayed.groupby("micro_batch")["arrived"].agg(["min", "max"]).sort_index()
+    assert len(spans) > 1
+    assert (spans["max"].shift(1).dropna().values <= spans["min"].iloc[1:].values).all()
