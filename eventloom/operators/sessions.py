@@ -77,7 +77,9 @@ def gap_sessions(
         F.col("_prev").isNull() & F.col("_first_opens"), t
     )
     joined = joined.withColumn("_open_t", opener)
-    upto = w_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes every row with the same time: rows tied in time
+    # share a session whichever of them the sort put first.
+    upto = w_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.withColumn(SESSION_START, F.coalesce(F.max("_open_t").over(upto), F.col("_ostart")))
     return joined.drop("_prev", "_local_open", "_first_opens", "_ostart", "_open_t", KEY, BLOCK)
 
