@@ -49,6 +49,21 @@ def kafka_reader(spark: SparkSession, servers: str, topic: str, starting: str =
     )
 
 
+def kafka_writer(messages: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Start a stream appending ``key``/``value`` messages to a Kafka topic (needs the Kafka package).
+
+    Spark's Kafka sink delivers at least once; readers drop re-delivered
+    messages by ``(topic, partition, offset)``.
+    """
+    return (
+        messages.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Keep each ``(topic, partition, offset)`` once (copies are identical)."""
     return df.dropDuplicates(MESSAGE_ID)
