@@ -44,6 +44,40 @@ BLOCK = "_scan_block"
 STATE_COLUMNS = ("_st_n", "_st_sum", "_st_max", "_st_tail")
 
 
+def key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
+    """Plain, non-null columns standing for ``keys``, null-safe and sort-friendly.
+
+    Each key becomes its value with nulls replaced (``_k<i>``) followed by an
+    is-null flag (``_kn<i>``), so a null key is one group, null and the
+    replacement value stay apart, and the value column leads the sort (string
+    keys keep Spark's sort-prefix comparison).  Without keys a constant stands
+    for the single group.
+    """
+    if not keys:
+        return [F.lit(0).alias(f"{KEY}0")], [f"{KEY}0"]
+    types = dict(df.dtypes)
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        kind = types[k]
+        if kind == "string":
+            fill = F.lit("")
+        elif kind == "binary":
+            fill = F.lit(bytearray()).cast("binary")
+        elif kind in ("tinyint", "smallint", "int", "bigint", "double", "float") or kind.startswith("decimal"):
+            fill = F.lit(0).cast(kind)
+        elif kind == "boolean":
+            fill = F.lit(False)
+        else:
+            fill = None
+        if fill is None:
+            cols.append(F.struct(F.col(k)).alias(f"{KEY}{i}"))
+            names.append(f"{KEY}{i}")
+            continue
+        cols += [F.coalesce(F.col(k), fill).alias(f"{KEY}{i}"), F.col(k).isNull().alias(f"{KEY}n{i}")]
+        names += [f"{KEY}{i}", f"{KEY}n{i}"]
+    return cols, names
+
+
 def default_blocks(df: DataFrame) -> int:
     """Blocks per scan: a few per shuffle partition, at least eight."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -135,12 +169,12 @@ def ordered_scan(
         blocks = default_blocks(df)
     tail = spec.tail if spec.tail_col else 0
 
-    key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
+    kcols, K = key_columns(df, keys)
     if block is None:
         block = range_block(df, order[0], blocks)
-    base = df.withColumn(KEY, key_struct).withColumn(BLOCK, block)
+    base = df.select("*", *kcols).withColumn(BLOCK, block)
 
-    w_block = Window.partitionBy(KEY, BLOCK).orderBy(*order)
+    w_block = Window.partitionBy(*K, BLOCK).orderBy(*order)
     upto_here = w_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level1 = base.withColumn("_lpos", F.row_number().over(w_block))
     if spec.sum_col:
@@ -148,7 +182,7 @@ def ordered_scan(
     if spec.max_col:
         if spec.max_ties == "range":
             w_range = (
-                Window.partitionBy(KEY, BLOCK)
+                Window.partitionBy(*K, BLOCK)
                 .orderBy(order[0])
                 .rangeBetween(Window.unboundedPreceding, -1)
             )
@@ -170,15 +204,15 @@ def ordered_scan(
         aggs.append(F.sum(F.col(spec.sum_col)).alias("_bsum"))
     if spec.max_col:
         aggs.append(F.max(F.col(spec.max_col)).alias("_bmax"))
-    summary = level1.groupBy(KEY, BLOCK).agg(*aggs)
+    summary = level1.groupBy(*K, BLOCK).agg(*aggs)
     if tail > 1:
         # The last tail-1 rows of each block, taken from the first-level
         # window output, which is already partitioned by key and block.
-        w_count = Window.partitionBy(KEY, BLOCK)
+        w_count = Window.partitionBy(*K, BLOCK)
         tails = (
             level1.withColumn("_bcount", F.count(F.lit(1)).over(w_count))
             .where(F.col("_lpos") > F.col("_bcount") - (tail - 1))
-            .groupBy(KEY, BLOCK)
+            .groupBy(*K, BLOCK)
             .agg(
                 F.transform(
                     F.array_sort(
@@ -190,14 +224,15 @@ def ordered_scan(
                 ).alias("_btail")
             )
         )
-        summary = summary.join(tails, [KEY, BLOCK])
+        summary = summary.join(tails, [*K, BLOCK])
     elif tail == 1:
         summary = summary.withColumn("_btail", F.array().cast("array<struct<v:bigint>>"))
-    summary = _normalise_summary(summary, spec, tail)
+    summary = _normalise_summary(summary, spec, tail, K)
 
     if init is not None:
+        ikcols, _ = key_columns(init, keys)
         init_rows = init.select(
-            (F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))).alias(KEY),
+            *ikcols,
             F.lit(-2).alias(BLOCK),
             F.col("_st_n").cast("long").alias("_bn"),
             F.col("_st_sum").cast("long").alias("_bsum"),
@@ -206,7 +241,7 @@ def ordered_scan(
         )
         summary = summary.unionByName(init_rows)
 
-    w_key = Window.partitionBy(KEY).orderBy(BLOCK)
+    w_key = Window.partitionBy(*K).orderBy(BLOCK)
     before = w_key.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.withColumn("_opos", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
     offsets = offsets.withColumn("_osum", F.sum("_bsum").over(before))
@@ -218,8 +253,8 @@ def ordered_scan(
         offsets = offsets.withColumn("_ocarry", F.array().cast("array<struct<v:bigint>>"))
 
     joined = level1.join(
-        offsets.select(KEY, BLOCK, "_opos", "_osum", "_omax", "_ocarry"),
-        [KEY, BLOCK],
+        offsets.select(*K, BLOCK, "_opos", "_osum", "_omax", "_ocarry"),
+        [*K, BLOCK],
     )
     out = joined.withColumn("_pos", F.col("_opos") + F.col("_lpos"))
     if spec.sum_col:
@@ -231,16 +266,16 @@ def ordered_scan(
             "_window",
             _last_n(F.concat(F.col("_ocarry"), F.col("_lwin").cast("array<struct<v:bigint>>")), tail),
         )
-    drop = [c for c in out.columns if c.startswith("_l") or c.startswith("_o")] + [KEY, BLOCK]
+    drop = [c for c in out.columns if c.startswith("_l") or c.startswith("_o")] + K + [BLOCK]
     out = out.drop(*drop)
 
     if not with_state:
         return out
-    return out, _final_state(offsets, keys, tail)
+    return out, _final_state(offsets, keys, K, tail, df)
 
 
-def _normalise_summary(summary: DataFrame, spec: ScanSpec, tail: int) -> DataFrame:
-    cols = [F.col(KEY), F.col(BLOCK), F.col("_bn").cast("long").alias("_bn")]
+def _normalise_summary(summary: DataFrame, spec: ScanSpec, tail: int, K: list[str]) -> DataFrame:
+    cols = [F.col(c) for c in K] + [F.col(BLOCK), F.col("_bn").cast("long").alias("_bn")]
     cols.append((F.col("_bsum") if spec.sum_col else F.lit(None)).cast("long").alias("_bsum"))
     cols.append((F.col("_bmax") if spec.max_col else F.lit(None)).cast("long").alias("_bmax"))
     if tail >= 1:
@@ -250,16 +285,22 @@ def _normalise_summary(summary: DataFrame, spec: ScanSpec, tail: int) -> DataFra
     return summary.select(*cols)
 
 
-def _final_state(offsets: DataFrame, keys: list[str], tail: int) -> DataFrame:
+def _final_state(offsets: DataFrame, keys: list[str], K: list[str], tail: int, df: DataFrame) -> DataFrame:
     """Carry state per key after its last block."""
-    last = offsets.withColumn("_last_block", F.max(BLOCK).over(Window.partitionBy(KEY)))
+    last = offsets.withColumn("_last_block", F.max(BLOCK).over(Window.partitionBy(*K)))
     last = last.where(F.col(BLOCK) == F.col("_last_block"))
     tail_after = (
         _last_n(F.concat(F.col("_ocarry"), F.col("_btail")), tail - 1)
         if tail > 1
         else F.array().cast("array<struct<v:bigint>>")
     )
-    key_cols = [F.col(f"{KEY}.{k}").alias(k) for k in keys]
+    types = dict(df.dtypes)
+    key_cols = []
+    for i, k in enumerate(keys):
+        if f"{KEY}n{i}" in K:
+            key_cols.append(F.when(F.col(f"{KEY}n{i}"), F.lit(None)).otherwise(F.col(f"{KEY}{i}")).cast(types[k]).alias(k))
+        else:
+            key_cols.append(F.col(f"{KEY}{i}.{k}").alias(k))
     return last.select(
         *key_cols,
         (F.col("_opos") + F.col("_bn")).alias("_st_n"),

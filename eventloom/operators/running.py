@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from eventloom.operators.ordered import ScanSpec, ordered_scan, window_total
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, init=None, with_state=False, blocks=None):
+def running_count(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, init=None, with_state=False, blocks=None, block=None
+):
     """Add ``_pos``: the 1-based position of each row within its key."""
-    return ordered_scan(df, keys, order, ScanSpec(), init=init, with_state=with_state, blocks=blocks)
+    return ordered_scan(df, keys, order, ScanSpec(), init=init, with_state=with_state, blocks=blocks, block=block)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *, init=None, with_state=False, blocks=None):
@@ -31,7 +33,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 def count_window_sum(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, size: int, slide: int,
-    *, init=None, with_state=False, blocks=None,
+    *, init=None, with_state=False, blocks=None, block=None,
 ):
     """Fire a count window at every ``slide``-th row of a key.
 
@@ -40,7 +42,8 @@ def count_window_sum(
     firing rows are returned.
     """
     scanned = ordered_scan(
-        df, keys, order, ScanSpec(tail_col=value, tail=size), init=init, with_state=with_state, blocks=blocks
+        df, keys, order, ScanSpec(tail_col=value, tail=size), init=init, with_state=with_state, blocks=blocks,
+        block=block,
     )
     rows, state = scanned if with_state else (scanned, None)
     fired = rows.where(F.col("_pos") % F.lit(slide) == 0).withColumn("_window_sum", window_total(F.col("_window")))

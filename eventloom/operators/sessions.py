@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.operators.ordered import BLOCK, KEY, ScanSpec, default_blocks, ordered_scan, range_block
+from eventloom.operators.ordered import BLOCK, ScanSpec, default_blocks, key_columns, ordered_scan, range_block
 
 SESSION_START = "_session_start"
 
@@ -52,18 +52,18 @@ def gap_sessions(
     df = df.where(F.col(time).isNotNull())
     if blocks is None:
         blocks = default_blocks(df)
-    key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    base = df.withColumn(KEY, key_struct).withColumn(BLOCK, range_block(df, time, blocks))
-    w_block = Window.partitionBy(KEY, BLOCK).orderBy(time)
+    kcols, K = key_columns(df, keys)
+    base = df.select("*", *kcols).withColumn(BLOCK, range_block(df, time, blocks))
+    w_block = Window.partitionBy(*K, BLOCK).orderBy(time)
     t = F.col(time)
     level1 = base.withColumn("_prev", F.lag(t).over(w_block))
     level1 = level1.withColumn(
         "_local_open", F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > F.lit(gap)), t)
     )
-    summary = level1.groupBy(KEY, BLOCK).agg(
+    summary = level1.groupBy(*K, BLOCK).agg(
         F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), F.max("_local_open").alias("_blast")
     )
-    before = Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*K).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_pmax", F.max("_bmax").over(before))
     summary = summary.withColumn(
         "_first_opens", F.col("_pmax").isNull() | (F.col("_bmin") - F.col("_pmax") > F.lit(gap))
@@ -72,7 +72,7 @@ def gap_sessions(
         "_blast_all", F.greatest(F.col("_blast"), F.when(F.col("_first_opens"), F.col("_bmin")))
     )
     summary = summary.withColumn("_ostart", F.max("_blast_all").over(before))
-    joined = level1.join(summary.select(KEY, BLOCK, "_first_opens", "_ostart"), [KEY, BLOCK])
+    joined = level1.join(summary.select(*K, BLOCK, "_first_opens", "_ostart"), [*K, BLOCK])
     opener = F.when(F.col("_local_open").isNotNull(), t).when(
         F.col("_prev").isNull() & F.col("_first_opens"), t
     )
@@ -81,7 +81,7 @@ def gap_sessions(
     # share a session whichever of them the sort put first.
     upto = w_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.withColumn(SESSION_START, F.coalesce(F.max("_open_t").over(upto), F.col("_ostart")))
-    return joined.drop("_prev", "_local_open", "_first_opens", "_ostart", "_open_t", KEY, BLOCK)
+    return joined.drop("_prev", "_local_open", "_first_opens", "_ostart", "_open_t", *K, BLOCK)
 
 
 WATERMARK = "_watermark"

@@ -93,6 +93,9 @@ def late_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     levels (``ordered_scan`` with no key).
     """
     good = with_arrival(good_raw_events(distinct_messages(raw_messages(spark, data_dir))))
+    # Decode once: the scan reads its input more than once, and a reliable
+    # checkpoint of the narrow decoded rows is cheaper than parsing again.
+    good = good.select("partition", "offset", "event_ms", "event_ts", "_arrival_us").checkpoint()
     scanned = ordered_scan(good, [], ARRIVAL, ScanSpec(max_col="event_ms"))
     marked = scanned.withColumn("_w_ms", F.col("_prior_max") - F.lit(1))
     behind = marked.where(F.col("_w_ms").isNotNull() & (F.col("event_ms") <= F.col("_w_ms")))
@@ -102,6 +105,7 @@ def late_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer key, 30-minute event-time sessions: messages and distinct statuses."""
     good = good_raw_events(distinct_messages(raw_messages(spark, data_dir)))
+    good = good.select("key", "event_ms", "status").checkpoint()
     rows = gap_sessions(good, ["key"], "event_ms", DEVICE_SESSION_GAP_MS)
     return rows.groupBy("key", SESSION_START).agg(
         F.timestamp_millis(F.min("event_ms")).alias("session_start"),
@@ -130,6 +134,7 @@ def typed_topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows whose rowtime is at or behind the ascending (1 ms) watermark on arrival."""
     good = with_arrival(typed_good(typed_messages(spark, data_dir)))
     timed = good.where(F.col("rowtime").isNotNull()).withColumn("_rt_us", F.unix_micros("rowtime"))
+    timed = timed.select("partition", "offset", "rowtime", "_rt_us", "_arrival_us").checkpoint()
     scanned = ordered_scan(timed, [], ARRIVAL, ScanSpec(max_col="_rt_us"))
     marked = scanned.withColumn("_w_us", F.col("_prior_max") - F.lit(1000))
     behind = marked.where(F.col("_w_us").isNotNull() & (F.col("_rt_us") <= F.col("_w_us")))

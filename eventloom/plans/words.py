@@ -78,33 +78,51 @@ def document_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(document_tokens(spark, data_dir))
 
 
-def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str) -> DataFrame:
+def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str, block=None) -> DataFrame:
     """Running count of each word in token order."""
-    scanned = running.running_count(tokens, ["token"], order)
+    scanned = running.running_count(tokens, ["token"], order, block=block)
     return scanned.select(
         F.col(id_col), F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
         F.col("_pos").alias("running_count"),
     )
 
 
-def count_window_word_count_of(tokens: DataFrame, order: list[str], id_col: str, size: int = 2, slide: int = 1) -> DataFrame:
+def count_window_word_count_of(
+    tokens: DataFrame, order: list[str], id_col: str, size: int = 2, slide: int = 1, block=None
+) -> DataFrame:
     """Tokens in a sliding count window per word: every token weighs 1."""
     weighted = tokens.withColumn("_one", F.lit(1).cast("long"))
-    fired = running.count_window_sum(weighted, ["token"], order, "_one", size, slide)
+    fired = running.count_window_sum(weighted, ["token"], order, "_one", size, slide, block=block)
     return fired.select(
         F.col(id_col), F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
         F.col("_window_sum").alias("window_sum"),
     )
 
 
+def document_blocks(spark: SparkSession, data_dir: str):
+    """Token blocks by ranges of doc_id, cut at quantiles of the documents table.
+
+    Computing the ranges on the documents rather than on their tokens saves
+    tokenizing every text one more time.
+    """
+    from eventloom.operators.ordered import default_blocks, range_block
+
+    docs = documents(spark, data_dir).select("doc_id")
+    return range_block(docs, "doc_id", default_blocks(docs))
+
+
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of each word over documents in (doc_id, text, pos) order."""
-    return running_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id")
+    return running_word_count_of(
+        document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+    )
 
 
 def document_count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count window of size 2 and slide 1 per word over documents."""
-    return count_window_word_count_of(document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id")
+    return count_window_word_count_of(
+        document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+    )
 
 
 def word_count_changelog_of(tokens: DataFrame) -> DataFrame:
