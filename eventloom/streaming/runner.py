@@ -98,7 +98,7 @@ class StatefulScan:
         rows = self.prepare(batch).persist()
         try:
             init = spark.read.parquet(f"{self.state_dir}/v={batch_id - 1}") if batch_id > 0 else None
-            out, state = self.scan(rows, init)
+            out, state = self.scan(rows, _present_keys_only(init, rows, self.keys))
             result = self.emit(out).persist()
             result.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
             if self.print_dir and self.print_line:
@@ -112,6 +112,19 @@ class StatefulScan:
             rows.unpersist()
 
 
+def _present_keys_only(state: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The carried state of the keys that occur in this batch (null keys included).
+
+    The batch's scan only needs those, so its per-key work grows with the
+    batch, not with every key ever seen.
+    """
+    if state is None or not keys:
+        return state
+    present = rows.select(*keys).distinct()
+    cond = [state[k].eqNullSafe(present[k]) for k in keys]
+    return state.join(present, cond, "left_semi")
+
+
 def merge_state(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per-key state after a batch: the batch's state, else the earlier one."""
     if old is None:
