@@ -162,8 +162,8 @@ def replay_segments(
         segmented.schema.fields
         + [T.StructField(DROPPED, T.BooleanType()), T.StructField(SESSION_ID, T.LongType())]
     )
-    parts = int(segmented.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = segmented.repartition(parts, *keys, SEGMENT).sortWithinPartitions(*keys, SEGMENT, *arrival)
+    # No fixed partition count, so adaptive execution can coalesce small partitions.
+    ordered = segmented.repartition(*keys, SEGMENT).sortWithinPartitions(*keys, SEGMENT, *arrival)
     return ordered.mapInPandas(_segment_replayer(keys, time, gap, out_schema), schema=out_schema)
 
 
