@@ -24,8 +24,6 @@ share an id are one document.  Rows without an id take the component of an equal
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -34,6 +32,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.components import connected_components
 from eventloom.llm.small_side import if_small
+from eventloom.llm.word_hashes import word_hashes, words_between_spaces
 from eventloom.sources.tables import read_table
 
 REGISTERS = 96
@@ -48,17 +47,12 @@ _SCATTER = np.uint64(0xBF58476D1CE4E5B9)
 _HASHES = np.random.default_rng(20).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=500_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct ``words``-word shingles of a text, A-Z in lower case."""
-    tokens = (text or "").encode("utf-8", "replace").lower().split()
+    tokens = words_between_spaces(text)
     if not tokens:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hash, tokens), np.uint64, len(tokens))
+    hashes = word_hashes(tokens)
     width = min(words, len(tokens))
     count = len(tokens) - width + 1
     shingles = np.full(count, width, np.uint64)
