@@ -37,11 +37,11 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
 }
 
-RAW_SCHEMA = "status VARIANT, direction VARIANT, event_ts VARIANT, _corrupt STRING"
-TYPED_SCHEMA = "status STRING, direction STRING, rowtime STRING, _corrupt STRING"
+RAW_SCHEMA = "status VARIANT, direction VARIANT, event_ts VARIANT"
+TYPED_SCHEMA = "status STRING, direction STRING, rowtime STRING"
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 9 digits, and a final Z.
-ISO_UTC_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,9}))?Z$"
+ISO_UTC_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,9}))?Z\z"
 
 LONG_MIN = -9223372036854775808
 LONG_MAX = 9223372036854775807
@@ -68,6 +68,26 @@ def _is_container(v: Column) -> Column:
     return v.isNotNull() & (kind.startswith("OBJECT") | kind.startswith("ARRAY"))
 
 
+def _one_object(text: Column, schema: str, options: dict[str, str]) -> Column:
+    """The text as one JSON object; null if it is anything else or if anything but comments follows it.
+
+    Spark's parser stops after the first value, so the text is parsed as the
+    only element of an array.  A text that closes that array itself would pass,
+    and is also tried as the only field of an object.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), f"ARRAY<STRUCT<{schema}>>", options)
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")), "v STRING, _corrupt STRING", options)
+    closed = F.when(F.contains(text, F.lit("]")), as_field["_corrupt"].isNull()).otherwise(True)
+    return F.when((F.size(parsed) == 1) & closed, F.get(parsed, F.lit(0)))
+
+
+def _as_written(value: Column, text: Column, name: str) -> Column:
+    """A scalar's text, where a number keeps the digits it has in the message (``1.50``, ``1e3``)."""
+    numbers = F.regexp_extract_all(text, F.lit(rf"""["']?\b{name}["']?\s*:\s*(-?[0-9][0-9.eE+-]*)"""), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+[.eE]"), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_good``, ``_reason``, ``status``, ``direction`` and ``event_ts``.
 
@@ -80,7 +100,7 @@ def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
     a UTC timestamp of those epoch milliseconds.
     """
     text = utf8_text(F.col(value))
-    j = F.from_json(text, RAW_SCHEMA, LENIENT_JSON)
+    j = _one_object(text, RAW_SCHEMA, LENIENT_JSON)
     out = df.withColumn("_text", text).withColumn("_j", j)
     ets_text = _scalar_text(F.col("_j.event_ts"))
     ets_dec = F.expr("try_cast(_ets_text AS DECIMAL(38,18))")
@@ -90,7 +110,7 @@ def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
     reason = (
         F.when(F.col(value).isNull(), F.lit("null value"))
         .when(_is_blank(F.col("_text")), F.lit("empty or blank value"))
-        .when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("not one JSON object"))
+        .when(F.col("_j").isNull(), F.lit("not one JSON object"))
         .when(_is_container(F.col("_j.status")), F.lit("status is an object or array"))
         .when(_is_container(F.col("_j.direction")), F.lit("direction is an object or array"))
         .when(F.col("_ets_text").isNull(), F.lit(None))
@@ -105,8 +125,8 @@ def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
     out = out.withColumn("_reason", reason).withColumn("_good", F.col("_reason").isNull())
     good = F.col("_good")
     out = (
-        out.withColumn("status", F.when(good, _scalar_text(F.col("_j.status"))))
-        .withColumn("direction", F.when(good, _scalar_text(F.col("_j.direction"))))
+        out.withColumn("status", F.when(good, _as_written(_scalar_text(F.col("_j.status")), F.col("_text"), "status")))
+        .withColumn("direction", F.when(good, _as_written(_scalar_text(F.col("_j.direction")), F.col("_text"), "direction")))
         .withColumn("event_ms", F.when(good, millis))
         .withColumn("event_ts", F.timestamp_millis(F.col("event_ms")))
     )
@@ -123,7 +143,7 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
     """
     schema = TYPED_SCHEMA.replace("rowtime", time_field)
     text = utf8_text(F.col(value))
-    out = df.withColumn("_text", text).withColumn("_j", F.from_json(text, schema, STRICT_JSON))
+    out = df.withColumn("_text", text).withColumn("_j", _one_object(text, schema, STRICT_JSON))
     rt = F.col(f"_j.{time_field}")
     base = F.regexp_extract(rt, ISO_UTC_PATTERN, 1)
     frac = F.regexp_extract(rt, ISO_UTC_PATTERN, 3)
@@ -136,15 +156,15 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
     reason = (
         F.when(F.col(value).isNull(), F.lit("null value"))
         .when(_is_blank(F.col("_text")), F.lit("empty or blank value"))
-        .when(F.col("_j").isNull() | F.col("_j._corrupt").isNotNull(), F.lit("not one strict JSON object"))
+        .when(F.col("_j").isNull(), F.lit("not one strict JSON object"))
         .when(rt.isNotNull() & ~matches, F.lit(f"{time_field} is not ISO-8601 UTC text"))
         .when(rt.isNotNull() & F.col("_rowtime").isNull(), F.lit(f"{time_field} is not a valid time"))
     )
     out = out.withColumn("_reason", reason).withColumn("_good", F.col("_reason").isNull())
     good = F.col("_good")
     out = (
-        out.withColumn("status", F.when(good, F.col("_j.status")))
-        .withColumn("direction", F.when(good, F.col("_j.direction")))
+        out.withColumn("status", F.when(good, _as_written(F.col("_j.status"), F.col("_text"), "status")))
+        .withColumn("direction", F.when(good, _as_written(F.col("_j.direction"), F.col("_text"), "direction")))
         .withColumn("rowtime", F.when(good, F.col("_rowtime")))
     )
     return out.drop("_text", "_j", "_rowtime")

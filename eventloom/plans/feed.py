@@ -125,11 +125,10 @@ def count_changes(spark: SparkSession, before: int, after: int) -> DataFrame:
 
 
 def count_changelog_stream(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    # An empty first batch gives the folder its schema when no row ever arrives.
+    spark.createDataFrame([], CHANGELOG_SCHEMA).write.mode("overwrite").parquet(f"{work_dir}/changes/batch_id=-1")
     run_stream(stream, CountChangelog(f"{work_dir}/changes", f"{work_dir}/count"), f"{work_dir}/checkpoint_count")
-    try:
-        return spark.read.parquet(f"{work_dir}/changes").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], CHANGELOG_SCHEMA)
+    return spark.read.parquet(f"{work_dir}/changes").drop("batch_id")
 
 
 def filter_store_count_of(spark: SparkSession, feed: DataFrame, work_dir: str) -> DataFrame:

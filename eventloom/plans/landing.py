@@ -4,7 +4,7 @@ The folder is given as its lines ``(file, line_no, line)``.  One trailing CR
 is removed; an empty line is skipped; every other line must be an optional
 ASCII sign and ASCII digits whose value fits 32 bits (no header is declared,
 so a line ``f0`` is invalid).  Valid and quarantined lines are split by one
-column expression, so both come from a single scan.
+column expression; reading the lines twice is cheaper than keeping them.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from eventloom.plans.feed import count_changelog_stream
 from eventloom.sources.tables import read_table
-from eventloom.streaming.runner import replay_stream, run_stream, write_replay
+from eventloom.streaming.runner import latest_version, replay_stream, run_stream, write_replay
 from eventloom.workspace import new_run_dir
 
 LANDING_SCHEMA = "file STRING, line_no INT, line STRING"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,9 @@ def classify(lines: DataFrame) -> DataFrame:
 def csv_landing_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid rows (file, line_no, f0) written as a table; rejects go to a quarantine folder."""
     out_dir = out_dir or new_run_dir(spark, "csv_landing_load")
-    classified = classify(landing_lines(spark, data_dir)).persist()
+    classified = classify(landing_lines(spark, data_dir))
     classified.where(F.col("_kind") == "valid").select("file", "line_no", "f0").write.parquet(f"{out_dir}/table")
     classified.where(F.col("_kind") == "reject").select("file", "line_no", "line").write.parquet(f"{out_dir}/quarantine")
-    classified.unpersist()
     return spark.read.parquet(f"{out_dir}/table")
 
 
@@ -62,28 +61,26 @@ def valid_stream(spark: SparkSession, data_dir: str, work_dir: str, slices: int
 
 
 class StoredCount:
-    """``foreachBatch`` body writing the current count of a complete-mode aggregate."""
+    """``foreachBatch`` body writing the current count of a complete-mode aggregate as a new version."""
 
     def __init__(self, table_dir: str):
         self.table_dir = table_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.table_dir)
+        batch.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
 
 
 def csv_landing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the valid landed rows, kept current by a streaming aggregate."""
     work_dir = new_run_dir(spark, "csv_landing_count")
+    spark.createDataFrame([(0,)], "row_count BIGINT").write.parquet(f"{work_dir}/count/v=-1")
     counts = valid_stream(spark, data_dir, work_dir).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(StoredCount(f"{work_dir}/count"))
         .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{work_dir}/count")
-    except Exception:
-        return spark.createDataFrame([(0,)], "row_count BIGINT")
+    return latest_version(spark, f"{work_dir}/count", "row_count BIGINT")
 
 
 def csv_landing_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ Both topics are given as tables with the Kafka record columns.  The raw topic
 carries lenient JSON events from many producers; the typed topic carries the
 strict JSON that the first ETL stage writes.  Streaming jobs replay a topic in
 arrival order ``(timestamp, partition, offset)``, deduplicate messages by
-``(topic, partition, offset)`` with a watermark on the append time (copies
-are identical, so a copy behind the watermark has already been seen), and
+``(topic, partition, offset)`` however late a partition is delivered, and
 write good rows and quarantined rows per micro-batch with overwrite, so a
 replayed batch is stored once.
 """
@@ -38,7 +37,6 @@ TYPED_SINK_SCHEMA = T.StructType(
         T.StructField("rowtime", T.TimestampType()),
     ]
 )
-DEDUP_DELAY = "1 hour"
 DEVICE_SESSION_GAP_MS = 30 * 60 * 1000
 READ_BACK_SQL = "SELECT * FROM {view}"
 
@@ -64,10 +62,10 @@ def raw_message_dedup_of(messages: DataFrame) -> DataFrame:
 
 def messages_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per producer key (null keys one group) and how many have a null value."""
-    msgs = distinct_messages(raw_messages(spark, data_dir))
-    return msgs.groupBy("key").agg(
+    msgs = raw_messages(spark, data_dir).select(*MESSAGE_ID, "key", F.col("value").isNull().alias("no_value"))
+    return distinct_messages(msgs).groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.col("value").isNull().cast("long")).alias("null_values"),
+        F.sum(F.col("no_value").cast("long")).alias("null_values"),
     )
 
 
@@ -152,8 +150,12 @@ def replay_topic(spark: SparkSession, messages: DataFrame, work_dir: str, slices
 
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Keep each message once; state is bounded by the watermark on ``timestamp``."""
-    return stream.withWatermark("timestamp", DEDUP_DELAY).dropDuplicates(MESSAGE_ID + ["timestamp"])
+    """Keep each message once.
+
+    There is no watermark: it would discard the first copies of a partition
+    that lags behind the others.  The state store keeps one id per message.
+    """
+    return stream.dropDuplicates(MESSAGE_ID)
 
 
 class DecodeSink:

@@ -117,11 +117,11 @@ class StreamingSessions:
             # The carried watermark and latest times are plain aggregates of the batch.
             batch_mark = rows.agg(F.max(F.col(time) - F.lit(delay)).alias("mark")).first()["mark"]
             previous = mark_state.first()["mark"] if mark_state is not None else None
-            final_mark = batch_mark if previous is None else max(previous, batch_mark)
+            final_mark = max((m for m in (previous, batch_mark) if m is not None), default=None)
             batch_latest = rows.groupBy(*keys).agg(F.max(time).alias("latest"))
             latest_after = batch_latest if key_state is None else _merge_latest(key_state, batch_latest, keys)
 
-            ended = F.col("end") - F.lit(1) <= F.lit(final_mark)
+            ended = F.coalesce(F.col("end") - F.lit(1) <= F.lit(final_mark).cast("long"), F.lit(False))
             sessions = sessions.persist()
             sessions.where(ended).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
             self._write(sessions.where(~ended), "open", batch_id)

@@ -20,9 +20,13 @@ RAW = [
     ('{"status":"ok",/* relay */"direction":"in"}', ("ok", "in", 0)),
     ('{"status":"a","status":"b"}', ("b", None, 0)),
     ('{"status":"ok","src":{"fw":"1.2"}}', ("ok", None, 0)),
+    ('{"status":1.50,"direction":1e3}', ("1.50", "1e3", 0)),
+    ('{"status":"ok"} // relay', ("ok", None, 0)),
+    ('{"status":"ok","tags":[1]}', ("ok", None, 0)),
 ]
 BAD = ['{bad', 'null', '[1]', '', '  ', 'ok', '{"status":"ok","event_ts":1',
        '{"event_ts":1500.5}', '{"event_ts":"abc"}', '{"event_ts":true}', '{"status":{"a":1}}',
+       '{"status":"ok"} x', '{"status":"ok"} {"status":"ok"}', '{"status":"ok"},{"status":"ok"}', '{"status":"ok"}] x',
        '{"direction":[1]}', '{"event_ts":12345678901234567890}']
 
 
@@ -72,3 +76,12 @@ def test_typed_decoder_rejects(spark):
     for text, good in cases.items():
         assert got[text]._good == good, text
     assert got['{"rowtime":"2026-05-04T03:35:40.123456789Z"}'].rowtime == dt.datetime(2026, 5, 4, 3, 35, 40, 123456)
+
+
+def test_typed_decoder_is_strict(spark):
+    good = '{"status":1.50,"direction":"in","rowtime":"2026-05-04T03:35:40.396Z"}'
+    bad = [good + " x", good + good, '{"rowtime":"2026-05-04T03:35:40Z\\n"}']
+    df = spark.createDataFrame([(v.encode(),) for v in [good, *bad]], "value binary")
+    got = {bytes(r.value).decode(): r for r in decode_typed_events(df).collect()}
+    assert got[good]._good and got[good].status == "1.50"
+    assert not any(got[v]._good for v in bad)
