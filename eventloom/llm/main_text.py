@@ -37,6 +37,7 @@ ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog ale
 BLOCK_TAGS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
                  "html li main ol p pre section summary table tbody tfoot thead tr ul".split()) | ASIDE_TAGS
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+INLINE_TAGS = set("a abbr b cite code em i mark q s small span strong sub sup td th u".split())
 ARTICLE_TAGS = {"article", "main"}
 
 WORD_SCORE = 1.0
@@ -114,7 +115,8 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
     """Tag scores from at most ``SAMPLE_PAGES`` of ``pages(html)`` that mark their article.
 
     The score of a tag is the log of how often it stands inside articles against outside, at most -0.1 and
-    at least -5; the article tags themselves end a run.  ``""`` is the score of unseen tags.
+    at least -5; the article tags themselves end a run.  Elements without content do not count as outside,
+    so menus made of lists do not speak against lists.  ``""`` is the score of unseen tags.
     """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES)
 
@@ -126,15 +128,15 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
                 for tag, _, aside in read_page(page):
                     if tag in ARTICLE_TAGS:
                         inside = not inside
-                    elif tag in BLOCK_TAGS or tag in VOID_TAGS or tag in ("a", "b", "i", "em", "span", "strong", "td"):
-                        counts[tag, inside and not aside] += 1
+                    elif not aside and (tag in BLOCK_TAGS or tag in VOID_TAGS or tag in INLINE_TAGS):
+                        counts[tag, inside] += 1
             yield pd.DataFrame([(t, i, n) for (t, i), n in counts.items()], columns=["tag", "inside", "n"])
 
     counted = marked.select("html").mapInPandas(count, "tag string, inside boolean, n long").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"),
         F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside"))
     weights = {r.tag: min(-0.1, max(-5.0, math.log((r.inside + 1) / (r.outside + 1)))) for r in counted.collect()}
-    return {"": -1.0} | weights | {tag: BOUNDARY_SCORE for tag in ARTICLE_TAGS}
+    return {"": -0.1} | weights | {tag: BOUNDARY_SCORE for tag in ARTICLE_TAGS}
 
 
 def extract_main_text(page: Column, weights: dict[str, float]) -> Column:
