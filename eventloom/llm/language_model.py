@@ -34,8 +34,8 @@ from eventloom.llm.word_hashes import word_hashes, words_between_spaces
 from eventloom.sources.tables import read_table
 from eventloom.workspace import new_run_dir
 
-#: Words whose exact counts every worker holds (16 MB).
-COMMON_WORDS = 1_000_000
+#: Words whose exact counts every worker holds (5 MB); rarer ones are few in any text and are joined.
+COMMON_WORDS = 200_000
 #: One segment of the filter takes about a million entries at 8 bits each; a shard has at most 96 segments.
 SEGMENT_CELLS = 1 << 17
 SEGMENT_ENTRIES = 1_000_000
