@@ -33,8 +33,11 @@ from eventloom.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
-#: Where a word ends: before a space, after a line end, and between a Latin letter or digit and an ASCII mark.
-_WORD_END = re.compile(rf"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)(?=.)|(?<=[A-Za-z0-9À-ɏ])(?=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
+#: A word with the spaces and marks before it.  It ends before a space, at a line end, and where an ASCII mark
+#: follows a Latin letter or digit.
+_LATIN, _OTHER = "A-Za-z0-9À-ɏ", r"[^\x00-\x7FÀ-ɏ▁]"
+_BEGINNING = rf"[^{SPACE}\n{_LATIN}]*[{_LATIN}]*"
+_WORDS = re.compile(rf"\n|{SPACE}*{_BEGINNING}(?:{_OTHER}{_BEGINNING})*")
 #: Longer words are searched without being remembered.
 _LONGEST_REMEMBERED = 40
 _REMEMBERED = 400_000
@@ -49,7 +52,7 @@ class PieceCoder:
         special = {i for i in range(size) if m.is_control(i) or m.is_unknown(i) or m.is_unused(i) or m.is_byte(i)}
         self.ids = {m.id_to_piece(i): i for i in range(size) if i not in special}
         self.rank = {piece: -m.get_score(i) for piece, i in self.ids.items()}
-        self.independent = not any(map(_WORD_END.search, self.ids))
+        self.independent = all(map(_WORDS.fullmatch, self.ids))
         self.longest = max(map(len, self.ids))
         self.byte_ids = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         #: Beginnings of pieces, and whether each is a whole piece.
@@ -172,12 +175,12 @@ class PieceCoder:
         if not text:
             return np.empty(0, np.int32)
         text = SPACE + text.replace(" ", SPACE)
-        words = _WORD_END.split(text) if self.independent else [text]
+        words = _WORDS.findall(text) if self.independent else [text]
         return np.frombuffer(b"".join(map(self.word, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids from :meth:`encode`."""
-        return b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.decoded.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -227,6 +230,14 @@ def with_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
     model = read_model()
-    coded = read_table(spark, data_dir, "documents").select("doc_id", "text", encode_pieces(F.col("text"), model).alias("piece_ids"))
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                        decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text")).alias("exact"))
+
+    @F.pandas_udf("piece_ids array<int>, exact boolean")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = coder_for(model)
+        for texts in batches:
+            ids = texts.map(coder.encode, na_action="ignore")
+            exact = [text is None or coder.decode(found) == text for text, found in zip(texts, ids)]
+            yield pd.DataFrame({"piece_ids": ids, "exact": exact})
+
+    coded = read_table(spark, data_dir, "documents").select("doc_id", code("text").alias("c"))
+    return coded.select("doc_id", F.size("c.piece_ids").cast("long").alias("n_pieces"), "c.piece_ids", "c.exact")
