@@ -2,13 +2,14 @@
 
 Counting runs over all training documents: words by a 64-bit hash, word pairs by two 32-bit hashes in
 one number.  A **log-frequency Bloom filter** stores a count as its power of two: level 1 for 1, level 2
-for 2 and 3, and so on; a count is read back by probing levels until one is missing.  It holds for every
-pair seen at least twice its count less one, and per word its count and the sum of these excess counts
-after it.  This gives a bigram model with absolute discounting by one,
+for 2 and 3, and so on; a count is read back by probing levels until one is missing.  It holds the count of
+every pair, and per word its count and the number of different words after it.  This gives a bigram model
+with absolute discounting,
 
-    P(w | h) = excess(h, w) / count(h) + (1 - excess(h, .) / count(h)) * P(w),
+    P(w | h) = (count(h, w) - d) / count(h) + d * followers(h) / count(h) * P(w),
 
-whose unigram part ``P(w) = (count + 1) / (N + V + 1)`` is computed from exact counts.
+whose discount ``d`` below 1 comes from the numbers of pairs seen once and twice, so a pair seen once
+counts too.  The unigram part ``P(w) = (count + 1) / (N + V + 1)`` is computed from exact counts.
 
 Scale: the filter is cut into shards by the first word of a pair.  A shard has a fixed largest size and is
 sent to the workers in a pass of its own, so a worker never holds more than one, whatever the corpus.
@@ -41,9 +42,11 @@ SEGMENT_CELLS = 1 << 17
 SEGMENT_ENTRIES = 1_000_000
 SHARD_SEGMENTS = 96
 PROBES = 4
+#: Small corpora may have no pair seen twice, or none seen once; the discount stays this far from 0 and 1.
+MOST_DISCOUNT = 0.9
 
 #: What an entry of the filter counts.
-PAIR, WORD, EXCESS = 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D
+PAIR, WORD, FOLLOWERS = 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x2545F4914F6CDD1D
 
 _END = b""
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -87,7 +90,7 @@ class CountFilter:
 
     def _probes(self, kind: int, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The cell of each key at a level, and the bits to find there."""
-        spread = _mixed(_mixed(keys ^ np.uint64(kind)) + np.array([level], np.uint64) * np.uint64(EXCESS))
+        spread = _mixed(_mixed(keys ^ np.uint64(kind)) + np.array([level], np.uint64) * np.uint64(FOLLOWERS))
         cells = self.segment_of(kind, keys, self.segments) * np.uint64(SEGMENT_CELLS) + (spread >> np.uint64(32)) % np.uint64(SEGMENT_CELLS)
         bits = np.uint64(1) << (spread & np.uint64(63))
         for i in range(1, PROBES):
@@ -109,17 +112,18 @@ class CountFilter:
             alive = alive[(self.cells[cells] & bits) == bits]
             levels[alive] = level
             level += 1
-        return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+        return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
 
 
 @dataclass(frozen=True)
 class CorpusCounts:
-    """Counts of a corpus as tables: ``words(word, n)`` and ``pairs(pair, n)`` for pairs seen twice or more."""
+    """Counts of a corpus as tables ``words(word, n)`` and ``pairs(pair, n)``, and what is taken off a pair's count."""
 
     words: DataFrame
     pairs: DataFrame
     tokens: int
     distinct: int
+    discount: float
 
 
 def count_corpus(docs: DataFrame, folder: str) -> CorpusCounts:
@@ -135,22 +139,25 @@ def count_corpus(docs: DataFrame, folder: str) -> CorpusCounts:
                     yield pd.DataFrame({"pair": pair, "key": found.view(np.int64), "n": n})
 
     counted = docs.select("text").mapInPandas(count, "pair boolean, key long, n long")
-    counted.groupBy("pair", "key").agg(F.sum("n").alias("n")).where("not pair or n > 1").write.partitionBy("pair").parquet(folder)
+    counted.groupBy("pair", "key").agg(F.sum("n").alias("n")).write.partitionBy("pair").parquet(folder)
     stored = docs.sparkSession.read.schema("key long, n long, pair boolean").parquet(folder)
     words = stored.where("not pair").select(F.col("key").alias("word"), "n")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    return CorpusCounts(words, stored.where("pair").select(F.col("key").alias("pair"), "n"), total.n, total.v)
+    pairs = stored.where("pair").select(F.col("key").alias("pair"), "n")
+    seen = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    discount = seen.once / max(1, seen.once + 2 * seen.twice)
+    return CorpusCounts(words, pairs, total.n, total.v, min(MOST_DISCOUNT, max(1 - MOST_DISCOUNT, discount)))
 
 
 def build_filters(counts: CorpusCounts) -> Iterator[tuple[int, int, CountFilter]]:
     """``(shard, shards, filter)`` one after another; a shard holds the pairs whose first word falls to it."""
     first = F.shiftrightunsigned("pair", 32)
-    pairs = counts.pairs.select(F.lit(PAIR).alias("kind"), F.col("pair").alias("key"), (F.col("n") - 1).alias("n"), first.alias("first"))
-    excess = pairs.groupBy("first").agg(F.sum("n").alias("n")).select(
-        F.lit(EXCESS).alias("kind"), F.col("first").alias("key"), "n", "first")
+    pairs = counts.pairs.select(F.lit(PAIR).alias("kind"), F.col("pair").alias("key"), "n", first.alias("first"))
+    followers = pairs.groupBy("first").agg(F.count("*").alias("n")).select(
+        F.lit(FOLLOWERS).alias("kind"), F.col("first").alias("key"), "n", "first")
     words = counts.words.groupBy(F.shiftrightunsigned("word", 32).alias("key")).agg(F.sum("n").alias("n")).where("n > 1").select(
         F.lit(WORD).alias("kind"), "key", "n", F.lit(None).cast("long").alias("first"))
-    entries = pairs.unionByName(excess).unionByName(words)
+    entries = pairs.unionByName(followers).unionByName(words)
     levels = F.sum(F.floor(F.log2("n")) + 1)
     size = entries.agg(F.coalesce(levels, F.lit(0)).alias("n")).first().n
     shards = 1 + int(size) // (SHARD_SEGMENTS * SEGMENT_ENTRIES)
@@ -180,11 +187,11 @@ def build_filters(counts: CorpusCounts) -> Iterator[tuple[int, int, CountFilter]
 
 
 class CommonWords:
-    """Exact counts of the commonest words by sorted hash, and the filter's excess count after each."""
+    """Exact counts of the commonest words by sorted hash, and from the filter how many words follow each."""
 
     def __init__(self, keys: np.ndarray, n: np.ndarray, filters: CountFilter):
         self.keys, self.n = keys, n
-        self.excess = filters.count(EXCESS, _short(keys.view(np.uint64)))
+        self.followers = filters.count(FOLLOWERS, _short(keys.view(np.uint64)))
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position of each token in the table, and whether it is there."""
@@ -195,7 +202,7 @@ class CommonWords:
 
 
 def pair_gain(tokens: np.ndarray, before: np.ndarray, filters: CountFilter, common: CommonWords, total: int,
-              shard: int = 0, shards: int = 1) -> np.ndarray:
+              discount: float, shard: int = 0, shards: int = 1) -> np.ndarray:
     """By how much the word before changes the log10 probability of each token, for the first words of a shard."""
 
     def counts(words: np.ndarray, kind: int, exact: np.ndarray) -> np.ndarray:
@@ -206,18 +213,18 @@ def pair_gain(tokens: np.ndarray, before: np.ndarray, filters: CountFilter, comm
 
     mine = np.arange(len(tokens)) if shards == 1 else np.flatnonzero(_short(before) % np.uint64(shards) == shard)
     pairs = filters.count(PAIR, (_short(before[mine]) << np.uint64(32)) | _short(tokens[mine]))
-    excess = counts(before[mine], EXCESS, common.excess)
-    some = excess > 0
-    mine, pairs, excess = mine[some], pairs[some], excess[some]
-    seen = np.maximum(counts(before[mine], WORD, common.n), 2)
+    followers = counts(before[mine], FOLLOWERS, common.followers)
+    some = followers > 0
+    mine, pairs, followers = mine[some], pairs[some], followers[some]
+    seen = np.maximum(counts(before[mine], WORD, common.n), 1)
     alone = (np.maximum(counts(tokens[mine], WORD, common.n), 1) + 1) / total
-    left = np.maximum(1 - excess / seen, 1 / seen)
+    left = discount * np.minimum(followers / seen, 1)
     gain = np.zeros(len(tokens))
-    gain[mine] = np.log10(np.minimum(left + np.minimum(pairs / seen, 1 - left) / alone, 1 / alone))
+    gain[mine] = np.log10(left + np.minimum(np.maximum(pairs - discount, 0) / seen, 1 - left) / alone)
     return gain
 
 
-def _measure(sent: Broadcast, total: int, shard: int, shards: int) -> Callable[[Column | str], Column]:
+def _measure(sent: Broadcast, total: int, discount: float, shard: int, shards: int) -> Callable[[Column | str], Column]:
     """What one shard of the filter and the common words say of a text, as a column function."""
 
     def part(texts: list[str | None]) -> pd.DataFrame:
@@ -225,7 +232,7 @@ def _measure(sent: Broadcast, total: int, shard: int, shards: int) -> Callable[[
         tokens, before, starts = _flat(texts)
         at, known = common.find(tokens)
         logs = np.where(known, np.log10(common.n[at] + 1.0), 0.0) if len(common.n) else np.zeros(len(tokens))
-        gain = pair_gain(tokens, before, filters, common, total, shard, shards)
+        gain = pair_gain(tokens, before, filters, common, total, discount, shard, shards)
         return pd.DataFrame({
             "n_tokens": np.diff([*starts, len(tokens)]), "n_known": np.add.reduceat(known.astype(np.int64), starts),
             "common": np.add.reduceat(logs, starts), "gain": np.add.reduceat(gain, starts),
@@ -250,7 +257,7 @@ def score_texts(docs: DataFrame, counts: CorpusCounts) -> DataFrame:
     scored = None
     for shard, shards, filters in build_filters(counts):
         sent = spark.sparkContext.broadcast((filters, CommonWords(keys, n, filters)))
-        measure = _measure(sent, total, shard, shards)
+        measure = _measure(sent, total, counts.discount, shard, shards)
         measured = rows.select("row", "doc_id", measure("text").alias("s")).select("row", "doc_id", "s.*")
         scored = (measured if scored is None else scored.join(measured.select("row", F.col("gain").alias("more")), "row")
                   .withColumn("gain", F.col("gain") + F.col("more")).drop("more")).checkpoint()

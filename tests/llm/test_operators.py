@@ -109,6 +109,16 @@ def test_language_model_counts_are_exact(spark):
         assert r.score <= 0
 
 
+def test_pairs_seen_once_raise_the_score_of_a_copy(spark):
+    texts = [[f"t{i}w{j}" for j in range(50)] for i in range(10)]
+    counts = language_model.count_corpus(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS), new_run_dir(spark, "t_counts"))
+    docs = spark.createDataFrame([(0, " ".join(texts[0])), (1, " ".join(texts[0][::-1]))], DOCS)
+    copy, turned = language_model.score_texts(docs, counts).orderBy("doc_id").collect()
+    assert copy.base_score == pytest.approx(turned.base_score)
+    assert copy.score > copy.base_score + 49 and turned.score < turned.base_score + 10
+
+
 def test_count_filter_never_misses():
     keys = np.arange(1, 5_000, dtype=np.uint64) * np.uint64(7919)
     filters = language_model.CountFilter(2)
