@@ -13,7 +13,7 @@ in full; repeated documents are judged each on its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.sources.tables import read_table
+from eventloom.workspace import new_run_dir
 
 WINDOW = 13
 #: Benchmark words in one automaton: about 200 MB in each Python worker.
@@ -111,36 +112,64 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items, spans)`` for every document.
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: the rows of ``docs``, each with a key of its own, stored so that every pass sees the same keys."""
+    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    folder = new_run_dir(docs.sparkSession, "contamination")
+    keyed.write.parquet(folder)
+    return docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+
+
+def _join_spans(text: str | None, spans: Iterable[dict[str, int]]) -> tuple[int, list[dict[str, int]]]:
+    """The number of words inside any of the sorted ``spans``, and the runs that these words form."""
+    spans, runs = list(spans), []
+    n_hit = at = reach = 0
+    inside = False
+    for word in _WORD.finditer(text or ""):
+        while at < len(spans) and spans[at]["start"] <= word.start():
+            reach = max(reach, spans[at]["end"])
+            at += 1
+        if word.start() < reach:
+            n_hit += 1
+            if inside:
+                runs[-1]["end"] = word.end()
+            else:
+                runs.append({"start": word.start(), "end": word.end()})
+        inside = word.start() < reach
+    return n_hit, runs
 
-    A benchmark too large for one automaton is scanned for in groups.  Their findings are then merged by
-    ``doc_id``; spans of one document may overlap, and overlapping words count once.
-    """
-    groups = benchmark_groups(benchmark)
-    if len(groups) == 1:
-        return docs.select("doc_id", passages(F.col("text"), groups[0]).alias("p")).select("doc_id", "p.*")
+
+def _find_in_groups(rows: DataFrame, groups: list[list[tuple[str, str]]]) -> DataFrame:
+    """``(row, doc_id, n_words, n_hit, items, spans)`` for ``rows(row, doc)``, with one scan for each group."""
     parts = None
     for group in groups:
-        found = docs.select("doc_id", "text", passages(F.col("text"), group).alias("p")).select("doc_id", "text", "p.*")
+        found = rows.select("row", "doc.doc_id", "doc.text", passages(F.col("doc.text"), group).alias("p")).select(
+            "row", "doc_id", F.when(F.col("p.n_hit") > 0, F.col("text")).alias("text"), "p.n_words", "p.items", "p.spans")
         parts = found if parts is None else parts.unionByName(found)
-    plain = parts.groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
-    hits = parts.where("n_hit > 0").groupBy("doc_id").agg(
+    merged = parts.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.first("text", ignorenulls=True).alias("text"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"), F.first("text").alias("text"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
     )
 
-    @F.pandas_udf("long")
-    def count_words(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([sum(any(s["start"] <= m.start() < s["end"] for s in found) for m in _WORD.finditer(text))
-                          for text, found in zip(texts, spans)], dtype="int64")
+    @F.pandas_udf("struct<n_hit: long, spans: array<struct<start: int, end: int>>>")
+    def join_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_join_spans(t, s) for t, s in zip(texts, spans)], columns=["n_hit", "spans"])
 
-    hits = hits.select("doc_id", count_words("text", "spans").alias("n_hit"), "items", "spans")
-    return plain.join(hits, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>")).alias("spans"),
-    )
+    return merged.withColumn("joined", join_spans("text", "spans")).select(
+        "row", "doc_id", "n_words", "joined.n_hit", "items", "joined.spans")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, n_words, n_hit, items, spans)`` for every row of ``docs``.
+
+    A benchmark too large for one automaton is scanned for in groups, whose findings are merged row by row;
+    the result is the same.
+    """
+    groups = benchmark_groups(benchmark)
+    if len(groups) == 1:
+        return docs.select("doc_id", passages(F.col("text"), groups[0]).alias("p")).select("doc_id", "p.*")
+    return _find_in_groups(_with_row_keys(docs.select("doc_id", "text")), groups).drop("row")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,5 +189,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if len(groups) == 1:
         found = passages(F.col("text"), groups[0])
         return docs.where(~is_contaminated(found["n_hit"], found["n_words"]))
-    found = find_contamination(docs, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    found = _find_in_groups(rows, groups).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
+    return rows.join(found.select("row"), "row", "left_anti").select("doc.*")

@@ -83,6 +83,23 @@ def test_contamination_equals_word_windows(spark, monkeypatch):
         assert texts[1][span.start:span.end] == "short-item"
 
 
+def test_contamination_is_judged_row_by_row(spark, monkeypatch, tmp_path):
+    words = [f"q{i}" for i in range(60)]
+    items = [(1, " ".join(words[:20])), (2, " ".join(words[20:40])), (3, " ".join(words[10:30]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    hit, clean = " ".join(words[:40]), "nothing to see"
+    docs = spark.createDataFrame([(1, hit), (1, clean), (1, clean), (None, hit), (None, clean), (None, None), (2, "so " + hit)], DOCS)
+    seen = []
+    for most in (contamination.MOST_WORDS, 10):
+        monkeypatch.setattr(contamination, "MOST_WORDS", most)
+        found = contamination.find_contamination(docs, spark.read.parquet(f"{tmp_path}/benchmark.parquet"))
+        kept = contamination.drop_contaminated(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        seen.append([sorted(map(str, f.collect())) for f in (found, kept)])
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, clean), (1, clean), (None, clean), (None, None)], key=str)
+    assert seen[0] == seen[1] and len(seen[0][0]) == 7
+
+
 def test_pieces_equal_the_library_and_decode():
     coder, rnd = PieceCoder(read_model()), random.Random(3)
     pieces = [p.replace("▁", " ") for p in coder.ids]
