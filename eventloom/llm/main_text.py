@@ -29,9 +29,16 @@ SAMPLE_PAGES = 2_000
 #: Elements whose text is never content, whatever surrounds them.
 ASIDE_TAGS = set("head title nav header footer aside form button select textarea dialog template noscript iframe svg "
                  "object menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|"
-    r"respon[ds]\w*|cookies?|consent|notices?|newsletter|subscribe|social|share|related|popup|modal|disqus)(?:$|[\s_-])", re.I)
+#: Readers' comments and links to other pages: articles in them are not content either.
+REMARKS = r"comments?|respon[ds][a-z]*|disqus|related"
+_ASIDE_WORD = (rf"(?:{REMARKS}|ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|nav[a-z]*|menu|breadcrumbs?|sidebar|footer|header|"
+               r"masthead|cookies?|consent|notices?|newsletter|subscribe|social|share|popup|modal)")
+_PLACE_WORD = (r"(?:site|page|main|global|top|bottom|left|right|post|posts|article|articles|stories|news|list|area|box|bar|block|section|"
+               r"widget|wrap|wrapper|container|inner|outer|links?|items?|buttons?|slot|unit|form|body|title|text|primary|secondary|"
+               r"mobile|desktop|sticky|fixed|signup|overlay|div|\d+)")
+#: A whole class name or id, such as ``ad`` or ``site-footer-links``; ``has-sidebar`` and ``no-ads`` say something else.
+ASIDE_NAME = re.compile(rf"(?:{_PLACE_WORD}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_PLACE_WORD}))*", re.I)
+_REMARKS_NAME = re.compile(rf"(?:^|[_-])(?:{REMARKS})(?:$|[_-])", re.I)
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu".split())
 #: Elements that begin a new block of text.
 BLOCK_TAGS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
@@ -39,6 +46,8 @@ BLOCK_TAGS = set("address article blockquote body center dd details div dl dt fi
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr b cite code em i mark q s small span strong sub sup td th u".split())
 ARTICLE_TAGS = {"article", "main"}
+#: Elements that a paragraph cannot hold: their tags end it.
+ENDS_PARAGRAPH = BLOCK_TAGS - set("title button select textarea dialog template noscript iframe svg object".split())
 
 WORD_SCORE = 1.0
 BOUNDARY_SCORE = -1_000.0
@@ -46,43 +55,73 @@ BOUNDARY_SCORE = -1_000.0
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.I | re.S)
+_ASIDE_END = re.compile(r"</aside\b", re.I)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE_TAGS:
-        return True
-    if tag in ("html", "body") or tag in ARTICLE_TAGS:
-        return False
+def _aside_kind(tag: str, attributes: str) -> str:
+    """``remarks`` for readers' comments and related links, ``other`` for other elements without content, else empty."""
+    if tag in ("html", "body"):
+        return ""
+    kind = "other" if tag in ASIDE_TAGS else ""
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if (name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value.lower() in ASIDE_ROLES)
-                or (name in ("class", "id") and ASIDE_NAMES.search(value))):
-            return True
-    return False
+        if name in ("class", "id"):
+            names = [n for n in value.split() if ASIDE_NAME.fullmatch(n)]
+            if any(map(_REMARKS_NAME.search, names)):
+                return "remarks"
+            kind = "other" if names else kind
+        elif name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value.lower() in ASIDE_ROLES):
+            kind = "other"
+    return kind
 
 
 def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
     """Parts of a page in order: ``(tag, text, aside)``; one of tag and text is empty.
 
-    ``aside`` holds inside elements that never hold content.  Such an element ends at its end tag.
+    ``aside`` holds inside elements that never hold content.  Such an element ends at its end tag, at the end
+    of the article around it, and, as it may lack an end tag or only look like an aside, where an article
+    begins; articles among readers' comments, related links and the asides of an article do not end it.
     """
+    page = page or ""
+    articles: list[str] = []
     leaving: list[str] = []
-    for part in _TOKEN.finditer(page or ""):
+    keeps_articles, inner = False, 0
+    for part in _TOKEN.finditer(page):
         closing, tag = part[2], (part[3] or "").lower()
-        if tag:
-            if leaving:
-                if tag == leaving[0]:
-                    leaving.pop() if closing else leaving.append(tag)
-                elif tag in ARTICLE_TAGS and not closing and leaving[0] in ("head", "header", "nav"):
-                    leaving.clear()
+        if not tag:
+            if not part[1] and not part[0].startswith(("<!", "<?")):
+                yield "", part[0], bool(leaving)
+            continue
+        is_article = tag in ARTICLE_TAGS
+        if leaving:
+            ended = False
+            if leaving[0] == "p" and tag in ENDS_PARAGRAPH and not (closing and tag == "p"):
+                ended = True
+            elif tag == leaving[0]:
+                leaving.pop() if closing else leaving.append(tag)
+            elif is_article and closing:
+                ended = not inner and tag in articles
+                inner = max(0, inner - 1)
+            elif is_article:
+                ended = not keeps_articles
+                inner += 1
+            if not ended:
                 yield tag, "", True
-            else:
-                if not closing and tag not in VOID_TAGS and _is_aside(tag, part[4]):
-                    leaving.append(tag)
-                yield tag, "", bool(leaving)
-        elif not part[1] and not part[0].startswith(("<!", "<?")):
-            yield "", part[0], bool(leaving)
+                continue
+            leaving.clear()
+        kind = "" if closing or tag in VOID_TAGS or (is_article and not articles) else _aside_kind(tag, part[4])
+        if kind and (not is_article or kind == "remarks" or "article" in articles):
+            leaving.append(tag)
+            keeps_articles = kind == "remarks" or "article" in articles or (tag == "aside" and bool(_ASIDE_END.search(page, part.end())))
+            inner = 0
+        elif is_article:
+            if not closing:
+                articles.append(tag)
+            elif tag in articles:
+                while articles.pop() != tag:
+                    pass
+        yield tag, "", bool(leaving)
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:

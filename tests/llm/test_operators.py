@@ -174,6 +174,18 @@ def test_main_text_leaves_out_what_is_not_content():
     assert [main_text.main_text(p, weights) for p in (None, "", "<", "<p>")] == ["", "", "<", ""]
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<div class="layout has-sidebar"><p>One two</p></div>', "One two"),
+    ('<div class="content no-ads"><article><p>One two</p></article></div>', "One two"),
+    ('<div class="ad">Buy<article><p>One two</p></article>', "One two"),
+    ('<form><main><p>One two</p></main></form>', "One two"),
+    ('<p class="notice">Closed on Monday<p>One two', "One two"),
+])
+def test_main_text_survives_what_looks_like_an_aside(page, want):
+    weights = {"": -0.1, "article": main_text.BOUNDARY_SCORE, "main": main_text.BOUNDARY_SCORE}
+    assert main_text.main_text(page, weights) == want
+
+
 def test_url_rules_and_cascade(spark):
     urls = {"http://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"), "x": ("", "", None, "allow"),
             None: ("", "", None, "allow"), "https://spam.net": ("spam.net", "", None, "block"), "s://b.com/de/#a": ("b.com", "/de/", "com/de/", "block"),
