@@ -2,8 +2,8 @@
 
 A page is a sequence of words and tags.  Words score positive, tags negative, and the run with the highest
 sum, found in one linear scan, is the content.  Tag weights come from pages that mark their article
-themselves: a tag that is rarer inside articles than outside costs more, and so do the tags around an
-article.  Elements that never hold content (menus, footers, adverts, forms, comments of readers, and so
+themselves: a tag that is rarer inside articles than outside costs more.  No run crosses the border of an
+outermost article or main element; one inside another is a section of it.  Elements that never hold content (menus, footers, adverts, forms, comments of readers, and so
 on, known by tag, role or class) cost as much as they say, and their text is left out within the run too.
 
 Results for odd rows: null and empty pages, and pages without content, give an empty text; broken markup
@@ -50,7 +50,7 @@ ARTICLE_TAGS = {"article", "main"}
 ENDS_PARAGRAPH = BLOCK_TAGS - set("title button select textarea dialog template noscript iframe svg object".split())
 
 WORD_SCORE = 1.0
-BOUNDARY_SCORE = -1_000.0
+BOUNDARY_SCORE = -math.inf
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
@@ -82,6 +82,7 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
     ``aside`` holds inside elements that never hold content.  Such an element ends at its end tag, at the end
     of the article around it, and, as it may lack an end tag or only look like an aside, where an article
     begins; articles among readers' comments, related links and the asides of an article do not end it.
+    Only the tags of outermost articles are given as such, those of others as ``section``.
     """
     page = page or ""
     articles: list[str] = []
@@ -107,7 +108,7 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
                 ended = not keeps_articles
                 inner += 1
             if not ended:
-                yield tag, "", True
+                yield "section" if is_article else tag, "", True
                 continue
             leaving.clear()
         kind = "" if closing or tag in VOID_TAGS or (is_article and not articles) else _aside_kind(tag, part[4])
@@ -116,12 +117,15 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
             keeps_articles = kind == "remarks" or "article" in articles or (tag == "aside" and bool(_ASIDE_END.search(page, part.end())))
             inner = 0
         elif is_article:
+            border = not articles and not closing
             if not closing:
                 articles.append(tag)
             elif tag in articles:
                 while articles.pop() != tag:
                     pass
-        yield tag, "", bool(leaving)
+                border = not articles
+            tag = tag if border else "section"
+        yield "section" if leaving and is_article else tag, "", bool(leaving)
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -154,7 +158,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
     """Tag scores from at most ``SAMPLE_PAGES`` of ``pages(html)`` that mark their article.
 
     The score of a tag is the log of how often it stands inside articles against outside, at most -0.1 and
-    at least -5; the article tags themselves end a run.  Elements without content do not count as outside,
+    at least -5; the tags of outermost articles end a run.  Elements without content do not count as outside,
     so menus made of lists do not speak against lists.  ``""`` is the score of unseen tags.
     """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES)

@@ -186,6 +186,20 @@ def test_main_text_survives_what_looks_like_an_aside(page, want):
     assert main_text.main_text(page, weights) == want
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<article><p>One two</p><div class="ad">Buy</article><article><p>Three four five</p></article>', "Three four five"),
+    ('<article><p>One two</p><article><p>Three</p></article><p>Four five</p></article>', "One two\n\nThree\n\nFour five"),
+    ('<article><p>One two</p><article class="promo"><p>Buy</p></article><p>Four five</p></article>', "One two\n\nFour five"),
+    ('<article><p>One two</p><aside><article><p>Buy</p></article></aside><p>Four five</p></article>', "One two\n\nFour five"),
+    ('<main><p>One two</p><article><p>Three</p></article><p>Four five</p></main>', "One two\n\nThree\n\nFour five"),
+    ('<article><p>One two</p></article><div class="comments"><article><p>I say so too</p></article></div>', "One two"),
+    ('<article><p>' + "one " * 3_000 + "</p></article><p>" + "two " * 2_000 + "</p>", " ".join(["one"] * 3_000)),
+])
+def test_main_text_is_the_whole_article(page, want):
+    weights = {"": -0.1, "article": main_text.BOUNDARY_SCORE, "main": main_text.BOUNDARY_SCORE}
+    assert main_text.main_text(page, weights) == want
+
+
 def test_url_rules_and_cascade(spark):
     urls = {"http://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"), "x": ("", "", None, "allow"),
             None: ("", "", None, "allow"), "https://spam.net": ("spam.net", "", None, "block"), "s://b.com/de/#a": ("b.com", "/de/", "com/de/", "block"),
