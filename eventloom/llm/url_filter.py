@@ -32,8 +32,16 @@ RULES = [
     ("com", "/de/", "block"),
 ]
 
-#: Words in a host name that put it on the list of unwanted hosts.
-UNWANTED = "adult casino gambling malware phishing porn spam warez".split()
+#: The list that the cascade encodes: hosts with one of these words between dots and hyphens, by category.
+UNWANTED = {
+    "adult": "adult adults camgirl camgirls erotic escort escorts hentai nude nudes porn porno sex sexy xxx",
+    "betting": "bet bets betting bingo bookie bookies bookmaker bookmakers casino casinos gamble gambling jackpot jackpots "
+               "lotto poker roulette slots wager wagers",
+    "pharmacy spam": "cialis levitra pill pills tramadol viagra xanax",
+    "fraud and malware": "malware phish phishing ransomware scam scams spyware",
+    "spam": "spam spammer spammers",
+    "pirated copies": "keygen keygens nulled warez",
+}
 
 
 def host_of(url: Column) -> Column:
@@ -121,6 +129,6 @@ def filter_urls(pages: DataFrame, unwanted: DataFrame, rules: list[tuple[str, st
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL; hosts named with an unwanted word are blocked unless a rule says otherwise."""
     pages = read_table(spark, data_dir, "pages")
-    named = f"(^|[.-])({'|'.join(UNWANTED)})([.-]|$)"
+    named = f"(^|[.-])({'|'.join(' '.join(UNWANTED.values()).split())})([.-]|$)"
     unwanted = pages.select(host_of(F.col("url")).alias("host")).where(F.col("host").rlike(named))
     return filter_urls(pages, unwanted, RULES)

@@ -214,6 +214,14 @@ def test_url_rules_and_cascade(spark):
     assert keys.where(url_filter.is_listed(F.col("key"), levels) != F.col("listed")).count() == 0
 
 
+def test_hosts_of_every_unwanted_category_are_blocked(spark, tmp_path):
+    hosts = {"casino-win.net": "block", "free-bets.net": "block", "cheap-pills.net": "block", "xxx.b.net": "block", "scam.net": "block",
+             "alphabet.net": "allow", "essex.net": "allow", "caterpillar-pillow.net": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.host: r.verdict for r in url_filter.page_url_verdicts(spark, str(tmp_path)).collect()} == hosts
+
+
 def test_licence_notices_are_found(spark):
     rows = [(i, t) for i, t in _variants(6)] + [(500, "text\nReleased under the MIT License.\n\nAll rights reserved."), (501, "the right to a licence")]
     docs = spark.createDataFrame(rows, DOCS)
