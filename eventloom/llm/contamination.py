@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.row_keys import with_row_keys
 from eventloom.sources.tables import read_table
-from eventloom.workspace import new_run_dir
 
 WINDOW = 13
 #: Benchmark words in one automaton: about 200 MB in each Python worker.
@@ -112,14 +112,6 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``(row, doc)``: the rows of ``docs``, each with a key of its own, stored so that every pass sees the same keys."""
-    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    folder = new_run_dir(docs.sparkSession, "contamination")
-    keyed.write.parquet(folder)
-    return docs.sparkSession.read.schema(keyed.schema).parquet(folder)
-
-
 def _join_spans(text: str | None, spans: Iterable[dict[str, int]]) -> tuple[int, list[dict[str, int]]]:
     """The number of words inside any of the sorted ``spans``, and the runs that these words form."""
     spans, runs = list(spans), []
@@ -169,7 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     groups = benchmark_groups(benchmark)
     if len(groups) == 1:
         return docs.select("doc_id", passages(F.col("text"), groups[0]).alias("p")).select("doc_id", "p.*")
-    return _find_in_groups(_with_row_keys(docs.select("doc_id", "text")), groups).drop("row")
+    return _find_in_groups(with_row_keys(docs.select("doc_id", "text")), groups).drop("row")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +181,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if len(groups) == 1:
         found = passages(F.col("text"), groups[0])
         return docs.where(~is_contaminated(found["n_hit"], found["n_words"]))
-    rows = _with_row_keys(docs)
+    rows = with_row_keys(docs)
     found = _find_in_groups(rows, groups).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
     return rows.join(found.select("row"), "row", "left_anti").select("doc.*")

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.components import connected_components
+from eventloom.llm.row_keys import with_row_keys
 from eventloom.llm.small_side import if_small
 from eventloom.llm.word_hashes import word_hashes, words_between_spaces
 from eventloom.sources.tables import read_table
@@ -198,6 +199,16 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` without near duplicates (5-word shingles) of a document with a smaller id."""
-    copies = near_duplicate_components(docs).where("component_id < doc_id").select("doc_id").distinct().checkpoint()
-    return docs.join(if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` from each group of near duplicates (5-word shingles): that with the smallest id.
+
+    Rows with a missing or shared id are documents of their own; one without an id stays only if no other
+    row of its group has one.
+    """
+    rows = with_row_keys(docs)
+    found = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row").checkpoint()
+    shared = found.where("component_id <> row").select("component_id").distinct().checkpoint()
+    members = found.join(if_small(shared), "component_id", "left_semi").checkpoint()
+    named = rows.select("row", "doc.doc_id").join(if_small(members), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    copies = members.select("row").join(first.select("first.row"), "row", "left_anti").checkpoint()
+    return rows.join(if_small(copies), "row", "left_anti").select("doc.*")

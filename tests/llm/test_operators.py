@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventloom.llm import contamination, language_model, licences, main_text, nearest, toxicity, url_filter
 from eventloom.llm.components import connected_components
-from eventloom.llm.near_duplicates import near_duplicate_components, shingle_set
+from eventloom.llm.near_duplicates import keep_one_of_each, near_duplicate_components, shingle_set
 from eventloom.llm.pieces import PieceCoder, read_model
 from eventloom.llm.quality import fit_quality, quality_score
 from eventloom.workspace import new_run_dir
@@ -62,6 +62,17 @@ def test_near_duplicates_equal_brute_force(spark, seed):
     assert near_duplicate_components(docs.limit(0), 4).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, a + " more"), (3, b), (3, b), (None, b), (9, c), (7, c + " more"), (7, "alone"), (None, None), (None, None)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, DOCS), "")
+    assert kept.columns == ["doc_id", "text"]
+    got = [tuple(r) for r in kept.collect()]
+    assert sum((r[1] or "").startswith("a0 ") for r in got) == 1
+    assert sorted((r for r in got if not (r[1] or "").startswith("a0 ")), key=str) == sorted(
+        [(3, b), (7, c + " more"), (7, "alone"), (None, None), (None, None)], key=str)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
