@@ -47,6 +47,8 @@ LONG_MIN = -9223372036854775808
 LONG_MAX = 9223372036854775807
 # Largest magnitude of epoch milliseconds a microsecond timestamp can hold.
 MILLIS_LIMIT = 9223372036854775
+# First and last epoch milliseconds of the years 1 to 9999.
+ISO_MILLIS = (-62135596800000, 253402300799999)
 
 
 def utf8_text(value: Column) -> Column:
@@ -81,14 +83,26 @@ def _one_object(text: Column, schema: str, options: dict[str, str]) -> Column:
     return F.when((F.size(parsed) == 1) & closed, F.get(parsed, F.lit(0)))
 
 
-def _as_written(value: Column, text: Column, name: str) -> Column:
-    """A scalar's text, where a number keeps the digits it has in the message (``1.50``, ``1e3``)."""
-    numbers = F.regexp_extract_all(text, F.lit(rf"""["']?\b{name}["']?\s*:\s*(-?[0-9][0-9.eE+-]*)"""), F.lit(1))
-    same = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9]+[.eE]"), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+# A string, a comment, or (second group) a number that is a value.
+_STRING_OR_NUMBER = (
+    r"""("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|/\*(?s:.*?)\*/|//[^\n]*+)"""
+    r"""|(?<=[:\[,\s/])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]/])(?!\s*+:)"""
+)
 
 
-def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
+def _keep_digits(text: Column) -> Column:
+    """JSON text whose numbers are quoted, so that parsing keeps them as written (``1.50``, ``1e3``).
+
+    Only numbers that parsing would rewrite need it: fractions, exponents and very long ones.  Quotes are put in
+    through two control characters, since a replacement can't tell which group matched.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\x01$2\x02")
+    quoted = F.translate(F.replace(marked, F.lit("\x01\x02"), F.lit("")), "\x01\x02", '""')
+    plain = ~text.rlike("[\x01\x02]")
+    return F.when(plain & text.rlike(r"[0-9][.eE]|[0-9]{19}"), quoted).otherwise(text)
+
+
+def decode_raw_events(df: DataFrame, value: str = "value", iso_years: bool = False) -> DataFrame:
     """Add ``_good``, ``_reason``, ``status``, ``direction`` and ``event_ts``.
 
     Rules: the value is read as UTF-8 and parsed as one lenient JSON object
@@ -97,10 +111,11 @@ def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
     ``direction`` become text and must not be objects or arrays.
     ``event_ts`` must be a whole number within 64 bits, given as a JSON number
     or a quoted number; missing or null means 0.  ``event_ts`` is returned as
-    a UTC timestamp of those epoch milliseconds.
+    a UTC timestamp of those epoch milliseconds.  With ``iso_years`` it must lie in
+    the years 1 to 9999, which ISO text can hold.
     """
     text = utf8_text(F.col(value))
-    j = _one_object(text, RAW_SCHEMA, LENIENT_JSON)
+    j = _one_object(_keep_digits(text), RAW_SCHEMA, LENIENT_JSON)
     out = df.withColumn("_text", text).withColumn("_j", j)
     ets_text = _scalar_text(F.col("_j.event_ts"))
     ets_dec = F.expr("try_cast(_ets_text AS DECIMAL(38,18))")
@@ -119,14 +134,16 @@ def decode_raw_events(df: DataFrame, value: str = "value") -> DataFrame:
         .when(~in_range, F.lit("event_ts is outside 64 bits"))
         .when(F.abs(F.col("_ets_dec")) > F.lit(MILLIS_LIMIT), F.lit("event_ts is outside the timestamp range"))
     )
+    if iso_years:
+        reason = reason.when(~F.col("_ets_dec").between(*ISO_MILLIS), F.lit("event_ts is outside the years 1 to 9999"))
     millis = F.when(F.col("_ets_text").isNull(), F.lit(0).cast("long")).otherwise(
         F.col("_ets_dec").cast("long")
     )
     out = out.withColumn("_reason", reason).withColumn("_good", F.col("_reason").isNull())
     good = F.col("_good")
     out = (
-        out.withColumn("status", F.when(good, _as_written(_scalar_text(F.col("_j.status")), F.col("_text"), "status")))
-        .withColumn("direction", F.when(good, _as_written(_scalar_text(F.col("_j.direction")), F.col("_text"), "direction")))
+        out.withColumn("status", F.when(good, _scalar_text(F.col("_j.status"))))
+        .withColumn("direction", F.when(good, _scalar_text(F.col("_j.direction"))))
         .withColumn("event_ms", F.when(good, millis))
         .withColumn("event_ts", F.timestamp_millis(F.col("event_ms")))
     )
@@ -143,7 +160,7 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
     """
     schema = TYPED_SCHEMA.replace("rowtime", time_field)
     text = utf8_text(F.col(value))
-    out = df.withColumn("_text", text).withColumn("_j", _one_object(text, schema, STRICT_JSON))
+    out = df.withColumn("_text", text).withColumn("_j", _one_object(_keep_digits(text), schema, STRICT_JSON))
     rt = F.col(f"_j.{time_field}")
     base = F.regexp_extract(rt, ISO_UTC_PATTERN, 1)
     frac = F.regexp_extract(rt, ISO_UTC_PATTERN, 3)
@@ -163,8 +180,8 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
     out = out.withColumn("_reason", reason).withColumn("_good", F.col("_reason").isNull())
     good = F.col("_good")
     out = (
-        out.withColumn("status", F.when(good, _as_written(F.col("_j.status"), F.col("_text"), "status")))
-        .withColumn("direction", F.when(good, _as_written(F.col("_j.direction"), F.col("_text"), "direction")))
+        out.withColumn("status", F.when(good, F.col("_j.status")))
+        .withColumn("direction", F.when(good, F.col("_j.direction")))
         .withColumn("rowtime", F.when(good, F.col("_rowtime")))
     )
     return out.drop("_text", "_j", "_rowtime")

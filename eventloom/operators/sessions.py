@@ -13,24 +13,23 @@ aggregate with partial (map-side) aggregation.
 
 ``watermark_sessions`` -- rows arrive in an order, and a watermark that trails
 the largest event time seen so far closes sessions and drops late rows, row
-by row.  Each row's watermark (the maximum of ``time - delay`` over every
-earlier arrival, all keys) and the latest earlier time of its key are prefix
-maxima computed with ``ordered_scan``.  When every earlier session of a key is
-already closed at a row's arrival, nothing before that row can affect it or
-anything after it, so the key's arrivals are cut into independent segments
-there.  Segments are short runs (bursts of one key), are spread by hash over
-all tasks, and each is replayed by a small state machine in a grouped pandas
-function that tracks the open sessions and merges them exactly as the rules
-say.
+by row.  Rows of a key can only interact inside one gap session.  A gap session
+whose rows all came on time, ahead of the watermark, is a session as it stands and
+needs no more than an aggregate.  Only the others are replayed in arrival order, each on its
+own, by a small state machine that tracks open sessions and merges them exactly as the rules
+say.  A long one is cut further wherever all of its earlier sessions were closed at a row's arrival,
+since nothing before can affect what follows.  So a key that never goes quiet is spread over tasks
+like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +87,8 @@ WATERMARK = "_watermark"
 DROPPED = "_dropped"
 SEGMENT = "_segment"
 SESSION_ID = "_sid"
+#: With the keys, these columns identify a session in the result of ``watermark_sessions``.
+SESSION = [SESSION_START, SEGMENT, SESSION_ID]
 
 
 def watermark_sessions(
@@ -99,12 +100,14 @@ def watermark_sessions(
     delay: int,
     *,
     blocks: int | None = None,
+    mark: int | None = None,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
-    """Replay sessions in arrival order with a per-row watermark.
+    """Assign rows to sessions that a per-row watermark closes in arrival order.
 
     For every row: ``_watermark`` = max(``time`` - ``delay``) over all rows
     that arrived earlier (null for the first); ``_dropped`` = whether the row
-    is late and dropped; ``_segment`` and ``_sid`` identify its session
+    is late and dropped; the columns of ``SESSION`` identify its session
     within its key (null ``_sid`` for dropped rows).
 
     The rules, per key in arrival order, with W the row's watermark: the
@@ -114,42 +117,60 @@ def watermark_sessions(
     open session is dropped when t + gap - 1 <= W, else it opens a session.
     ``time`` and ``arrival`` must be non-null; ``arrival`` must order rows
     completely.
-    """
-    keys = list(keys)
-    arrival = list(arrival)
-    t = F.col(time)
-    # One set of arrival blocks serves all three scans below.
-    if blocks is None:
-        blocks = default_blocks(df)
-    df = df.withColumn("_arrival_block", range_block(df, arrival[0], blocks))
-    block = F.col("_arrival_block")
-    with_w = ordered_scan(
-        df.withColumn("_t_minus_delay", t - F.lit(delay)),
-        [],
-        arrival,
-        ScanSpec(max_col="_t_minus_delay"),
-        block=block,
-    )
-    with_w = with_w.withColumnRenamed("_prior_max", WATERMARK).drop("_pos", "_t_minus_delay")
-    with_m = ordered_scan(with_w, keys, arrival, ScanSpec(max_col=time), block=block)
-    with_m = with_m.withColumnRenamed("_prior_max", "_key_prior_max").drop("_pos")
-    fresh = F.col("_key_prior_max").isNull() | (
-        F.col(WATERMARK).isNotNull() & (F.col("_key_prior_max") + F.lit(gap - 1) <= F.col(WATERMARK))
-    )
-    with_f = with_m.withColumn("_fresh", fresh.cast("int")).drop("_key_prior_max")
-    segmented = ordered_scan(with_f, keys, arrival, ScanSpec(sum_col="_fresh"), block=block)
-    segmented = segmented.withColumn(SEGMENT, F.col("_sum").cast("long")).drop(
-        "_sum", "_pos", "_fresh", "_arrival_block"
-    )
 
-    return replay_segments(segmented, keys, time, gap, arrival)
+    ``mark`` is the watermark that earlier input left, and ``carried`` holds its open
+    sessions: the keys, ``_start``, ``_end`` and more columns.  They come back as rows
+    with ``_state_row`` true, in the sessions that they have become part of.
+    """
+    keys, arrival, t = list(keys), list(arrival), F.col(time)
+    marked = ordered_scan(df.withColumn("_behind", t - F.lit(delay)), [], arrival, ScanSpec(max_col="_behind"), blocks=blocks)
+    seen = F.greatest(F.col("_prior_max"), F.lit(mark).cast("long"))
+    marked = marked.withColumn(WATERMARK, seen).drop("_prior_max", "_pos", "_behind")
+    rows = gap_sessions(marked, keys, time, gap, blocks=blocks).checkpoint()
+
+    # On time: ahead of the watermark by so much that every session it touches is still open.
+    on_time = F.col(WATERMARK).isNull() | (t - 1 > F.col(WATERMARK))
+    # Carried sessions end at most here, so later rows can't touch them.
+    meets_carried = F.lit(False) if mark is None else F.col(WATERMARK) < F.lit(mark + delay + gap - 1)
+    found = rows.groupBy(*keys, SESSION_START).agg(F.max(~on_time).alias("_late"), F.max(meets_carried).alias("_meets"))
+    found = found.where("_late or _meets").toDF(*[f"_r{i}" for i in range(len(keys) + 1)], "_late", "_meets")
+    same = [F.col(k).eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate([*keys, SESSION_START])]
+    flagged = rows.join(found, same, "left").drop(*found.columns[:-2], "_late")
+
+    calm = flagged.where(F.col("_meets").isNull()).drop("_meets").withColumns(
+        {SEGMENT: F.lit(-1).cast("long"), DROPPED: F.lit(False), SESSION_ID: F.lit(0).cast("long")})
+    # Rows that may meet carried sessions are replayed together with them, as the null session of their key.
+    late = flagged.where(F.col("_meets").isNotNull()).withColumn(SESSION_START, F.when(~F.col("_meets"), F.col(SESSION_START))).drop("_meets")
+    return calm.unionByName(_replayed(late, keys, time, gap, arrival, carried), allowMissingColumns=True)
+
+
+def _replayed(late: DataFrame, keys: list[str], time: str, gap: int, arrival: list[str], carried: DataFrame | None) -> DataFrame:
+    """Cut the rows of each late session into segments that can't affect each other, and replay them."""
+    groups = [*keys, SESSION_START]
+    seed = None
+    if carried is not None:
+        carried = carried.withColumn(SESSION_START, F.lit(None).cast("long"))
+        seed = carried.groupBy(*groups).agg(F.max(F.col("_end") - gap).alias("_st_max")).select(
+            *groups, F.lit(0).cast("long").alias("_st_n"), F.lit(None).cast("long").alias("_st_sum"), "_st_max",
+            F.array().cast("array<struct<v:bigint>>").alias("_st_tail"))
+    block = range_block(late, arrival[0], default_blocks(late))
+    latest = ordered_scan(late, groups, arrival, ScanSpec(max_col=time), block=block, init=seed).drop("_pos")
+    fresh = F.col("_prior_max").isNull() | (F.col("_prior_max") + F.lit(gap - 1) <= F.col(WATERMARK))
+    fresh = F.coalesce(fresh, F.lit(False)).cast("int")
+    cut = ordered_scan(latest.withColumn("_fresh", fresh).drop("_prior_max"), groups, arrival, ScanSpec(sum_col="_fresh"), block=block)
+    cut = cut.withColumn(SEGMENT, F.col("_sum").cast("long")).drop("_sum", "_pos", "_fresh")
+    if carried is not None:
+        first = carried.withColumns({SEGMENT: F.lit(0).cast("long"), STATE_ROW: F.lit(True), time: F.col("_start")})
+        cut = cut.withColumn(STATE_ROW, F.lit(False)).unionByName(first, allowMissingColumns=True)
+        arrival = [F.desc(STATE_ROW), *arrival]
+    return replay_segments(cut, groups, time, gap, arrival)
 
 
 STATE_ROW = "_state_row"
 
 
 def replay_segments(
-    segmented: DataFrame, keys: Sequence[str], time: str, gap: int, arrival: Sequence[str]
+    segmented: DataFrame, keys: Sequence[str], time: str, gap: int, arrival: Sequence[str | Column]
 ) -> DataFrame:
     """Replay each ``(key, _segment)`` in ``arrival`` order; add ``_dropped`` and ``_sid``.
 
@@ -164,7 +185,7 @@ def replay_segments(
     )
     # No fixed partition count, so adaptive execution can coalesce small partitions.
     ordered = segmented.repartition(*keys, SEGMENT).sortWithinPartitions(*keys, SEGMENT, *arrival)
-    return ordered.mapInPandas(_segment_replayer(keys, time, gap, out_schema), schema=out_schema)
+    return ordered.mapInArrow(_segment_replayer(keys, time, gap), schema=out_schema)
 
 
 def _segment_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
@@ -184,24 +205,26 @@ def _segment_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return starts
 
 
-def _segment_replayer(keys: list[str], time: str, gap: int, schema: T.StructType):
-    """A ``mapInPandas`` function replaying sorted segments one at a time.
+def _segment_replayer(keys: list[str], time: str, gap: int):
+    """A ``mapInArrow`` function replaying sorted segments one at a time.
 
     Input partitions are sorted by key, segment and arrival.  Only the
     segment in progress is carried from one Arrow batch to the next, so memory
     is bounded by the longest segment, not by the partition.
     """
-    names = [f.name for f in schema.fields]
     group_cols = keys + [SEGMENT]
 
-    def replay_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
+    def assign(rows: pa.Table) -> pa.Table:
+        """``_dropped`` and ``_sid`` for the rows of whole segments; other columns pass untouched."""
+        n = rows.num_rows
+        has_state = STATE_ROW in rows.column_names
+        pdf = rows.select(list(dict.fromkeys([*group_cols, time, WATERMARK, *([STATE_ROW, "_start", "_end"] if has_state else [])]))).to_pandas()
         starts = _segment_starts(pdf, group_cols)
         times = pdf[time].to_numpy(dtype=np.int64)
-        carried = pdf[STATE_ROW].to_numpy(dtype=bool) if STATE_ROW in pdf.columns else np.zeros(n, dtype=bool)
+        carried = pdf[STATE_ROW].to_numpy(dtype=bool) if has_state else np.zeros(n, dtype=bool)
         if carried.any():
-            starts_c = pdf["_start"].to_numpy(dtype=np.int64)
-            ends_c = pdf["_end"].to_numpy(dtype=np.int64)
+            starts_c = pdf["_start"].fillna(0).to_numpy(dtype=np.int64)
+            ends_c = pdf["_end"].fillna(0).to_numpy(dtype=np.int64)
         marks = pdf[WATERMARK]
         has_mark = marks.notna().to_numpy()
         mark_vals = marks.fillna(0).to_numpy(dtype=np.int64)
@@ -243,25 +266,24 @@ def _segment_replayer(keys: list[str], time: str, gap: int, schema: T.StructType
             open_sessions = [s for s in open_sessions if all(s is not x for x in touching)]
             open_sessions.append([start, end, root])
         sid = np.array([find(i) for i in range(n)], dtype=np.int64)
-        out = pdf.copy()
-        out[DROPPED] = dropped
-        out[SESSION_ID] = pd.array(sid, dtype="Int64")
-        out.loc[dropped, SESSION_ID] = pd.NA
-        return out[names]
-
-    def replay(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
+        return rows.append_column(DROPPED, pa.array(dropped)).append_column(SESSION_ID, pa.array(sid, mask=dropped))
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []  # the segment in progress
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            starts = np.flatnonzero(_segment_starts(pdf, group_cols))
-            last = int(starts[-1])
-            if last > 0:
-                yield replay_rows(pdf.iloc[:last].reset_index(drop=True))
-            carry = pdf.iloc[last:].reset_index(drop=True)
-        if carry is not None and len(carry):
-            yield replay_rows(carry)
+            part = pa.Table.from_batches([batch])
+            both = pa.concat_tables([held[-1].slice(held[-1].num_rows - 1), part]) if held else part
+            starts = np.flatnonzero(_segment_starts(both.select(group_cols).to_pandas(), group_cols)[-part.num_rows:])
+            if len(starts):
+                last = int(starts[-1])
+                if held or last:
+                    yield from assign(pa.concat_tables([*held, part.slice(0, last)])).to_batches()
+                held = []
+                part = part.slice(last)
+            held.append(part)
+        if held:
+            yield from assign(pa.concat_tables(held)).to_batches()
 
     return replay

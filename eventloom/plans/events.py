@@ -14,7 +14,11 @@ from eventloom.functions.events import epoch_micros_ntz, epoch_millis_floor
 from eventloom.operators import running
 from eventloom.operators.sessions import SESSION_START, gap_sessions
 from eventloom.sources.tables import read_table
-from eventloom.sources.topics import publish_text_stream, read_topic_text
+from eventloom.sources.topics import publish_text_stream, stream_topic_folder
+from eventloom.streaming.once import EachOnce
+from eventloom.streaming.replay import start_batches
+from eventloom.streaming.versions import read_if_written
+from eventloom.workspace import new_run_dir
 
 ORDER = ["event_id", "ts", "cents"]
 SESSION_GAP_MS = 6 * 3600 * 1000
@@ -70,7 +74,13 @@ def events_user_session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_topic_text_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish every event_id as a text message to a topic folder and read the texts back."""
+    """Publish every event_id as a text message to a topic folder and read the texts back as a stream."""
+    work_dir = work_dir or new_run_dir(spark, "events_topic_text")
     ids = read_table(spark, data_dir, "events").select(F.col("event_id").cast("string").alias("value"))
-    topic_dir = publish_text_stream(spark, ids, "events.ids", work_dir=work_dir, job="events_topic_text")
-    return read_topic_text(spark, topic_dir).select("text")
+    topic = stream_topic_folder(spark, publish_text_stream(spark, ids, "events.ids", work_dir))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.col("value").cast("string").alias("text")).write.mode("overwrite").parquet(f"{work_dir}/texts/batch_id={batch_id}")
+
+    start_batches(topic, EachOnce(append, f"{work_dir}/delivered"), f"{work_dir}/checkpoint_texts").awaitTermination()
+    return read_if_written(spark, f"{work_dir}/texts", "text STRING")

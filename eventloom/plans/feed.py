@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from eventloom.sources.tables import read_lines, read_table, write_lines
 from eventloom.sources.topics import TopicFolderSink, check_insert, read_topic_folder
-from eventloom.streaming.runner import replay_stream, run_stream, write_replay
+from eventloom.streaming.replay import Replay, start_batches
+from eventloom.streaming.versions import Versions, read_if_written
 from eventloom.workspace import new_run_dir
 
 FEED_SCHEMA = "seq BIGINT, f0 INT"
@@ -36,17 +37,16 @@ def decimal_text(col):
     return col.cast("string")
 
 
-def feed_stream(spark: SparkSession, feed: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
-    data = write_replay(feed, "seq", f"{work_dir}/source", slices)
-    return replay_stream(spark, data, feed.schema)
+def feed_source(feed: DataFrame, work_dir: str, slices: int = 4) -> Replay:
+    return Replay(feed, "seq", f"{work_dir}/source", slices)
 
 
-def publish_integers(spark: SparkSession, data_dir: str, topic: str = "test") -> DataFrame:
+def publish_integers(spark: SparkSession, data_dir: str, topic: str = "test", work_dir: str | None = None) -> DataFrame:
     """Every f0 as a keyless text message on a topic; returns topic, key, value (text)."""
-    work_dir = new_run_dir(spark, "publish_integers")
-    stream = feed_stream(spark, int_feed(spark, data_dir), work_dir)
-    msgs = stream.select(F.lit(None).cast("binary").alias("key"), decimal_text(F.col("f0")).alias("value"))
-    run_stream(msgs, TopicFolderSink(f"{work_dir}/topic", topic), f"{work_dir}/checkpoint")
+    work_dir = work_dir or new_run_dir(spark, "publish_integers")
+    source = feed_source(int_feed(spark, data_dir), work_dir)
+    msgs = source.stream.select(F.lit(None).cast("binary").alias("key"), decimal_text(F.col("f0")).alias("value"))
+    source.run_batches(TopicFolderSink(f"{work_dir}/topic", topic), f"{work_dir}/checkpoint", msgs)
     published = read_topic_folder(spark, f"{work_dir}/topic")
     return published.select("topic", "key", F.col("value").cast("string").alias("value"))
 
@@ -77,42 +77,37 @@ def read_csv_table(spark: SparkSession, csv_dir: str) -> DataFrame:
     return spark.read.schema(CSV_SCHEMA).option("header", "false").option("recursiveFileLookup", "true").csv(csv_dir)
 
 
-def filter_to_csv_stage(spark: SparkSession, feed: DataFrame, work_dir: str) -> str:
+def filter_to_csv_stage(feed: DataFrame, work_dir: str) -> str:
     csv_dir = f"{work_dir}/csv"
-    run_stream(feed_stream(spark, feed, work_dir), FilterToCsv(csv_dir), f"{work_dir}/checkpoint_filter")
+    feed_source(feed, work_dir).run_batches(FilterToCsv(csv_dir), f"{work_dir}/checkpoint_filter")
     return csv_dir
 
 
-def filter_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_to_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Feed rows with f0 > 2 appended to a CSV table by a stream; returns the table read back."""
-    work_dir = new_run_dir(spark, "filter_to_csv")
-    csv_dir = filter_to_csv_stage(spark, int_feed(spark, data_dir), work_dir)
+    work_dir = work_dir or new_run_dir(spark, "filter_to_csv")
+    csv_dir = filter_to_csv_stage(int_feed(spark, data_dir), work_dir)
     return read_csv_table(spark, csv_dir)
 
 
 class CountChangelog:
     """``foreachBatch`` body: retraction changelog of ``count(1)`` over a stream.
 
-    The running count is kept in ``<state>/v=<id>``; each batch's changes go
-    to ``<out>/batch_id=<id>``.
+    Each batch's changes go to ``<out>/batch_id=<id>``.
     """
 
     def __init__(self, out_dir: str, state_dir: str):
         self.out_dir = out_dir
-        self.state_dir = state_dir
+        self.count = Versions(state_dir, "row_count BIGINT")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = 0
-        if batch_id > 0:
-            before = spark.read.parquet(f"{self.state_dir}/v={batch_id - 1}").first()["row_count"]
-        added = batch.count()
-        after = before + added
+        known = self.count.before(spark, batch_id).first()
+        before = known["row_count"] if known else 0
+        after = before + batch.count()
         changes = count_changes(spark, before, after)
         changes.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
-        spark.createDataFrame([(after,)], "row_count BIGINT").write.mode("overwrite").parquet(
-            f"{self.state_dir}/v={batch_id}"
-        )
+        self.count.write(spark.createDataFrame([(after,)], self.count.schema), batch_id)
 
 
 def count_changes(spark: SparkSession, before: int, after: int) -> DataFrame:
@@ -124,23 +119,21 @@ def count_changes(spark: SparkSession, before: int, after: int) -> DataFrame:
     return additions.unionByName(withdrawals)
 
 
-def count_changelog_stream(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    # An empty first batch gives the folder its schema when no row ever arrives.
-    spark.createDataFrame([], CHANGELOG_SCHEMA).write.mode("overwrite").parquet(f"{work_dir}/changes/batch_id=-1")
-    run_stream(stream, CountChangelog(f"{work_dir}/changes", f"{work_dir}/count"), f"{work_dir}/checkpoint_count")
-    return spark.read.parquet(f"{work_dir}/changes").drop("batch_id")
+def count_changelog(work_dir: str) -> CountChangelog:
+    return CountChangelog(f"{work_dir}/changes", f"{work_dir}/count")
 
 
 def filter_store_count_of(spark: SparkSession, feed: DataFrame, work_dir: str) -> DataFrame:
-    csv_dir = filter_to_csv_stage(spark, feed, work_dir)
+    csv_dir = filter_to_csv_stage(feed, work_dir)
     stream = spark.readStream.schema(CSV_SCHEMA).option("header", "false").option(
         "recursiveFileLookup", "true").csv(csv_dir)
-    return count_changelog_stream(spark, stream, work_dir)
+    start_batches(stream, count_changelog(work_dir), f"{work_dir}/checkpoint_count").awaitTermination()
+    return read_if_written(spark, f"{work_dir}/changes", CHANGELOG_SCHEMA)
 
 
-def filter_store_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_store_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Filter the feed into a CSV table, then the count changelog of that table."""
-    return filter_store_count_of(spark, int_feed(spark, data_dir), new_run_dir(spark, "filter_store_count"))
+    return filter_store_count_of(spark, int_feed(spark, data_dir), work_dir or new_run_dir(spark, "filter_store_count"))
 
 
 def lineitem_filter_store_count(spark: SparkSession, data_dir: str) -> DataFrame:

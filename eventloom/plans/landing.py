@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.plans.feed import count_changelog_stream
+from eventloom.plans.feed import CHANGELOG_SCHEMA, count_changelog
 from eventloom.sources.tables import read_table
-from eventloom.streaming.runner import latest_version, replay_stream, run_stream, write_replay
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.versions import Versions, read_if_written
 from eventloom.workspace import new_run_dir
 
 LANDING_SCHEMA = "file STRING, line_no INT, line STRING"
@@ -53,37 +54,27 @@ def csv_landing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
-def valid_stream(spark: SparkSession, data_dir: str, work_dir: str, slices: int = 4) -> DataFrame:
+def landed(spark: SparkSession, data_dir: str, work_dir: str, slices: int = 4) -> tuple[Replay, DataFrame]:
+    """The landed lines as a stream source, and the valid rows of that stream."""
     lines = landing_lines(spark, data_dir).withColumn("_n", F.xxhash64("file", "line_no"))
-    data = write_replay(lines, "_n", f"{work_dir}/source", slices)
-    stream = replay_stream(spark, data, lines.schema)
-    return classify(stream).where(F.col("_kind") == "valid").select("f0")
+    source = Replay(lines, "_n", f"{work_dir}/source", slices)
+    return source, classify(source.stream).where(F.col("_kind") == "valid").select("f0")
 
 
-class StoredCount:
-    """``foreachBatch`` body writing the current count of a complete-mode aggregate as a new version."""
-
-    def __init__(self, table_dir: str):
-        self.table_dir = table_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
-
-
-def csv_landing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_landing_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Row count of the valid landed rows, kept current by a streaming aggregate."""
-    work_dir = new_run_dir(spark, "csv_landing_count")
-    spark.createDataFrame([(0,)], "row_count BIGINT").write.parquet(f"{work_dir}/count/v=-1")
-    counts = valid_stream(spark, data_dir, work_dir).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-    query = (
-        counts.writeStream.outputMode("complete").foreachBatch(StoredCount(f"{work_dir}/count"))
-        .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return latest_version(spark, f"{work_dir}/count", "row_count BIGINT")
+    work_dir = work_dir or new_run_dir(spark, "csv_landing_count")
+    stored = Versions(f"{work_dir}/count", "row_count BIGINT")
+    source, valid = landed(spark, data_dir, work_dir)
+    counts = valid.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
+    source.run(lambda: counts.writeStream.outputMode("complete").foreachBatch(stored.write).option(
+        "checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
+    return stored.latest(spark)
 
 
-def csv_landing_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_landing_count_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Retraction changelog of the valid landed rows' count as they arrive."""
-    work_dir = new_run_dir(spark, "csv_landing_count_changelog")
-    return count_changelog_stream(spark, valid_stream(spark, data_dir, work_dir), work_dir)
+    work_dir = work_dir or new_run_dir(spark, "csv_landing_count_changelog")
+    source, valid = landed(spark, data_dir, work_dir)
+    source.run_batches(count_changelog(work_dir), f"{work_dir}/checkpoint_count", valid)
+    return read_if_written(spark, f"{work_dir}/changes", CHANGELOG_SCHEMA)

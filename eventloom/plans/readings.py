@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import running
+from eventloom.operators.changes import apply_changes, table_changes
 from eventloom.operators.sessions import (
-    DROPPED, SEGMENT, SESSION_ID, SESSION_START, WATERMARK, gap_sessions, watermark_sessions,
+    DROPPED, SESSION, SESSION_START, WATERMARK, gap_sessions, watermark_sessions,
 )
 from eventloom.sources.tables import labelled, read_lines, read_table, write_lines
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.runner import stateful_scan_job, upsert_job
+from eventloom.streaming.sessions import StreamingSessions, run_session_stream
+from eventloom.streaming.versions import Versions, read_if_written
 from eventloom.workspace import new_run_dir
 
 READINGS_SCHEMA = "seq BIGINT, key STRING, t BIGINT, value INT, arrived BIGINT"
@@ -73,11 +78,11 @@ def replayed_sessions(rows: DataFrame) -> DataFrame:
 
 def session_sums_of(replayed: DataFrame) -> DataFrame:
     kept = replayed.where(~F.col(DROPPED))
-    return kept.groupBy("key", SEGMENT, SESSION_ID).agg(
+    return kept.groupBy("key", *SESSION).agg(
         F.min("t").alias("session_start"),
         (F.max("t") + F.lit(SESSION_GAP_MS)).alias("session_end"),
         F.sum(F.col("value").cast("long")).alias("value_sum"),
-    ).drop(SEGMENT, SESSION_ID)
+    ).drop(*SESSION)
 
 
 def session_sums_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,31 +93,28 @@ def session_sums_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_SUMS_SCHEMA = "key STRING, session_start BIGINT, session_end BIGINT, value_sum BIGINT"
 
 
-def session_sums_stream(
-    spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 2, label: str | None = "sessions"
-) -> DataFrame:
+def sessions_streamed(rows: DataFrame, work_dir: str, slices: int = 2, label: str | None = "sessions") -> DataFrame:
     """Readings streamed in arrival order through the streaming session operator.
 
     With a ``label`` the sessions are also printed as ``label> (key,sum)`` lines.
     """
-    from eventloom.streaming.runner import replay_stream, write_replay
-    from eventloom.streaming.sessions import StreamingSessions, run_session_stream
-
-    body = StreamingSessions(["key"], "t", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
+    body = StreamingSessions("key STRING", "t", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
                              f"{work_dir}/state", f"{work_dir}/sessions", sum_col="value")
-    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
-    out = run_session_stream(spark, replay_stream(spark, data, rows.schema), body, f"{work_dir}/checkpoint")
-    if out is None:
-        return spark.createDataFrame([], SESSION_SUMS_SCHEMA)
+    out = run_session_stream(Replay(rows, "arrived", f"{work_dir}/source", slices), body, f"{work_dir}/checkpoint")
     sessions = out.select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
     if label is not None:
         write_lines(sessions.select(labelled(label, F.col("key"), F.col("value_sum")).alias("line")), f"{work_dir}/print")
     return sessions
 
 
-def session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_sums(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Session sums per key, readings streamed in arrival order, late rows dropped, all closed at the end."""
-    return session_sums_stream(spark, readings(spark, data_dir), new_run_dir(spark, "session_sums"))
+    return sessions_streamed(readings(spark, data_dir), work_dir or new_run_dir(spark, "session_sums"))
+
+
+def session_sums_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Session sums from many small micro-batches, most of which leave sessions open for the next."""
+    return sessions_streamed(readings(spark, data_dir), work_dir or new_run_dir(spark, "session_sums_stream"), slices=5, label=None)
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,41 +136,39 @@ def readings_sessions_labelled_print(
 
 # ------------------------------------------------------------ streaming jobs
 
-def _replayed_readings_job(spark, data_dir, job, scan, emit, out_schema, label=None, fields=None):
-    from eventloom.streaming.runner import stateful_scan_job
-
-    work_dir = new_run_dir(spark, job)
+def _streamed_scan(spark, data_dir, job, work_dir, scan, emit, out_schema, label=None, fields=None):
+    work_dir = work_dir or new_run_dir(spark, job)
     body = dict(keys=["key"], prepare=lambda b: b, scan=scan, emit=emit)
     if label:
         body.update(print_dir=f"{work_dir}/print",
                     print_line=lambda r: r.select(labelled(label, *[F.col(c) for c in fields]).alias("value")))
-    return stateful_scan_job(spark, readings(spark, data_dir), "arrived", body, out_schema, work_dir)
+    return stateful_scan_job(readings(spark, data_dir), "arrived", body, out_schema, work_dir)
 
 
-def running_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_value_sum(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-key running sum of value, readings streamed in arrival order."""
-    return _replayed_readings_job(
-        spark, data_dir, "running_value_sum",
+    return _streamed_scan(
+        spark, data_dir, "running_value_sum", work_dir,
         lambda rows, init: running.running_sum(rows, ["key"], ARRIVAL, "value", init=init, with_state=True),
         lambda out: out.select("seq", "key", F.col("_sum").alias("running_sum")),
         "seq BIGINT, key STRING, running_sum BIGINT", label="running", fields=["key", "running_sum"],
     )
 
 
-def count_window_value_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_value_sum(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-key count window of size 2, slide 1, readings streamed in arrival order."""
-    return _replayed_readings_job(
-        spark, data_dir, "count_window_value_sum",
+    return _streamed_scan(
+        spark, data_dir, "count_window_value_sum", work_dir,
         lambda rows, init: running.count_window_sum(rows, ["key"], ARRIVAL, "value", 2, 1, init=init, with_state=True),
         lambda out: out.select("seq", "key", F.col("_window_sum").alias("window_sum")),
         "seq BIGINT, key STRING, window_sum BIGINT",
     )
 
 
-def running_value_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_value_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Retraction changelog of the per-key sum as an insert-only stream."""
-    return _replayed_readings_job(
-        spark, data_dir, "running_value_changelog",
+    return _streamed_scan(
+        spark, data_dir, "running_value_changelog", work_dir,
         lambda rows, init: running.running_sum(rows, ["key"], ARRIVAL, "value", init=init, with_state=True),
         lambda out: running.sum_changelog(out, "value").select(
             "seq", "key", "is_add", F.col("_value").alias("value_sum")),
@@ -176,33 +176,59 @@ def running_value_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reading_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_totals_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-key totals merged batch by batch into a stored table keyed by key."""
-    from eventloom.streaming.runner import upsert_job
+    return upsert_job(readings(spark, data_dir), "arrived", ["key"], reading_totals, "key STRING, value_sum BIGINT, readings BIGINT",
+                      work_dir or new_run_dir(spark, "reading_totals_upsert"))
 
-    return upsert_job(
-        spark, readings(spark, data_dir), "arrived", ["key"], reading_totals,
-        "key STRING, value_sum BIGINT, readings BIGINT", new_run_dir(spark, "reading_totals_upsert"),
-    )
 
+class MergeSessions(StreamingSessions):
+    """``foreachBatch`` body that also merges the sessions each batch closes into a stored table.
+
+    The table is keyed by key and session end; a session that is already there stays as it is.
+    """
 
-def session_sums_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed sessions inserted once into a stored table keyed by (key, session_end).
+    def __init__(self, work_dir: str):
+        super().__init__("key STRING", "t", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS, f"{work_dir}/state", f"{work_dir}/closed", sum_col="value")
+        self.table = Versions(f"{work_dir}/table", SESSION_SUMS_SCHEMA)
 
-    The sessions come from the arrival-order replay; a session already in the
-    table (for example from an earlier run over the same input) is not
-    inserted again.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        closed = read_if_written(batch.sparkSession, f"{self.out_dir}/batch_id={batch_id}", self.schema)
+        self.merge(closed, batch_id)
+
+    def merge(self, closed: DataFrame, batch_id: int) -> None:
+        new = closed.select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
+        both = self.table.before(closed.sparkSession, batch_id).withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        rest = F.min_by(F.struct("session_start", "value_sum"), "_new").alias("_kept")
+        merged = both.groupBy("key", "session_end").agg(rest)
+        self.table.write(merged.select("key", "_kept.session_start", "session_end", "_kept.value_sum"), batch_id)
+
+
+def session_sums_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Closed sessions merged into a stored table as soon as the watermark closes them."""
+    work_dir = work_dir or new_run_dir(spark, "session_sums_upsert")
+    body = MergeSessions(work_dir)
+    Replay(readings(spark, data_dir), "arrived", f"{work_dir}/source", 3).run_batches(body, f"{work_dir}/checkpoint")
+    stored = body.table.latest(spark)
+    still_open = body.open.latest(spark).select("key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "value_sum")
+    return stored.unionByName(still_open)
+
+
+def session_sums_corrections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Changes that turn the streamed sessions into the complete ones, also applied to the stored table.
+
+    The streamed sessions miss late readings.  They are stored in ``<work_dir>/corrected/v=0``, and with the
+    changes applied in ``v=1``.
     """
-    work_dir = new_run_dir(spark, "session_sums_upsert")
-    table = f"{work_dir}/table"
-    sessions = session_sums(spark, data_dir)
-    spark.createDataFrame([], "key STRING, session_start BIGINT, session_end BIGINT, value_sum BIGINT") \
-        .write.parquet(f"{table}/v=0")
-    stored = spark.read.parquet(f"{table}/v=0")
-    k = F.struct("key", "session_end")
-    fresh = sessions.withColumn("_k", k).join(stored.withColumn("_k", k).select("_k"), "_k", "left_anti").drop("_k")
-    stored.unionByName(fresh).write.parquet(f"{table}/v=1")
-    return spark.read.parquet(f"{table}/v=1")
+    work_dir = work_dir or new_run_dir(spark, "session_sums_corrections")
+    stored = Versions(f"{work_dir}/corrected", SESSION_SUMS_SCHEMA)
+    stored.write(sessions_streamed(readings(spark, data_dir), work_dir, label=None), 0)
+    changes = table_changes(stored.before(spark, 1), session_sums_all_rows(spark, data_dir).drop("readings"))
+    changes.write.mode("overwrite").parquet(f"{work_dir}/changes")
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    stored.write(apply_changes(stored.before(spark, 1), changes), 1)
+    return changes
 
 
 class _SliceSink:
@@ -214,20 +240,13 @@ class _SliceSink:
             .write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
 
 
-def reading_replay(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+def reading_replay(spark: SparkSession, data_dir: str, slices: int = 8, work_dir: str | None = None) -> DataFrame:
     """Keyed readings replayed as an ordered stream, one arrival slice per micro-batch.
 
     Each row comes back with its event time ``rowtime`` and the number of the
     micro-batch that delivered it; every row of batch n arrived before every
     row of batch n + 1.
     """
-    from eventloom.streaming.runner import read_or_empty, replay_stream, run_stream, write_replay
-
-    work_dir = new_run_dir(spark, "reading_replay")
-    rows = readings(spark, data_dir)
-    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
-    run_stream(replay_stream(spark, data, rows.schema), _SliceSink(f"{work_dir}/out"), f"{work_dir}/checkpoint")
-    return read_or_empty(
-        spark, f"{work_dir}/out",
-        "seq BIGINT, key STRING, t BIGINT, value INT, arrived BIGINT, rowtime TIMESTAMP, micro_batch BIGINT",
-    )
+    work_dir = work_dir or new_run_dir(spark, "reading_replay")
+    Replay(readings(spark, data_dir), "arrived", f"{work_dir}/source", slices).run_batches(_SliceSink(f"{work_dir}/out"), f"{work_dir}/checkpoint")
+    return read_if_written(spark, f"{work_dir}/out", f"{READINGS_SCHEMA}, rowtime TIMESTAMP, micro_batch INT")

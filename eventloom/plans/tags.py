@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.events import utc_text
 from eventloom.operators.sessions import (
-    DROPPED, SEGMENT, SESSION_ID, SESSION_START, WATERMARK, gap_sessions, watermark_sessions,
+    DROPPED, SESSION, SESSION_START, WATERMARK, gap_sessions, watermark_sessions,
 )
 from eventloom.sources.tables import read_lines, read_table, write_lines
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.sessions import StreamingSessions, run_session_stream
+from eventloom.streaming.versions import read_if_written
 from eventloom.workspace import new_run_dir
 
 TAGGED_SCHEMA = "seq BIGINT, a BIGINT, b INT, c STRING, arrived BIGINT"
 ARRIVAL = ["arrived", "seq"]
 SESSION_GAP_MS = 5
 WATERMARK_DELAY_MS = 10
+#: How late a row may be to count in the SQL query over the stream.
+LATENESS_MS = 2 * 3600 * 1000
+#: A time after all others, 9999-01-01.
+END_MS = 253370764800000
 
 # The SQL form of the tag session query, over a view of replayed rows that
 # carries each row's session identity.
@@ -28,7 +35,7 @@ SESSION_DISTINCT_SQL = """
 SELECT c, count(DISTINCT b) AS distinct_b, timestamp_millis(max(a) + {gap}) AS session_end
 FROM {view}
 WHERE NOT _dropped
-GROUP BY c, _segment, _sid
+GROUP BY c, _session_start, _segment, _sid
 """
 
 
@@ -67,31 +74,61 @@ def session_distinct_counts_batch(spark: SparkSession, data_dir: str) -> DataFra
     return session_distinct_counts_of(replayed_sessions(tagged_rows(spark, data_dir)))
 
 
-# The result of the streaming tag session query, over a view of its sessions.
-SESSION_RESULT_SQL = """
-SELECT c, CAST(size(distinct_set) AS BIGINT) AS distinct_b, timestamp_millis(`end`) AS session_end FROM {view}
+# What the session jobs read of a registered stream of tagged rows.
+TAGGED_STREAM_SQL = "SELECT seq, a, b, c, arrived FROM {view} WHERE a IS NOT NULL"
+
+# Sessions of a registered stream.  Streams can't count distinct values, but can collect them.
+SESSION_WINDOW_SQL = """
+SELECT c, session_window.start AS session_start, session_window.end AS session_end, CAST(size(collect_set(b)) AS BIGINT) AS distinct_b
+FROM {view}
+GROUP BY session_window(rowtime, '{gap} milliseconds'), c
 """
 
 
-def session_distinct_stream(spark: SparkSession, rows: DataFrame, work_dir: str, slices: int = 2) -> DataFrame:
-    """Tagged rows streamed in arrival order through the streaming session operator."""
-    from eventloom.streaming.runner import replay_stream, write_replay
-    from eventloom.streaming.sessions import StreamingSessions, run_session_stream
+def view_name(work_dir: str) -> str:
+    """A name for the view of one job's stream."""
+    return "tagged_" + "".join(c if c.isalnum() else "_" for c in work_dir.rsplit("/", 1)[-1])
+
 
-    body = StreamingSessions(["c"], "a", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
+def session_distinct_stream(rows: DataFrame, work_dir: str, slices: int = 2) -> DataFrame:
+    """Tagged rows streamed in arrival order and queried in SQL, through the streaming session operator."""
+    body = StreamingSessions("c STRING", "a", ARRIVAL, SESSION_GAP_MS, WATERMARK_DELAY_MS,
                              f"{work_dir}/state", f"{work_dir}/sessions", distinct_col="b")
-    data = write_replay(rows, "arrived", f"{work_dir}/source", slices)
-    out = run_session_stream(spark, replay_stream(spark, data, rows.schema), body, f"{work_dir}/checkpoint")
-    if out is None:
-        return spark.createDataFrame([], "c STRING, distinct_b BIGINT, session_end TIMESTAMP")
-    view = "tag_sessions_" + work_dir.rsplit("-", 1)[-1]
-    out.createOrReplaceTempView(view)
-    return spark.sql(SESSION_RESULT_SQL.format(view=view))
+    source = Replay(rows, "arrived", f"{work_dir}/source", slices)
+    source.stream.createOrReplaceTempView(view_name(work_dir))
+    stream = source.spark.sql(TAGGED_STREAM_SQL.format(view=view_name(work_dir)))
+    out = run_session_stream(source, body, f"{work_dir}/checkpoint", stream)
+    return out.select("c", F.size("distinct_set").cast("long").alias("distinct_b"), F.timestamp_millis("end").alias("session_end"))
 
 
-def session_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_distinct_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct b and session end per tag session, rows streamed in arrival order."""
-    return session_distinct_stream(spark, tagged_rows(spark, data_dir), new_run_dir(spark, "session_distinct_counts"))
+    return session_distinct_stream(tagged_rows(spark, data_dir), work_dir or new_run_dir(spark, "session_distinct_counts"))
+
+
+def session_window_stream(rows: DataFrame, work_dir: str, slices: int = 3, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Tag sessions from one SQL query with ``session_window`` over a registered stream, while its rows arrive.
+
+    The watermark trails by ``lateness_ms``.  A session is appended to the result once the watermark has passed its
+    end, so rows that are late by less than that still count, whatever the micro-batches.  After the last row
+    the stream gets one row in the far future, which closes every session and is itself never emitted.
+    """
+    spark = rows.sparkSession
+    source = Replay(rows.select("a", "b", "c", "arrived"), "arrived", f"{work_dir}/source", slices, last_row={"a": END_MS, "arrived": END_MS})
+    timed = source.stream.withColumn("rowtime", F.timestamp_millis("a")).withWatermark("rowtime", f"{lateness_ms} milliseconds")
+    timed.createOrReplaceTempView(view_name(work_dir))
+    sessions = spark.sql(SESSION_WINDOW_SQL.format(view=view_name(work_dir), gap=SESSION_GAP_MS))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work_dir}/sessions/batch_id={batch_id}")
+
+    source.run_batches(append, f"{work_dir}/checkpoint", sessions)
+    return read_if_written(spark, f"{work_dir}/sessions", "c STRING, session_start TIMESTAMP, session_end TIMESTAMP, distinct_b BIGINT")
+
+
+def session_window_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct b per tag session from a SQL query that runs while rows arrive, rows up to two hours late included."""
+    return session_window_stream(tagged_rows(spark, data_dir), work_dir or new_run_dir(spark, "session_window_counts"))
 
 
 def session_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -101,10 +138,10 @@ def session_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: floa
     standard deviation ``rsd``, which keeps the per-session state bounded.
     """
     kept = replayed_sessions(tagged_rows(spark, data_dir)).where(~F.col(DROPPED))
-    return kept.groupBy("c", SEGMENT, SESSION_ID).agg(
+    return kept.groupBy("c", *SESSION).agg(
         F.approx_count_distinct("b", rsd).cast("long").alias("distinct_b"),
         F.timestamp_millis(F.max("a") + F.lit(SESSION_GAP_MS)).alias("session_end"),
-    ).drop(SEGMENT, SESSION_ID)
+    ).drop(*SESSION)
 
 
 def late_tagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

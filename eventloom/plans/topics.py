@@ -2,43 +2,32 @@
 
 Both topics are given as tables with the Kafka record columns.  The raw topic
 carries lenient JSON events from many producers; the typed topic carries the
-strict JSON that the first ETL stage writes.  Streaming jobs replay a topic in
-arrival order ``(timestamp, partition, offset)``, deduplicate messages by
-``(topic, partition, offset)`` however late a partition is delivered, and
-write good rows and quarantined rows per micro-batch with overwrite, so a
-replayed batch is stored once.
+strict JSON that the first ETL stage writes.  Streaming jobs take a topic in
+arrival order ``(timestamp, partition, offset)`` and each message once, however
+late a partition is delivered.  They store good and quarantined rows per micro-batch
+with overwrite, so a repeated batch is stored once.  Given the same ``work_dir`` again,
+they go on where they stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventloom.functions.events import decode_raw_events, decode_typed_events, typed_event_json
+from eventloom.functions.events import decode_raw_events, decode_typed_events, utf8_text
 from eventloom.operators import running
 from eventloom.operators.ordered import ScanSpec, ordered_scan
 from eventloom.operators.sessions import SESSION_START, gap_sessions
-from eventloom.sources.tables import labelled, read_table, write_lines
-from eventloom.sources.topics import (
-    ARRIVAL, MESSAGE_ID, TOPIC_SCHEMA, TopicFolderSink, check_insert, distinct_messages,
-    read_topic_folder, stream_topic_folder, with_arrival,
-)
-from eventloom.streaming.runner import (
-    StatefulScan, UpsertCounts, latest_version, read_batches, replay_stream, run_stream, write_replay,
-)
+from eventloom.sources.tables import read_table
+from eventloom.sources.topics import ARRIVAL, MESSAGE_ID, TOPIC_SCHEMA, TopicFolderSink, distinct_messages, read_topic_folder, with_arrival
+from eventloom.streaming.etl import decoded, publishing, run_etl, start_reading, store_rejects, stored_rows
+from eventloom.streaming.once import EachOnce
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.runner import StatefulScan, UpsertCounts
+from eventloom.streaming.versions import read_if_written
 from eventloom.workspace import new_run_dir
 
-TYPED_SINK_SCHEMA = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("direction", T.StringType()),
-        T.StructField("rowtime", T.TimestampType()),
-    ]
-)
 DEVICE_SESSION_GAP_MS = 30 * 60 * 1000
-READ_BACK_SQL = "SELECT * FROM {view}"
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +111,6 @@ def typed_topic_read_of(messages: DataFrame) -> DataFrame:
     return typed_good(messages).select("partition", "offset", "status", "direction", "rowtime")
 
 
-def typed_topic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed-topic messages that do not fit the declared schema, with a reason."""
-    bad = decode_typed_events(distinct_messages(typed_messages(spark, data_dir))).where(~F.col("_good"))
-    return bad.select("partition", "offset", "value", F.col("_reason").alias("reason"))
-
-
 def typed_topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows whose rowtime is at or behind the ascending (1 ms) watermark on arrival."""
     good = with_arrival(typed_good(typed_messages(spark, data_dir)))
@@ -141,230 +124,135 @@ def typed_topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming jobs
 
-def replay_topic(spark: SparkSession, messages: DataFrame, work_dir: str, slices: int = 4) -> DataFrame:
-    """A topic table as a deduplicating stream in arrival order, ``slices`` micro-batches."""
-    staged = with_arrival(messages)
-    data = write_replay(staged, "_arrival_us", f"{work_dir}/source", slices)
-    stream = replay_stream(spark, data, staged.schema)
-    return dedup_stream(stream.drop("_arrival_us"))
+def replay_topic(messages: DataFrame, work_dir: str, slices: int = 4) -> Replay:
+    """A topic table as a stream in arrival order, in ``slices`` micro-batches."""
+    return Replay(with_arrival(messages), "_arrival_us", f"{work_dir}/source", slices)
 
 
-def dedup_stream(stream: DataFrame) -> DataFrame:
-    """Keep each message once.
+def run_once_each(messages: DataFrame, work_dir: str, body, prepare=lambda batch: batch) -> None:
+    """Stream a topic table through ``body``, each message once."""
+    replay_topic(messages, work_dir).run_batches(EachOnce(body, f"{work_dir}/delivered", prepare=prepare), f"{work_dir}/checkpoint")
 
-    There is no watermark: it would discard the first copies of a partition
-    that lags behind the others.  The state store keeps one id per message.
-    """
-    return stream.dropDuplicates(MESSAGE_ID)
 
+class StoreBatches:
+    """``foreachBatch`` body storing some columns of each batch, appended to a table folder."""
 
-class DecodeSink:
-    """``foreachBatch`` body writing decoded good rows and quarantined rows."""
-
-    def __init__(self, good_dir: str, reject_dir: str):
-        self.good_dir = good_dir
-        self.reject_dir = reject_dir
+    def __init__(self, table_dir: str, *columns):
+        self.table_dir = table_dir
+        self.columns = columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_raw_events(batch).persist()
-        decoded.where(F.col("_good")).select(
-            "partition", "offset", "status", "direction", "event_ts", "timestamp"
-        ).write.mode("overwrite").parquet(f"{self.good_dir}/batch_id={batch_id}")
-        decoded.where(~F.col("_good")).select(
-            "partition", "offset", "value", F.col("_reason").alias("reason")
-        ).write.mode("overwrite").parquet(f"{self.reject_dir}/batch_id={batch_id}")
-        decoded.unpersist()
+        batch.select(*self.columns).write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
+
 
+def decode_raw_topic(spark: SparkSession, data_dir: str, work_dir: str) -> None:
+    """Stream the raw topic through the lenient decoder into ``<work_dir>/good`` and ``<work_dir>/quarantine``."""
+    def body(events: DataFrame, batch_id: int) -> None:
+        store_rejects(events, f"{work_dir}/quarantine", batch_id)
+        StoreBatches(f"{work_dir}/good", "partition", "offset", "status", "direction", "event_ts")(events.where("reason is null"), batch_id)
 
-GOOD_SCHEMA = "partition INT, offset BIGINT, status STRING, direction STRING, event_ts TIMESTAMP, timestamp TIMESTAMP"
-REJECT_SCHEMA = "partition INT, offset BIGINT, value BINARY, reason STRING"
+    run_once_each(raw_messages(spark, data_dir), work_dir, body, decoded)
 
 
-def decode_raw_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
-    """Stream the raw topic through the lenient decoder with a quarantine; return the run folder."""
+def event_decode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Good decoded raw events, from a streaming decode with a quarantine."""
     work_dir = work_dir or new_run_dir(spark, "event_decode")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
-    run_stream(stream, DecodeSink(f"{work_dir}/good", f"{work_dir}/quarantine"), f"{work_dir}/checkpoint")
-    return work_dir
+    decode_raw_topic(spark, data_dir, work_dir)
+    return read_if_written(spark, f"{work_dir}/good", "partition INT, offset BIGINT, status STRING, direction STRING, event_ts TIMESTAMP")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    empty = spark.createDataFrame([], schema)
-    try:
-        df = read_batches(spark, path)
-    except AnalysisException:
-        return empty
-    return df.select(*empty.columns)
+def event_decode_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The quarantine of the streaming raw decode: partition, offset, value, reason."""
+    work_dir = work_dir or new_run_dir(spark, "event_decode")
+    decode_raw_topic(spark, data_dir, work_dir)
+    return read_if_written(spark, f"{work_dir}/quarantine", REJECTS_SCHEMA)
 
 
-def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good decoded raw events, from a streaming decode with a quarantine."""
-    run = decode_raw_topic(spark, data_dir)
-    return _read_or_empty(spark, f"{run}/good", GOOD_SCHEMA).drop("timestamp")
+REJECTS_SCHEMA = "partition INT, offset BIGINT, value BINARY, reason STRING"
 
 
-def event_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the streaming raw decode: partition, offset, value, reason."""
-    run = decode_raw_topic(spark, data_dir)
-    return _read_or_empty(spark, f"{run}/quarantine", REJECT_SCHEMA)
+def raw_topic_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The raw topic read as a stream of UTF-8 text messages: partition, offset, text."""
+    work_dir = work_dir or new_run_dir(spark, "raw_topic_text")
+    run_once_each(raw_messages(spark, data_dir), work_dir,
+                  StoreBatches(f"{work_dir}/table", "partition", "offset", utf8_text(F.col("value")).alias("text")))
+    return read_if_written(spark, f"{work_dir}/table", "partition INT, offset BIGINT, text STRING")
 
 
-def raw_topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic read as a stream of UTF-8 text messages: partition, offset, text."""
-    work_dir = new_run_dir(spark, "raw_topic_text")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
-    texts = stream.select("partition", "offset", F.col("value").cast("string").alias("text"))
-    out = f"{work_dir}/out"
-    query = (
-        texts.writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.schema("partition INT, offset BIGINT, text STRING").parquet(out)
-
-
-def raw_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw message once, appended to a stored table by a deduplicating stream."""
-    work_dir = new_run_dir(spark, "raw_message_dedup")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
-    out = f"{work_dir}/table"
-    query = (
-        stream.select(*TOPIC_SCHEMA.fieldNames()).writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(TOPIC_SCHEMA).parquet(out)
+def stored_once(spark: SparkSession, messages: DataFrame, work_dir: str) -> DataFrame:
+    """A topic's messages, each appended once to a stored table."""
+    columns = TOPIC_SCHEMA.fieldNames()
+    run_once_each(messages, work_dir, StoreBatches(f"{work_dir}/table", *columns), lambda batch: batch.select(*columns))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/table")
+
+
+def raw_message_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each raw message once, appended to a stored table by a stream."""
+    return stored_once(spark, raw_messages(spark, data_dir), work_dir or new_run_dir(spark, "raw_message_dedup"))
+
 
+def typed_topic_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each typed message once, appended to a stored table by a stream."""
+    return stored_once(spark, typed_messages(spark, data_dir), work_dir or new_run_dir(spark, "typed_topic_dedup"))
 
-def status_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def status_direction_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Counts per (status, direction) of good raw events, kept current by a stream."""
-    work_dir = new_run_dir(spark, "status_direction_counts")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
-    body = UpsertCounts(["status", "direction"], lambda b: status_direction_counts_of(good_raw_events(b)),
-                        f"{work_dir}/table")
-    run_stream(stream, body, f"{work_dir}/checkpoint")
-    return latest_version(spark, f"{work_dir}/table", "status STRING, direction STRING, messages BIGINT")
+    work_dir = work_dir or new_run_dir(spark, "status_direction_counts")
+    table = UpsertCounts(["status", "direction"], lambda events: status_direction_counts_of(events.where("reason is null")),
+                         f"{work_dir}/table", "status STRING, direction STRING, messages BIGINT")
+    run_once_each(raw_messages(spark, data_dir), work_dir, table, decoded)
+    return table.latest(spark)
 
 
-def direction_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_running_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running count of good events per direction in arrival order, by a stateful stream."""
-    work_dir = new_run_dir(spark, "direction_running_count")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
+    work_dir = work_dir or new_run_dir(spark, "direction_running_count")
     body = StatefulScan(
         keys=["direction"],
-        prepare=lambda b: with_arrival(good_raw_events(b)),
+        prepare=lambda events: events.where("reason is null"),
         scan=lambda rows, init: running.running_count(rows, ["direction"], ARRIVAL, init=init, with_state=True),
         emit=lambda out: out.select("partition", "offset", "direction", F.col("_pos").alias("running_count")),
         out_dir=f"{work_dir}/out",
         state_dir=f"{work_dir}/state",
     )
-    run_stream(stream, body, f"{work_dir}/checkpoint")
-    return _read_or_empty(spark, f"{work_dir}/out", "partition INT, offset BIGINT, direction STRING, running_count BIGINT")
+    run_once_each(raw_messages(spark, data_dir), work_dir, body, lambda batch: decoded(batch, "_arrival_us"))
+    return read_if_written(spark, f"{work_dir}/out", "partition INT, offset BIGINT, direction STRING, running_count BIGINT")
 
 
-class TypedTopicSink:
-    """First ETL stage body: decode, quarantine, check the sink schema, publish."""
+def raw_to_typed_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """First ETL stage as a stream; returns the typed topic's messages (key, value text)."""
+    work_dir = work_dir or new_run_dir(spark, "raw_to_typed_topic")
+    sink = publishing(TopicFolderSink(f"{work_dir}/typed", "typed.events"), work_dir, iso_years=False)
+    replay_topic(raw_messages(spark, data_dir), work_dir).run_batches(sink, f"{work_dir}/checkpoint")
+    return read_topic_folder(spark, f"{work_dir}/typed").select("key", F.col("value").cast("string").alias("value"))
 
-    def __init__(self, topic_dir: str, reject_dir: str, topic: str = "typed.events"):
-        self.topic = TopicFolderSink(topic_dir, topic)
-        self.reject_dir = reject_dir
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_raw_events(batch).persist()
-        decoded.where(~F.col("_good")).select(
-            "partition", "offset", "value", F.col("_reason").alias("reason")
-        ).write.mode("overwrite").parquet(f"{self.reject_dir}/batch_id={batch_id}")
-        rows = check_insert(decoded.where(F.col("_good")).select("status", "direction", "event_ts"), TYPED_SINK_SCHEMA)
-        msgs = rows.select(
-            F.lit(None).cast("binary").alias("key"),
-            typed_event_json(F.col("status"), F.col("direction"), F.col("rowtime")).alias("value"),
-        )
-        self.topic(msgs, batch_id)
-        decoded.unpersist()
-
-
-def raw_to_typed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First ETL stage as a stream; returns the typed topic's messages (key, value text)."""
-    work_dir = new_run_dir(spark, "raw_to_typed_topic")
-    stream = replay_topic(spark, raw_messages(spark, data_dir), work_dir)
-    run_stream(stream, TypedTopicSink(f"{work_dir}/typed", f"{work_dir}/quarantine"), f"{work_dir}/checkpoint")
-    typed = read_topic_folder(spark, f"{work_dir}/typed")
-    return typed.select("key", F.col("value").cast("string").alias("value"))
+def read_typed_topic(spark: SparkSession, data_dir: str, work_dir: str) -> None:
+    """Second ETL stage over the typed topic: a stream from the earliest offset, with a quarantine."""
+    source = replay_topic(typed_messages(spark, data_dir), work_dir)
+    source.run(lambda: start_reading(source.stream, work_dir, "typed", availableNow=True))
 
 
-class ReadBackSink:
-    """Second ETL stage body: typed messages as rows through a SQL view, printed."""
+def typed_topic_read(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Good rows of the typed topic, selected from a SQL view of the stream."""
+    work_dir = work_dir or new_run_dir(spark, "typed_topic_read")
+    read_typed_topic(spark, data_dir, work_dir)
+    return stored_rows(spark, work_dir).drop("topic")
 
-    def __init__(self, out_dir: str, reject_dir: str, print_dir: str | None, label: str, time_field: str = "rowtime"):
-        self.out_dir = out_dir
-        self.reject_dir = reject_dir
-        self.print_dir = print_dir
-        self.label = label
-        self.time_field = time_field
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_typed_events(batch, time_field=self.time_field).persist()
-        decoded.where(~F.col("_good")).select(
-            "partition", "offset", "value", F.col("_reason").alias("reason")
-        ).write.mode("overwrite").parquet(f"{self.reject_dir}/batch_id={batch_id}")
-        view = f"typed_events_{batch_id}"
-        decoded.where(F.col("_good")).select("partition", "offset", "status", "direction", "rowtime") \
-            .createOrReplaceTempView(view)
-        rows = decoded.sparkSession.sql(READ_BACK_SQL.format(view=view))
-        rows.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
-        if self.print_dir:
-            lines = rows.select(labelled(self.label, F.col("status"), F.col("direction"), F.col("rowtime")).alias("value"))
-            lines.write.mode("overwrite").option("lineSep", "\n").text(f"{self.print_dir}/batch_id={batch_id}")
-        decoded.sparkSession.catalog.dropTempView(view)
-        decoded.unpersist()
-
-
-TYPED_ROW_SCHEMA = "partition INT, offset BIGINT, status STRING, direction STRING, rowtime TIMESTAMP"
-
-
-def typed_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Second ETL stage over the typed topic: a stream from the earliest offset."""
-    work_dir = new_run_dir(spark, "typed_topic_read")
-    stream = replay_topic(spark, typed_messages(spark, data_dir), work_dir)
-    body = ReadBackSink(f"{work_dir}/rows", f"{work_dir}/quarantine", f"{work_dir}/print", "typed")
-    run_stream(stream, body, f"{work_dir}/checkpoint")
-    return _read_or_empty(spark, f"{work_dir}/rows", TYPED_ROW_SCHEMA)
-
-
-def two_stage_etl(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
-    """Raw topic -> typed topic -> rows, as two concurrent streaming queries.
-
-    Stage one runs to the end of the raw input; stage two polls the typed
-    topic folder from its first file and is stopped once it has caught up
-    with everything stage one wrote.  Each stage has its own checkpoint.
-    """
-    stream = replay_topic(spark, raw, work_dir)
-    typed_dir = f"{work_dir}/typed"
-    stage_one = (
-        stream.writeStream.foreachBatch(TypedTopicSink(typed_dir, f"{work_dir}/quarantine_raw"))
-        .option("checkpointLocation", f"{work_dir}/checkpoint_one")
-        .trigger(availableNow=True)
-        .start()
-    )
-    # The second stage needs the folder to exist before it starts listing it.
-    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("overwrite").parquet(f"{typed_dir}/batch_id=-1")
-    back = stream_topic_folder(spark, typed_dir)
-    stage_two = (
-        back.writeStream.foreachBatch(
-            ReadBackSink(f"{work_dir}/rows", f"{work_dir}/quarantine_typed", f"{work_dir}/print", "etl")
-        )
-        .option("checkpointLocation", f"{work_dir}/checkpoint_two")
-        .trigger(processingTime="1 second")
-        .start()
-    )
-    try:
-        stage_one.awaitTermination()
-        stage_two.processAllAvailable()
-    finally:
-        stage_two.stop()
-    return _read_or_empty(spark, f"{work_dir}/rows", TYPED_ROW_SCHEMA).select("status", "direction", "rowtime")
+def typed_topic_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed messages that do not fit the declared schema, with a reason, from the stream's quarantine folder."""
+    work_dir = work_dir or new_run_dir(spark, "typed_topic_rejects")
+    read_typed_topic(spark, data_dir, work_dir)
+    return read_if_written(spark, f"{work_dir}/quarantine_typed", REJECTS_SCHEMA)
+
+
+def two_stage_etl(raw: DataFrame, work_dir: str) -> DataFrame:
+    """Raw topic -> typed topic -> rows, as two concurrent streaming queries."""
+    return run_etl(replay_topic(raw, work_dir), work_dir).select("status", "direction", "rowtime")
 
 
-def two_stage_event_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_stage_event_etl(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Whole ETL over the raw topic; returns the rows read back from the typed topic."""
-    return two_stage_etl(spark, raw_messages(spark, data_dir), new_run_dir(spark, "two_stage_event_etl"))
+    return two_stage_etl(raw_messages(spark, data_dir), work_dir or new_run_dir(spark, "two_stage_event_etl"))

@@ -9,12 +9,13 @@ common words (``eventloom.operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import explode_tokens, word_counts
 from eventloom.operators import running
 from eventloom.sources.tables import labelled, read_lines, read_table, write_lines
+from eventloom.streaming.runner import stateful_scan_job, upsert_job
 from eventloom.workspace import new_run_dir
 
 TEXT_LINES_SCHEMA = "line_id BIGINT, line STRING"
@@ -60,17 +61,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of documents: doc_id, text_rank, pos, token.
-
-    Token order is (doc_id, text, pos).  Rather than carrying whole texts
-    through the sort, each document gets ``text_rank``, the dense rank of its
-    text among the rows sharing its doc_id (computed once per document), so
-    (doc_id, text_rank, pos) is the same order with a small key; identical
-    repeated rows share a rank and stay interchangeable.
-    """
-    docs = documents(spark, data_dir)
-    ranked = docs.withColumn("text_rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text")))
-    return explode_tokens(ranked, "text", ["doc_id", "text_rank"])
+    """Tokens of documents: doc_id, pos, token."""
+    return explode_tokens(documents(spark, data_dir), "text", ["doc_id"])
 
 
 def document_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,16 +104,16 @@ def document_blocks(spark: SparkSession, data_dir: str):
 
 
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of each word over documents in (doc_id, text, pos) order."""
+    """Running count of each word over documents in (doc_id, pos) order."""
     return running_word_count_of(
-        document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", block=document_blocks(spark, data_dir)
     )
 
 
 def document_count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count window of size 2 and slide 1 per word over documents."""
     return count_window_word_count_of(
-        document_tokens(spark, data_dir), ["doc_id", "text_rank", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", block=document_blocks(spark, data_dir)
     )
 
 
@@ -134,11 +126,6 @@ def word_count_changelog_of(tokens: DataFrame) -> DataFrame:
     )
 
 
-def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retraction changelog of the count per word, one or two rows per token."""
-    return word_count_changelog_of(line_tokens(spark, data_dir))
-
-
 # ------------------------------------------------------------ streaming jobs
 
 RUNNING_WORD_SCHEMA = "line_id BIGINT, pos INT, word STRING, running_count BIGINT"
@@ -152,8 +139,6 @@ def _line_tokens_of(batch: DataFrame) -> DataFrame:
 def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
                               label: str = "running") -> DataFrame:
     """Running word count over lines streamed in line_id order; state carried per word."""
-    from eventloom.streaming.runner import stateful_scan_job
-
     body = dict(
         keys=["token"],
         prepare=_line_tokens_of,
@@ -165,14 +150,12 @@ def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: s
         print_dir=f"{work_dir}/print",
         print_line=lambda r: r.select(labelled(label, F.col("word"), F.col("running_count")).alias("value")),
     )
-    return stateful_scan_job(spark, lines, "line_id", body, RUNNING_WORD_SCHEMA, work_dir, slices)
+    return stateful_scan_job(lines, "line_id", body, RUNNING_WORD_SCHEMA, work_dir, slices)
 
 
 def count_window_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
                                    size: int = 2, slide: int = 1, label: str = "window") -> DataFrame:
     """Count-window word count over lines streamed in line_id order."""
-    from eventloom.streaming.runner import stateful_scan_job
-
     def scan(rows, init):
         weighted = rows.withColumn("_one", F.lit(1).cast("long"))
         return running.count_window_sum(weighted, ["token"], ["line_id", "pos"], "_one", size, slide,
@@ -189,25 +172,38 @@ def count_window_word_count_stream(spark: SparkSession, lines: DataFrame, work_d
         print_dir=f"{work_dir}/print",
         print_line=lambda r: r.select(labelled(label, F.col("word"), F.col("window_sum")).alias("value")),
     )
-    return stateful_scan_job(spark, lines, "line_id", body, WINDOW_WORD_SCHEMA, work_dir, slices)
+    return stateful_scan_job(lines, "line_id", body, WINDOW_WORD_SCHEMA, work_dir, slices)
 
 
-def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running count of each word, text lines streamed in (line_id, pos) order."""
-    return running_word_count_stream(spark, text_lines(spark, data_dir), new_run_dir(spark, "running_word_count"))
+    return running_word_count_stream(spark, text_lines(spark, data_dir), work_dir or new_run_dir(spark, "running_word_count"))
 
 
-def count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_window_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count window of size 2 and slide 1 per word, text lines streamed in order."""
-    return count_window_word_count_stream(spark, text_lines(spark, data_dir), new_run_dir(spark, "count_window_word_count"))
+    return count_window_word_count_stream(spark, text_lines(spark, data_dir), work_dir or new_run_dir(spark, "count_window_word_count"))
 
 
-def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_totals_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Word counts merged batch by batch into a stored table keyed by word."""
-    from eventloom.streaming.runner import upsert_job
-
     return upsert_job(
-        spark, text_lines(spark, data_dir), "line_id", ["word"],
+        text_lines(spark, data_dir), "line_id", ["word"],
         lambda b: word_counts(_line_tokens_of(b)), "word STRING, count BIGINT",
-        new_run_dir(spark, "word_totals_upsert"),
+        work_dir or new_run_dir(spark, "word_totals_upsert"),
+    )
+
+
+CHANGELOG_SCHEMA = "line_id BIGINT, pos INT, word STRING, is_add BOOLEAN, word_count BIGINT"
+
+
+def word_count_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Retraction changelog of the count per word, text lines streamed in order: one or two rows per token."""
+    body = dict(
+        keys=["token"],
+        prepare=_line_tokens_of,
+        scan=lambda rows, init: running.running_count(rows, ["token"], ["line_id", "pos"], init=init, with_state=True),
+        emit=lambda out: running.count_changelog(out).select(
+            "line_id", F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"), "is_add", F.col("_value").alias("word_count")),
     )
+    return stateful_scan_job(text_lines(spark, data_dir), "line_id", body, CHANGELOG_SCHEMA, work_dir or new_run_dir(spark, "word_count_changelog"))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.workspace import new_run_dir
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.versions import read_if_written
 
 TOPIC_SCHEMA = T.StructType(
     [
@@ -30,6 +31,9 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
     ]
 )
+#: As Spark's Kafka source gives them with ``includeHeaders``, and as its sink takes them.
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+HEADED_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, HEADERS])
 MESSAGE_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["_arrival_us", "partition", "offset"]
 
@@ -44,23 +48,9 @@ def kafka_reader(spark: SparkSession, servers: str, topic: str, starting: str =
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
+        .option("includeHeaders", "true")
         .load()
-        .select(*[f.name for f in TOPIC_SCHEMA.fields])
-    )
-
-
-def kafka_writer(messages: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Start a stream appending ``key``/``value`` messages to a Kafka topic (needs the Kafka package).
-
-    Spark's Kafka sink delivers at least once; readers drop re-delivered
-    messages by ``(topic, partition, offset)``.
-    """
-    return (
-        messages.select("key", "value").writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .start()
+        .select(*HEADED_SCHEMA.fieldNames())
     )
 
 
@@ -79,13 +69,24 @@ def as_message_value(value: Column) -> Column:
     return value.cast("binary")
 
 
-def stamp_messages(df: DataFrame, topic: str, batch_id: int) -> DataFrame:
+def source_headers() -> Column:
+    """Headers that carry a message's topic, partition and offset along to the next topic."""
+    return F.array(*[
+        F.struct(F.lit(f"source_{c}").alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in MESSAGE_ID
+    ]).alias("headers")
+
+
+def with_source(messages: DataFrame) -> DataFrame:
+    """Messages under the topic, partition and offset that their ``source_headers`` name."""
+    header = {c: F.get(F.filter("headers", lambda h: h["key"] == f"source_{c}"), 0)["value"].cast("string") for c in MESSAGE_ID}
+    return messages.withColumns({c: text.cast(TOPIC_SCHEMA[c].dataType) for c, text in header.items()}).drop("headers")
+
+
+def stamp_messages(df: DataFrame, topic: str, first_offset: int) -> DataFrame:
     """Give messages the topic columns a broker would assign.
 
-    ``partition`` is the writing task and ``offset`` counts up within it from
-    ``batch_id * 2^40``; ``timestamp`` is the append time.  The numbering only
-    depends on the batch's partitioning, so a replayed batch gets the same
-    offsets.
+    ``partition`` is the writing task and ``offset`` counts up within it from ``first_offset``; ``timestamp``
+    is the append time.
     """
     record_no = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return df.select(
@@ -93,28 +94,51 @@ def stamp_messages(df: DataFrame, topic: str, batch_id: int) -> DataFrame:
         as_message_value(F.col("value")).alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.lit(batch_id * OFFSET_STRIDE) + record_no).alias("offset"),
+        (F.lit(first_offset) + record_no).alias("offset"),
         F.current_timestamp().alias("timestamp"),
+        *[F.col(c) for c in df.columns if c == "headers"],
     )
 
 
 class TopicFolderSink:
-    """``foreachBatch`` body appending each batch's messages to a topic folder.
+    """``foreachBatch`` body appending each batch's messages to a topic folder, each message once.
 
-    Each batch goes to ``<folder>/batch_id=<id>`` with overwrite, so a batch
-    replayed after a restart replaces its own earlier attempt: every message is
-    stored once.
+    A batch goes to ``<folder>/batch_id=<id>``.  Messages with source headers are only ever appended, as to a
+    broker: the first batch of a run may be a repeated one, so those that are already there are left out.
+    Messages without headers can't be told apart, and a repeated batch replaces its earlier attempt.
     """
 
     def __init__(self, folder: str, topic: str):
         self.folder = folder
         self.topic = topic
+        self.has_run = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         msgs = batch if "key" in batch.columns else batch.withColumn("key", F.lit(None).cast("binary"))
-        stamp_messages(msgs, self.topic, batch_id).write.mode("overwrite").parquet(
-            f"{self.folder}/batch_id={batch_id}"
-        )
+        target = f"{self.folder}/batch_id={batch_id}"
+        if "headers" not in msgs.columns:
+            stamp_messages(msgs, self.topic, batch_id * OFFSET_STRIDE).write.mode("overwrite").parquet(target)
+            return
+        first = batch_id * OFFSET_STRIDE
+        if not self.has_run:
+            there = read_if_written(batch.sparkSession, target, f"offset BIGINT, headers {HEADERS.dataType.simpleString()}")
+            last = there.agg(F.max("offset")).first()[0]
+            if last is not None:
+                first = last + 1
+                msgs = msgs.join(there.select("headers"), "headers", "left_anti")
+            self.has_run = True
+        stamp_messages(msgs, self.topic, first).write.mode("append").parquet(target)
+
+
+def kafka_sink(servers: str, topic: str):
+    """``foreachBatch`` body publishing each batch to a Kafka topic (needs the Kafka package).
+
+    Kafka may hold a repeated batch twice; readers drop repeats by their source headers.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+    return publish
 
 
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,56 +146,32 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def stream_topic_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_topic_folder(spark: SparkSession, folder: str, schema: T.StructType = TOPIC_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
     """A topic folder as a stream from its first file (earliest offset)."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def read_topic_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages of a topic folder as text (UTF-8): partition, offset, text."""
-    msgs = distinct_messages(read_topic_folder(spark, folder))
-    return msgs.select("partition", "offset", F.col("value").cast("string").alias("text"))
+def publish_text_stream(spark: SparkSession, values: DataFrame, topic: str, work_dir: str, slices: int = 4) -> str:
+    """Publish a column ``value`` (text) as keyless messages through a stream; return the topic's folder.
 
-
-def publish_text_stream(
-    spark: SparkSession,
-    values: DataFrame,
-    topic: str,
-    *,
-    work_dir: str | None = None,
-    job: str = "publish",
-    slices: int = 4,
-) -> str:
-    """Publish a column ``value`` (text) as keyless messages through a stream.
-
-    ``values`` is replayed as a stream in ``slices`` micro-batches and each
-    batch is appended to a topic folder with a checkpoint.  Returns the topic
-    folder.
+    ``values`` reaches the stream in ``slices`` micro-batches, each of which is appended to the folder.
     """
-    from eventloom.streaming.runner import replay_stream, run_stream, write_replay
-
-    work_dir = work_dir or new_run_dir(spark, job)
-    numbered = values.withColumn("_n", F.monotonically_increasing_id())
-    data = write_replay(numbered, "_n", f"{work_dir}/source", slices)
-    stream = replay_stream(spark, data, numbered.schema).select(
-        F.lit(None).cast("binary").alias("key"), F.col("value")
-    )
-    topic_dir = f"{work_dir}/topic"
-    run_stream(stream, TopicFolderSink(topic_dir, topic), f"{work_dir}/checkpoint")
-    return topic_dir
+    source = Replay(values.withColumn("_n", F.monotonically_increasing_id()), "_n", f"{work_dir}/source", slices)
+    source.run_batches(TopicFolderSink(f"{work_dir}/topic", topic), f"{work_dir}/checkpoint", source.stream.select("value"))
+    return f"{work_dir}/topic"
 
 
-def check_insert(df: DataFrame, sink_schema: T.StructType) -> DataFrame:
-    """Match ``df``'s columns to a sink schema by position.
+def check_insert(df: DataFrame, sink_schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Match ``df``'s columns to a sink schema by position, except those in ``keep``, which follow unchanged.
 
     The column count must be equal and each column's type must be the sink's
     type (or castable without loss: integers into wider integers); the columns
     are renamed to the sink's names.  Raises ``ValueError`` otherwise.
     """
-    fields = df.schema.fields
+    fields = [f for f in df.schema.fields if f.name not in keep]
     if len(fields) != len(sink_schema.fields):
         raise ValueError(
             f"insert has {len(fields)} columns, sink has {len(sink_schema.fields)}: "
@@ -190,4 +190,4 @@ def check_insert(df: DataFrame, sink_schema: T.StructType) -> DataFrame:
             raise ValueError(f"column {src.name} of type {src.dataType.simpleString()} cannot go into "
                              f"{dst.name} of type {dst.dataType.simpleString()}")
         cols.append(F.col(src.name).cast(dst.dataType).alias(dst.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -1,68 +1,20 @@
-"""Structured Streaming runners.
-
-``write_replay`` turns a table into an ordered stream source: the rows are cut
-into slices by range of the first arrival column and appended slice by slice,
-so Spark's file source (which takes files in modification-time order) reads
-them in arrival order, one slice per micro-batch.
-
-``run_stream`` runs a ``foreachBatch`` body to the end of the available input
-with a checkpoint, so a restart resumes after the last committed batch.
-
-``StatefulScan`` is the ``foreachBatch`` body behind the per-record
-operators.  Each micro-batch is scanned in order with the per-key carry state
-of all earlier batches, the batch's rows are written to
-``<out>/batch_id=<id>`` and the new state to ``<state>/v=<id>``.  Both writes
-overwrite what a failed attempt of the same batch left behind and state
-version ``id`` depends only on version ``id - 1`` and the batch's rows, so a
-replayed batch is applied exactly once and micro-batch boundaries do not
-change the result.
+"""``foreachBatch`` bodies that keep per-key results, and the jobs that run them over a replayed table.
+
+A micro-batch starts from the state that the one before it left, and writes its rows and state to places of its
+own, over what a failed attempt left there.  So a repeated batch counts once, and micro-batch
+boundaries never change a result.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.operators.ordered import range_block
-
-
-def write_replay(df: DataFrame, order_col: str, folder: str, slices: int = 4) -> str:
-    """Write ``df`` under ``folder`` as ordered slices; return the data folder.
-
-    Slices are ranges of ``order_col`` (approximate quantiles), staged once
-    partitioned by slice and then appended one file per slice in ascending
-    order.  Calling it again on the same folder appends later input after the
-    slices already there.
-    """
-    staged = f"{folder}/staged-{uuid.uuid4().hex[:8]}"
-    data = f"{folder}/data"
-    df.withColumn("_slice", range_block(df, order_col, slices)).write.partitionBy("_slice").parquet(staged)
-    spark = df.sparkSession
-    present = sorted(r["_slice"] for r in spark.read.parquet(staged).select("_slice").distinct().collect())
-    for k in present:
-        part = spark.read.schema(df.schema).parquet(f"{staged}/_slice={k}")
-        part.coalesce(1).write.mode("append").parquet(data)
-    return data
-
-
-def replay_stream(spark: SparkSession, data: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Read a replay folder as a stream, ``files_per_batch`` slices per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(data)
-
-
-def run_stream(stream: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run ``body`` for every micro-batch of the available input, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(body)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.state import KeyedState, replace_keys, state_of_present_keys
+from eventloom.streaming.versions import read_if_written
 
 
 class StatefulScan:
@@ -84,154 +36,69 @@ class StatefulScan:
         print_dir: str | None = None,
         print_line: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.keys = list(keys)
+        self.state = KeyedState(state_dir, keys)
         self.prepare = prepare
         self.scan = scan
         self.emit = emit
         self.out_dir = out_dir
-        self.state_dir = state_dir
         self.print_dir = print_dir
         self.print_line = print_line
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        keys = self.state.keys
         rows = self.prepare(batch).persist()
         try:
-            init = spark.read.parquet(f"{self.state_dir}/v={batch_id - 1}") if batch_id > 0 else None
-            out, state = self.scan(rows, _present_keys_only(init, rows, self.keys))
+            touched = self.state.touched(rows)
+            before = self.state.read(batch.sparkSession, batch_id, touched)
+            out, state = self.scan(rows, state_of_present_keys(before, rows, keys))
             result = self.emit(out).persist()
             result.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
             if self.print_dir and self.print_line:
-                self.print_line(result).write.mode("overwrite").option("lineSep", "\n").text(
-                    f"{self.print_dir}/batch_id={batch_id}"
-                )
+                self.print_line(result).write.mode("overwrite").option("lineSep", "\n").text(f"{self.print_dir}/batch_id={batch_id}")
             result.unpersist()
-            merged = merge_state(init, state, self.keys)
-            merged.write.mode("overwrite").parquet(f"{self.state_dir}/v={batch_id}")
+            self.state.write(replace_keys(before, state, keys), batch_id, touched)
         finally:
             rows.unpersist()
 
 
-def _present_keys_only(state: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The carried state of the keys that occur in this batch (null keys included).
-
-    The batch's scan only needs those, so its per-key work grows with the
-    batch, not with every key ever seen.
-    """
-    if state is None or not keys:
-        return state
-    present = rows.select(*keys).distinct()
-    cond = [state[k].eqNullSafe(present[k]) for k in keys]
-    return state.join(present, cond, "left_semi")
-
-
-def merge_state(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per-key state after a batch: the batch's state, else the earlier one."""
-    if old is None:
-        return new
-    k = F.struct(*[F.col(c) for c in keys]) if keys else F.struct(F.lit(0).alias("_all"))
-    untouched = old.withColumn("_k", k).join(new.select(k.alias("_k")), "_k", "left_anti").drop("_k")
-    return new.unionByName(untouched)
-
-
-def read_batches(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
-    """All rows a stateful stream wrote, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(out_dir)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
-
-
 class UpsertCounts:
-    """``foreachBatch`` body merging a batch's counts into a versioned table.
-
-    Version ``id`` = version ``id - 1`` full-outer-joined with the batch's
-    per-key counts, written with overwrite; replays rewrite the same version.
-    """
+    """``foreachBatch`` body that adds a batch's totals per key to a stored table."""
 
-    def __init__(self, keys, aggregate, table_dir: str):
-        self.keys = list(keys)
+    def __init__(self, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], table_dir: str, schema: str):
+        self.table = KeyedState(table_dir, keys)
         self.aggregate = aggregate
-        self.table_dir = table_dir
+        self.schema = schema
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = self.aggregate(batch)
-        if batch_id > 0:
-            old = spark.read.parquet(f"{self.table_dir}/v={batch_id - 1}")
-            counts = upsert_sum(old, counts, self.keys)
-        counts.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
+        totals = self.aggregate(batch).persist()
+        touched = self.table.touched(totals)
+        before = self.table.read(batch.sparkSession, batch_id, touched)
+        self.table.write(totals if before is None else add_totals(before, totals, self.table.keys), batch_id, touched)
+        totals.unpersist()
 
+    def latest(self, spark: SparkSession) -> DataFrame:
+        return self.table.latest(spark, self.schema)
 
-def upsert_sum(old: DataFrame, new: DataFrame, keys) -> DataFrame:
+
+def add_totals(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge per-key totals: matching keys add up, new keys are inserted."""
-    keys = list(keys)
     values = [c for c in new.columns if c not in keys]
-    k = F.struct(*[F.col(c) for c in keys])
-    o = old.withColumn("_k", k).alias("o")
-    n = new.withColumn("_k", k).alias("n")
-    merged = o.join(n, "_k", "full_outer")
-    cols = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in keys]
-    cols += [
-        (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c) for c in values
-    ]
-    return merged.select(*cols)
-
-
-def latest_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The last version of a versioned table (empty if none was written)."""
-    try:
-        versions = spark.read.parquet(table_dir).select("v").distinct().collect()
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = max(r["v"] for r in versions)
-    return spark.read.parquet(f"{table_dir}/v={last}")
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows a stream wrote under ``path`` (batch folders), or none if no batch ran."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        df = read_batches(spark, path)
-    except AnalysisException:
-        return empty
-    return df.select(*empty.columns)
-
-
-def stateful_scan_job(
-    spark: SparkSession,
-    table: DataFrame,
-    replay_col: str,
-    body_args: dict,
-    out_schema: str,
-    work_dir: str,
-    slices: int = 4,
-) -> DataFrame:
-    """Replay ``table`` as a stream and run a ``StatefulScan`` over it.
-
-    ``body_args`` are the ``StatefulScan`` arguments except the folders.
-    Returns every row the stream wrote.
+    return old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def stateful_scan_job(table: DataFrame, replay_col: str, body_args: dict, out_schema: str, work_dir: str, slices: int = 4) -> DataFrame:
+    """Stream ``table`` through a ``StatefulScan`` and return every row it wrote.
+
+    ``body_args`` are the ``StatefulScan`` arguments except the folders.  Run again on the same folder, the job goes
+    on where it stopped.
     """
-    data = write_replay(table, replay_col, f"{work_dir}/source", slices)
-    stream = replay_stream(spark, data, table.schema)
     body = StatefulScan(out_dir=f"{work_dir}/out", state_dir=f"{work_dir}/state", **body_args)
-    run_stream(stream, body, f"{work_dir}/checkpoint")
-    return read_or_empty(spark, f"{work_dir}/out", out_schema)
-
-
-def upsert_job(
-    spark: SparkSession,
-    table: DataFrame,
-    replay_col: str,
-    keys,
-    aggregate,
-    out_schema: str,
-    work_dir: str,
-    slices: int = 4,
-) -> DataFrame:
-    """Replay ``table`` as a stream, merge each batch's aggregate into a keyed table."""
-    data = write_replay(table, replay_col, f"{work_dir}/source", slices)
-    stream = replay_stream(spark, data, table.schema)
-    run_stream(stream, UpsertCounts(keys, aggregate, f"{work_dir}/table"), f"{work_dir}/checkpoint")
-    return latest_version(spark, f"{work_dir}/table", out_schema)
+    Replay(table, replay_col, f"{work_dir}/source", slices).run_batches(body, f"{work_dir}/checkpoint")
+    return read_if_written(table.sparkSession, f"{work_dir}/out", out_schema)
+
+
+def upsert_job(table: DataFrame, replay_col: str, keys: Sequence[str], aggregate, out_schema: str, work_dir: str, slices: int = 4) -> DataFrame:
+    """Stream ``table`` and merge each batch's aggregate into a keyed table."""
+    body = UpsertCounts(keys, aggregate, f"{work_dir}/table", out_schema)
+    Replay(table, replay_col, f"{work_dir}/source", slices).run_batches(body, f"{work_dir}/checkpoint")
+    return body.latest(table.sparkSession)

@@ -2,244 +2,95 @@
 
 ``StreamingSessions`` is a ``foreachBatch`` body that applies the per-row
 session rules of ``eventloom.operators.sessions.watermark_sessions`` across
-micro-batches.  Between batches it keeps, as versioned tables under its state
-folder:
-
-* ``mark/v=<id>``: the largest ``time - delay`` seen so far (one row),
-* ``keys/v=<id>``: the latest event time of every key,
-* ``open/v=<id>``: the sessions still open, with their partial aggregates
-  (start, end, sum, row count and the set of distinct values).
-
-Batch ``id`` computes every row's watermark and its key's previous latest time
-with ``ordered_scan`` seeded from that state, cuts the keys' arrivals into
-segments, and replays them with the open sessions entering the first segment
-of their key ahead of the new rows.  Sessions whose end - 1 is at or behind
-the batch's final watermark are closed and written to ``closed/batch_id=<id>``;
-the rest become the next open state.  ``flush`` emits the sessions still open
-at the end of the input.  Every write overwrites its own batch folder, so a
-replayed batch is applied once, and the results do not depend on how the
-input is cut into micro-batches.
+micro-batches.  Between batches it keeps the watermark and the sessions still open, with
+their partial aggregates, so its state grows neither with the rows nor with the keys seen.
+Sessions that the batch's final watermark has closed are appended to the result.  ``flush`` emits
+those still open at the end of the input.  Every write overwrites its own batch folder, so a
+repeated batch counts once, and the results do not depend on how the input is cut into micro-batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.operators.ordered import ScanSpec, default_blocks, ordered_scan, range_block
-from eventloom.operators.sessions import DROPPED, SEGMENT, SESSION_ID, STATE_ROW, WATERMARK, replay_segments
-
-STATE_FLAG = STATE_ROW
+from eventloom.operators.sessions import DROPPED, SESSION, STATE_ROW, watermark_sessions
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.versions import Versions, read_if_written
 
 
 class StreamingSessions:
     """``foreachBatch`` body for sessions with a per-row watermark.
 
-    ``sum_col`` is summed per session (64-bit) and ``distinct_col`` is
-    counted distinctly per session; either may be None.
+    A session has the keys, ``start``, ``end`` and ``rows``; ``value_sum``, the 64-bit sum of ``sum_col``, and
+    ``distinct_set``, the distinct values of ``distinct_col``, if these are given.
     """
 
-    def __init__(
-        self,
-        keys: Sequence[str],
-        time: str,
-        arrival: Sequence[str],
-        gap: int,
-        delay: int,
-        state_dir: str,
-        out_dir: str,
-        sum_col: str | None = None,
-        distinct_col: str | None = None,
-        distinct_type: str = "int",
-    ):
-        self.keys = list(keys)
+    def __init__(self, key_schema: str, time: str, arrival: Sequence[str], gap: int, delay: int, state_dir: str, out_dir: str,
+                 sum_col: str | None = None, distinct_col: str | None = None, distinct_type: str = "int"):
+        self.keys = T.StructType.fromDDL(key_schema).fieldNames()
         self.time = time
         self.arrival = list(arrival)
         self.gap = gap
         self.delay = delay
-        self.state_dir = state_dir
-        self.out_dir = out_dir
         self.sum_col = sum_col
         self.distinct_col = distinct_col
-        self.distinct_type = distinct_type
-
-    # ------------------------------------------------------------ state io
-    def _read(self, spark: SparkSession, kind: str, batch_id: int) -> DataFrame | None:
-        if batch_id <= 0:
-            return None
-        return spark.read.parquet(f"{self.state_dir}/{kind}/v={batch_id - 1}")
-
-    def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.state_dir}/{kind}/v={batch_id}")
+        self.schema = f"{key_schema}, start BIGINT, end BIGINT, rows BIGINT"
+        self.schema += ", value_sum BIGINT" if sum_col else ""
+        self.schema += f", distinct_set ARRAY<{distinct_type}>" if distinct_col else ""
+        self.open = Versions(f"{state_dir}/open", self.schema)
+        self.mark = Versions(f"{state_dir}/mark", "mark BIGINT")
+        self.out_dir = out_dir
 
-    # ------------------------------------------------------------ batch
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys, time, arrival, gap, delay = self.keys, self.time, self.arrival, self.gap, self.delay
-        rows = batch.persist()
-        try:
-            mark_state = self._read(spark, "mark", batch_id)
-            key_state = self._read(spark, "keys", batch_id)
-            open_state = self._read(spark, "open", batch_id)
-            blocks = default_blocks(rows)
-            rows_b = rows.withColumn("_arrival_block", range_block(rows, arrival[0], blocks))
-            block = F.col("_arrival_block")
-
-            marked = ordered_scan(
-                rows_b.withColumn("_t_minus_delay", F.col(time) - F.lit(delay)), [], arrival,
-                ScanSpec(max_col="_t_minus_delay"), init=_as_seed(mark_state, [], "mark"), block=block,
-            )
-            marked = marked.withColumnRenamed("_prior_max", WATERMARK).drop("_pos", "_t_minus_delay")
-            latest = ordered_scan(
-                marked, keys, arrival, ScanSpec(max_col=time), init=_as_seed(key_state, keys, "latest"), block=block
-            )
-            latest = latest.withColumnRenamed("_prior_max", "_key_prior_max").drop("_pos")
-            fresh = F.col("_key_prior_max").isNull() | (
-                F.col(WATERMARK).isNotNull() & (F.col("_key_prior_max") + F.lit(gap - 1) <= F.col(WATERMARK))
-            )
-            segmented = ordered_scan(
-                latest.withColumn("_fresh", fresh.cast("int")).drop("_key_prior_max"), keys, arrival,
-                ScanSpec(sum_col="_fresh"), block=block,
-            )
-            segmented = segmented.withColumn(SEGMENT, F.col("_sum").cast("long")).drop(
-                "_sum", "_pos", "_fresh", "_arrival_block"
-            )
-            data_rows = self._as_replay_rows(segmented)
-            if open_state is not None:
-                data_rows = data_rows.unionByName(self._state_as_rows(open_state, data_rows.schema))
-            replayed = replay_segments(data_rows, keys, time, gap, arrival=[STATE_FLAG + "_order"] + arrival)
-            sessions = self._sessions(replayed)
-
-            # The carried watermark and latest times are plain aggregates of the batch.
-            batch_mark = rows.agg(F.max(F.col(time) - F.lit(delay)).alias("mark")).first()["mark"]
-            previous = mark_state.first()["mark"] if mark_state is not None else None
-            final_mark = max((m for m in (previous, batch_mark) if m is not None), default=None)
-            batch_latest = rows.groupBy(*keys).agg(F.max(time).alias("latest"))
-            latest_after = batch_latest if key_state is None else _merge_latest(key_state, batch_latest, keys)
-
-            ended = F.coalesce(F.col("end") - F.lit(1) <= F.lit(final_mark).cast("long"), F.lit(False))
-            sessions = sessions.persist()
-            sessions.where(ended).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
-            self._write(sessions.where(~ended), "open", batch_id)
-            self._write(latest_after, "keys", batch_id)
-            self._write(spark.createDataFrame([(final_mark,)], "mark BIGINT"), "mark", batch_id)
-            sessions.unpersist()
-        finally:
-            rows.unpersist()
-
-    # ------------------------------------------------------------ helpers
-    def _agg_columns(self) -> list[tuple[str, str, str]]:
-        cols = []
-        if self.sum_col:
-            cols.append(("value_sum", "sum", self.sum_col))
-        if self.distinct_col:
-            cols.append(("distinct_set", "set", self.distinct_col))
-        return cols
-
-    def _as_replay_rows(self, segmented: DataFrame) -> DataFrame:
-        """Batch rows in the replay layout: key, segment, order, time, watermark, partial aggregates."""
-        t = F.col(self.time)
-        cols = [F.col(k) for k in self.keys] + [
-            F.col(SEGMENT), F.lit(1).alias(STATE_FLAG + "_order"), F.lit(False).alias(STATE_FLAG),
-        ] + [F.col(c) for c in self.arrival] + [
-            t, F.col(WATERMARK), t.alias("_start"), (t + F.lit(self.gap)).alias("_end"), F.lit(1).cast("long").alias("_n"),
-        ]
-        for name, kind, src in self._agg_columns():
-            if kind == "sum":
-                cols.append(F.col(src).cast("long").alias(name))
-            else:
-                cols.append(F.when(F.col(src).isNull(), F.array().cast(f"array<{self.distinct_type}>"))
-                            .otherwise(F.array(F.col(src).cast(self.distinct_type))).alias(name))
-        return segmented.select(*cols)
-
-    def _state_as_rows(self, open_state: DataFrame, schema: T.StructType) -> DataFrame:
-        """Open sessions as replay rows that come before every new row of segment 0."""
-        out = []
-        for f in schema.fields:
-            name = f.name
-            if name in self.keys:
-                out.append(F.col(name))
-            elif name == SEGMENT:
-                out.append(F.lit(0).cast("long").alias(name))
-            elif name == STATE_FLAG + "_order":
-                out.append(F.lit(0).alias(name))
-            elif name == STATE_FLAG:
-                out.append(F.lit(True).alias(name))
-            elif name == self.time:
-                out.append(F.col("start").cast(f.dataType).alias(name))
-            elif name == "_start":
-                out.append(F.col("start").alias(name))
-            elif name == "_end":
-                out.append(F.col("end").alias(name))
-            elif name == "_n":
-                out.append(F.col("rows").alias(name))
-            elif name == WATERMARK:
-                out.append(F.lit(None).cast(f.dataType).alias(name))
-            elif name in ("value_sum", "distinct_set"):
-                out.append(F.col(name))
-            else:
-                out.append(F.lit(None).cast(f.dataType).alias(name))
-        return open_state.select(*out)
-
-    def _sessions(self, replayed: DataFrame) -> DataFrame:
-        kept = replayed.where(~F.col(DROPPED))
-        aggs = [F.min("_start").alias("start"), F.max("_end").alias("end"), F.sum("_n").alias("rows")]
-        for name, kind, _ in self._agg_columns():
-            if kind == "sum":
-                aggs.append(F.sum(name).alias(name))
-            else:
-                aggs.append(F.array_distinct(F.flatten(F.collect_list(name))).alias(name))
-        return kept.groupBy(*self.keys, SEGMENT, SESSION_ID).agg(*aggs).drop(SEGMENT, SESSION_ID)
-
-    def flush(self, spark: SparkSession, last_batch: int) -> None:
-        """Emit every session still open after batch ``last_batch`` (end of input)."""
-        remaining = spark.read.parquet(f"{self.state_dir}/open/v={last_batch}")
-        remaining.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id=end")
-
-
-def run_session_stream(spark: SparkSession, stream: DataFrame, body: StreamingSessions, checkpoint: str) -> DataFrame:
+        columns = {self.time, *self.keys, *self.arrival, self.sum_col, self.distinct_col} - {None}
+        rows = batch.select(*sorted(columns)).persist()
+        known = self.mark.before(spark, batch_id).first()
+        mark = known["mark"] if known else None
+        carried = self.open.before(spark, batch_id).withColumnsRenamed({"start": "_start", "end": "_end"}) if mark is not None else None
+        sessions = self.aggregate(watermark_sessions(
+            rows, self.keys, self.time, self.arrival, self.gap, self.delay, mark=mark, carried=carried)).persist()
+
+        latest = rows.agg(F.max(F.col(self.time) - self.delay)).first()[0]
+        after = max((m for m in (mark, latest) if m is not None), default=None)
+        ended = F.coalesce(F.col("end") - 1 <= F.lit(after).cast("long"), F.lit(False))
+        sessions.where(ended).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+        self.open.write(sessions.where(~ended), batch_id)
+        self.mark.write(spark.createDataFrame([(after,)], self.mark.schema), batch_id)
+        sessions.unpersist()
+        rows.unpersist()
+
+    def aggregate(self, assigned: DataFrame) -> DataFrame:
+        """Sessions from their rows and from carried sessions, which hold partial aggregates."""
+        if STATE_ROW not in assigned.columns:
+            assigned = assigned.withColumns({STATE_ROW: F.lit(False), "_start": F.lit(None), "_end": F.lit(None), "rows": F.lit(None)})
+        is_carried, t = F.coalesce(F.col(STATE_ROW), F.lit(False)), F.col(self.time)
+        aggregates = [
+            F.min(t).alias("start"), F.max(F.when(is_carried, F.col("_end")).otherwise(t + self.gap)).alias("end"),
+            F.sum(F.when(is_carried, F.col("rows")).otherwise(1)).cast("long").alias("rows")]
+        for name, column in (("value_sum", self.sum_col), ("distinct_set", self.distinct_col)):
+            held = F.col(name) if name in assigned.columns else None
+            if column and name == "value_sum":
+                own = F.col(column).cast("long")
+                aggregates.append(F.sum(own if held is None else F.when(is_carried, held).otherwise(own)).alias(name))
+            elif column:
+                # A set has no more elements than there are distinct values; few sessions are carried.
+                own = F.collect_set(column)
+                aggregates.append((own if held is None else F.array_union(own, F.flatten(F.collect_list(held)))).alias(name))
+        kept = assigned.where(~F.col(DROPPED)).groupBy(*self.keys, *SESSION).agg(*aggregates).drop(*SESSION)
+        return kept.select(*T.StructType.fromDDL(self.schema).fieldNames())
+
+    def flush(self, spark: SparkSession) -> None:
+        """Emit every session still open after the last batch (end of input)."""
+        self.open.latest(spark).write.mode("overwrite").parquet(f"{self.out_dir}/batch_id=end")
+
+
+def run_session_stream(source: Replay, body: StreamingSessions, checkpoint: str, stream: DataFrame | None = None) -> DataFrame:
     """Run the session stream to the end of its input, close everything, return all sessions."""
-    query = (
-        stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    progress = query.recentProgress
-    batch_ids = [p["batchId"] for p in progress if p.get("numInputRows", 0) > 0]
-    try:
-        versions = spark.read.parquet(f"{body.state_dir}/open").select("v").distinct().collect()
-        last = max(r["v"] for r in versions)
-    except AnalysisException:
-        last = None
-    if last is None and not batch_ids:
-        return None
-    body.flush(spark, last)
-    df = spark.read.parquet(body.out_dir)
-    return df.drop("batch_id")
-
-
-def _as_seed(state: DataFrame | None, keys: list[str], column: str) -> DataFrame | None:
-    """A maximum kept between batches as ``ordered_scan`` carry state."""
-    if state is None:
-        return None
-    return state.select(
-        *[F.col(k) for k in keys],
-        F.lit(0).cast("long").alias("_st_n"),
-        F.lit(None).cast("long").alias("_st_sum"),
-        F.col(column).cast("long").alias("_st_max"),
-        F.array().cast("array<struct<v:bigint>>").alias("_st_tail"),
-    )
-
-
-def _merge_latest(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Per-key latest time after a batch: the larger of the stored and the batch's."""
-    k = F.struct(*[F.col(c) for c in keys])
-    o = old.withColumn("_k", k).alias("o")
-    n = new.withColumn("_k", k).alias("n")
-    cols = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in keys]
-    cols.append(F.greatest(F.col("o.latest"), F.col("n.latest")).alias("latest"))
-    return o.join(n, "_k", "full_outer").select(*cols)
+    source.run_batches(body, checkpoint, stream)
+    body.flush(source.spark)
+    return read_if_written(source.spark, body.out_dir, body.schema)

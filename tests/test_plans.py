@@ -19,7 +19,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_batch_scans_use_no_python(spark, sf001):
-    for df in (words.word_count_changelog(spark, sf001), events.events_count_window_sum(spark, sf001),
+    for df in (words.word_count_changelog_of(words.line_tokens(spark, sf001)), events.events_count_window_sum(spark, sf001),
                readings.session_sums_all_rows(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import explode_tokens
 from eventloom.operators import running
 from eventloom.plans import words
-from eventloom.streaming.runner import StatefulScan, read_batches, replay_stream, run_stream, write_replay
+from eventloom.streaming.replay import Replay
+from eventloom.streaming.runner import StatefulScan, UpsertCounts
 from eventloom.workspace import new_run_dir
 
 TEXTS = ["a b a", "", "  ", None, "b  c", "a", "c c c", "a\tb", "b a ", "x"] * 3
@@ -32,12 +35,12 @@ def test_stream_equals_batch_for_any_slicing(spark):
         assert len(rows) == len(want) and set(rows) == want, slices
 
 
-def test_restart_continues_after_last_committed_batch(spark):
-    work = new_run_dir(spark, f"t_restart_{uuid.uuid4().hex[:6]}")
-    lines = _lines(spark)
-    first = lines.where(F.col("line_id") < 12)
-    rest = lines.where(F.col("line_id") >= 12)
-    data = write_replay(first, "line_id", f"{work}/a", 2)
+class Stopped(Exception):
+    """Stands for a lost driver."""
+
+
+def test_a_job_stopped_inside_a_batch_goes_on_where_it_stopped(spark):
+    work = new_run_dir(spark, "t_restart")
     body = StatefulScan(
         keys=["token"],
         prepare=lambda b: explode_tokens(b, "line", ["line_id"]),
@@ -46,10 +49,37 @@ def test_restart_continues_after_last_committed_batch(spark):
                                     F.col("_pos").alias("running_count")),
         out_dir=f"{work}/out", state_dir=f"{work}/state",
     )
-    run_stream(replay_stream(spark, data, lines.schema), body, f"{work}/checkpoint")
-    # More input lands in the source folder; the restarted query reads only the new files.
-    assert write_replay(rest, "line_id", f"{work}/a", 2) == data
-    run_stream(replay_stream(spark, data, lines.schema), body, f"{work}/checkpoint")
-    got = [tuple(r) for r in read_batches(spark, f"{work}/out").collect()]
-    want = _batch(spark)
-    assert len(got) == len(want) and set(got) == want
+
+    def stops_after_writing(batch, batch_id):
+        body(batch, batch_id)
+        if batch_id == 1:
+            raise Stopped
+
+    with pytest.raises(StreamingQueryException):
+        Replay(_lines(spark), "line_id", f"{work}/source", 3).run_batches(stops_after_writing, f"{work}/checkpoint")
+    for _ in range(2):
+        Replay(_lines(spark), "line_id", f"{work}/source", 3).run_batches(body, f"{work}/checkpoint")
+        got = [tuple(r) for r in spark.read.parquet(f"{work}/out").drop("batch_id").collect()]
+        want = _batch(spark)
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_a_job_run_again_on_its_folder_repeats_no_row(spark):
+    work = new_run_dir(spark, "t_again")
+    for _ in range(2):
+        rows = [tuple(r) for r in words.running_word_count_stream(spark, _lines(spark), work, slices=2).collect()]
+        assert len(rows) == len(_batch(spark)) and set(rows) == _batch(spark)
+
+
+def test_state_is_rewritten_only_where_touched_and_old_versions_go(spark):
+    folder = new_run_dir(spark, "t_state")
+    totals = UpsertCounts(["k"], lambda b: b.groupBy("k").agg(F.count("*").alias("n")), folder, "k STRING, n BIGINT")
+    batches = [["a", None, "b"], ["a"], ["a"], [None], []]
+    for i, keys in enumerate(batches):
+        totals(spark.createDataFrame([(k,) for k in keys], "k STRING"), i)
+    totals(spark.createDataFrame([], "k STRING"), 4)  # repeated
+    assert {tuple(r) for r in totals.latest(spark).collect()} == {("a", 3), ("b", 1), (None, 2)}
+    local = folder.removeprefix("file:")
+    assert sorted(os.listdir(f"{local}/index")) == ["v=3", "v=4"]
+    left = [f"{batch}/{bucket}" for batch in os.listdir(f"{local}/rows") for bucket in os.listdir(f"{local}/rows/{batch}") if bucket.startswith("_bucket")]
+    assert len(left) <= 4  # three keys, and one that the last repeatable batch could still need

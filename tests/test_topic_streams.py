@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from eventloom.plans import landing, readings, topics
+from eventloom.plans import landing, readings
 from eventloom.sources.topics import TOPIC_SCHEMA
-from eventloom.streaming.runner import replay_stream
+from eventloom.streaming.once import EachOnce
 from eventloom.streaming.sessions import StreamingSessions
 from eventloom.workspace import new_run_dir
 
@@ -18,24 +18,23 @@ def _messages(partition, first, hour):
 
 def test_a_lagging_partition_is_not_dropped(spark):
     folder = new_run_dir(spark, "t_lag")
-    for batch in (_messages(0, 0, 12), _messages(0, 3, 12) + _messages(0, 5, 13), _messages(1, 0, 9)):
-        spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/in")
-    kept = topics.dedup_stream(replay_stream(spark, f"{folder}/in", TOPIC_SCHEMA))
-    kept.writeStream.format("parquet").option("checkpointLocation", f"{folder}/c").trigger(availableNow=True).start(
-        f"{folder}/out").awaitTermination()
-    ids = [(r.partition, r.offset) for r in spark.read.parquet(f"{folder}/out").collect()]
-    assert sorted(ids) == [(p, o) for p, n in ((0, 10), (1, 5)) for o in range(n)]
+    kept = []
+    body = EachOnce(lambda batch, batch_id: kept.extend((r.partition, r.offset) for r in batch.collect()), f"{folder}/delivered")
+    for i, batch in enumerate((_messages(0, 0, 12), _messages(0, 3, 12) + _messages(0, 5, 13), _messages(1, 0, 9), _messages(0, 1, 12))):
+        body(spark.createDataFrame(batch, TOPIC_SCHEMA), i)
+    assert sorted(kept) == [(p, o) for p, n in ((0, 10), (1, 5)) for o in range(n)]
+    assert sorted(tuple(r) for r in body.runs.latest(spark).collect()) == [("t", 0, 0, 9), ("t", 1, 0, 4)]
 
 
 def test_an_empty_micro_batch_changes_nothing(spark):
     folder = new_run_dir(spark, "t_empty")
     rows = spark.createDataFrame([(1, "a", 10, 5, 10), (2, "a", 30, 6, 30)], readings.READINGS_SCHEMA)
-    body = StreamingSessions(["key"], "t", ["arrived", "seq"], gap=3, delay=1, state_dir=f"{folder}/state",
+    body = StreamingSessions("key STRING", "t", ["arrived", "seq"], gap=3, delay=1, state_dir=f"{folder}/state",
                              out_dir=f"{folder}/out", sum_col="value")
     body(rows, 0)
     body(rows.limit(0), 1)
-    assert spark.read.parquet(f"{folder}/state/mark/v=1").first().mark == 29
-    assert spark.read.parquet(f"{folder}/state/open/v=1").count() == 1
+    assert body.mark.latest(spark).first().mark == 29
+    assert body.open.latest(spark).count() == 1
 
 
 def test_csv_lines_with_more_than_one_line_end_are_rejected(spark):

@@ -12,7 +12,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventloom.operators.sessions import DROPPED, SEGMENT, SESSION_ID, WATERMARK, watermark_sessions
+from eventloom.operators.sessions import DROPPED, SESSION, WATERMARK, watermark_sessions
 
 
 def model(rows, gap, delay):
@@ -62,9 +62,9 @@ def _run(spark, rows, gap, delay, blocks):
     df = spark.createDataFrame([(s, k, t, v, s) for s, k, t, v in rows],
                                "seq BIGINT, key STRING, t BIGINT, value INT, arrived BIGINT")
     out = watermark_sessions(df, ["key"], "t", ["arrived", "seq"], gap, delay, blocks=blocks).cache()
-    kept = out.where(~F.col(DROPPED)).groupBy("key", SEGMENT, SESSION_ID).agg(
+    kept = out.where(~F.col(DROPPED)).groupBy("key", *SESSION).agg(
         F.min("t"), F.max("t") + gap, F.sum(F.col("value").cast("long")))
-    sessions = Counter(tuple(r)[0:1] + tuple(r)[3:] for r in kept.collect())
+    sessions = Counter(tuple(r)[0:1] + tuple(r)[4:] for r in kept.collect())
     dropped = {r.seq for r in out.where(F.col(DROPPED)).collect()}
     marks = {r.seq: r[WATERMARK] for r in out.select("seq", WATERMARK).collect()}
     return sessions, dropped, marks
