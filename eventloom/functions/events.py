@@ -115,8 +115,9 @@ def decode_raw_events(df: DataFrame, value: str = "value", iso_years: bool = Fal
     the years 1 to 9999, which ISO text can hold.
     """
     text = utf8_text(F.col(value))
-    j = _one_object(_keep_digits(text), RAW_SCHEMA, LENIENT_JSON)
-    out = df.withColumn("_text", text).withColumn("_j", j)
+    # Columns of their own, since each is used more than once.
+    out = df.withColumn("_text", text).withColumn("_exact", _keep_digits(F.col("_text")))
+    out = out.withColumn("_j", _one_object(F.col("_exact"), RAW_SCHEMA, LENIENT_JSON))
     ets_text = _scalar_text(F.col("_j.event_ts"))
     ets_dec = F.expr("try_cast(_ets_text AS DECIMAL(38,18))")
     out = out.withColumn("_ets_text", ets_text).withColumn("_ets_dec", ets_dec)
@@ -147,7 +148,7 @@ def decode_raw_events(df: DataFrame, value: str = "value", iso_years: bool = Fal
         .withColumn("event_ms", F.when(good, millis))
         .withColumn("event_ts", F.timestamp_millis(F.col("event_ms")))
     )
-    return out.drop("_text", "_j", "_ets_text", "_ets_dec")
+    return out.drop("_text", "_exact", "_j", "_ets_text", "_ets_dec")
 
 
 def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "rowtime") -> DataFrame:
@@ -160,7 +161,8 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
     """
     schema = TYPED_SCHEMA.replace("rowtime", time_field)
     text = utf8_text(F.col(value))
-    out = df.withColumn("_text", text).withColumn("_j", _one_object(_keep_digits(text), schema, STRICT_JSON))
+    out = df.withColumn("_text", text).withColumn("_exact", _keep_digits(F.col("_text")))
+    out = out.withColumn("_j", _one_object(F.col("_exact"), schema, STRICT_JSON))
     rt = F.col(f"_j.{time_field}")
     base = F.regexp_extract(rt, ISO_UTC_PATTERN, 1)
     frac = F.regexp_extract(rt, ISO_UTC_PATTERN, 3)
@@ -184,7 +186,7 @@ def decode_typed_events(df: DataFrame, value: str = "value", time_field: str = "
         .withColumn("direction", F.when(good, F.col("_j.direction")))
         .withColumn("rowtime", F.when(good, F.col("_rowtime")))
     )
-    return out.drop("_text", "_j", "_rowtime")
+    return out.drop("_text", "_exact", "_j", "_rowtime")
 
 
 def utc_text(ts: Column, pattern: str) -> Column:

@@ -196,15 +196,14 @@ def ordered_scan(
             "_lwin", F.collect_list(F.struct(F.col(spec.tail_col).cast("long").alias("v"))).over(w_tail)
         )
 
-    # One summary row per (key, block), aggregated from the first-level window
-    # output: it is already partitioned by (key, block), so the input is
-    # shuffled once for both.
+    # One summary row per (key, block), aggregated from the input itself: partial
+    # sums leave little to shuffle, and nothing has to be sorted.
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if spec.sum_col:
         aggs.append(F.sum(F.col(spec.sum_col)).alias("_bsum"))
     if spec.max_col:
         aggs.append(F.max(F.col(spec.max_col)).alias("_bmax"))
-    summary = level1.groupBy(*K, BLOCK).agg(*aggs)
+    summary = base.groupBy(*K, BLOCK).agg(*aggs)
     if tail > 1:
         # The last tail-1 rows of each block, taken from the first-level
         # window output, which is already partitioned by key and block.

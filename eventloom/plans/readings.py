@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import running
 from eventloom.operators.changes import apply_changes, table_changes
+from eventloom.operators.ordered import ScanSpec, ordered_scan
 from eventloom.operators.sessions import (
     DROPPED, SESSION, SESSION_START, WATERMARK, gap_sessions, watermark_sessions,
 )
@@ -124,6 +125,16 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return behind.select("seq", "key", "t", F.col(WATERMARK).alias("watermark"), F.col(DROPPED).alias("dropped"))
 
 
+def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each possible watermark delay would cost: how many readings need it, and how many would still be behind."""
+    rows = ordered_scan(readings(spark, data_dir).select("seq", "t", "arrived"), [], ARRIVAL, ScanSpec(max_col="t"))
+    needed = F.greatest(F.col("_prior_max") - F.col("t") + 1, F.lit(0))
+    delays = rows.groupBy(needed.cast("long").alias("delay_ms")).agg(F.count("*").alias("readings"))
+    # Readings that need a longer delay are those before a row in descending order.
+    summed = ordered_scan(delays.withColumn("_down", -F.col("delay_ms")), [], ["_down"], ScanSpec(sum_col="readings"))
+    return summed.select("delay_ms", "readings", (F.col("_sum") - F.col("readings")).alias("behind"))
+
+
 def readings_sessions_labelled_print(
     spark: SparkSession, data_dir: str, label: str = "sessions", out_dir: str | None = None
 ) -> DataFrame:

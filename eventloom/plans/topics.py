@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.events import decode_raw_events, decode_typed_events, utf8_text
 from eventloom.operators import running
 from eventloom.operators.ordered import ScanSpec, ordered_scan
-from eventloom.operators.sessions import SESSION_START, gap_sessions
+from eventloom.operators.sessions import DROPPED, SESSION_START, WATERMARK, gap_sessions, watermark_sessions
 from eventloom.sources.tables import read_table
 from eventloom.sources.topics import ARRIVAL, MESSAGE_ID, TOPIC_SCHEMA, TopicFolderSink, distinct_messages, read_topic_folder, with_arrival
 from eventloom.streaming.etl import decoded, publishing, run_etl, start_reading, store_rejects, stored_rows
@@ -102,6 +102,16 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop(SESSION_START)
 
 
+def device_session_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good raw events behind the 1 ms watermark, and whether 30-minute sessions per producer key drop them."""
+    good = with_arrival(good_raw_events(distinct_messages(raw_messages(spark, data_dir))))
+    good = good.select(*MESSAGE_ID, "key", "event_ms", "_arrival_us").checkpoint()
+    rows = watermark_sessions(good, ["key"], "event_ms", ["_arrival_us", *MESSAGE_ID], DEVICE_SESSION_GAP_MS, 1)
+    behind = rows.where(F.col("event_ms") <= F.col(WATERMARK))
+    return behind.select(
+        *MESSAGE_ID, "key", F.timestamp_millis("event_ms").alias("event_ts"), F.timestamp_millis(WATERMARK).alias("watermark"), F.col(DROPPED).alias("dropped"))
+
+
 def typed_good(messages: DataFrame) -> DataFrame:
     """Strictly decoded good typed messages, with their topic columns."""
     return decode_typed_events(distinct_messages(messages)).where(F.col("_good"))

@@ -33,6 +33,10 @@ class Replay:
         self.folder = folder
         if STAGED not in self.delivered():
             staged = table.withColumn("_slice", range_block(table, order_col, slices))
+            cores = self.spark.sparkContext.defaultParallelism
+            if table.rdd.getNumPartitions() < cores:
+                # A slice has as many files as tasks write it, and each batch as many tasks as files.
+                staged = staged.repartition(cores)
             if last_row:
                 staged = staged.unionByName(self.spark.range(1).select(*[F.lit(v).alias(c) for c, v in last_row.items()], F.lit(slices).alias("_slice")), allowMissingColumns=True)
             staged.write.mode("overwrite").partitionBy("_slice").parquet(f"{folder}/staged")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.streaming.versions import Versions, remove_folder
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 class KeyedState:
@@ -51,7 +51,7 @@ class KeyedState:
     def write(self, rows: DataFrame, batch_id: int, touched: list[int]) -> None:
         """Replace the rows of the touched buckets."""
         spark = rows.sparkSession
-        rows.withColumn("_bucket", self.bucket()).repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
+        rows.withColumn("_bucket", self.bucket()).repartition(self.buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
             f"{self.folder}/rows/batch={batch_id}")
         places = self.places(spark, batch_id)
         removable = self.replaced

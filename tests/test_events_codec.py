@@ -85,3 +85,10 @@ def test_typed_decoder_is_strict(spark):
     got = {bytes(r.value).decode(): r for r in decode_typed_events(df).collect()}
     assert got[good]._good and got[good].status == "1.50"
     assert not any(got[v]._good for v in bad)
+
+
+def test_numbers_keep_their_digits_by_their_place(spark):
+    cases = [('{"status":"1.5","x":{"status":1.50}}', "1.5"), ('{"status":1.50,"x":{"status":1.5}}', "1.50"),
+             ('{"s":"status: 2.50,","status":2.5e0}', "2.5e0"), ('{"status":1.50/* 2.5 */}', "1.50"), ('{"status":01.5}', None)]
+    rows = spark.createDataFrame([(i, text.encode()) for i, (text, _) in enumerate(cases)], "i INT, value BINARY")
+    assert [r.status for r in decode_raw_events(rows).orderBy("i").collect()] == [want for _, want in cases]
