@@ -37,7 +37,7 @@ def decimal_text(col):
     return col.cast("string")
 
 
-def feed_source(feed: DataFrame, work_dir: str, slices: int = 4) -> Replay:
+def feed_source(feed: DataFrame, work_dir: str, slices: int = 2) -> Replay:
     return Replay(feed, "seq", f"{work_dir}/source", slices)
 
 

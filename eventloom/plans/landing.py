@@ -54,7 +54,7 @@ def csv_landing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
-def landed(spark: SparkSession, data_dir: str, work_dir: str, slices: int = 4) -> tuple[Replay, DataFrame]:
+def landed(spark: SparkSession, data_dir: str, work_dir: str, slices: int = 2) -> tuple[Replay, DataFrame]:
     """The landed lines as a stream source, and the valid rows of that stream."""
     lines = landing_lines(spark, data_dir).withColumn("_n", F.xxhash64("file", "line_no"))
     source = Replay(lines, "_n", f"{work_dir}/source", slices)

@@ -134,7 +134,7 @@ def typed_topic_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming jobs
 
-def replay_topic(messages: DataFrame, work_dir: str, slices: int = 4) -> Replay:
+def replay_topic(messages: DataFrame, work_dir: str, slices: int = 2) -> Replay:
     """A topic table as a stream in arrival order, in ``slices`` micro-batches."""
     return Replay(with_arrival(messages), "_arrival_us", f"{work_dir}/source", slices)
 
@@ -193,7 +193,7 @@ def stored_once(spark: SparkSession, messages: DataFrame, work_dir: str) -> Data
     """A topic's messages, each appended once to a stored table."""
     columns = TOPIC_SCHEMA.fieldNames()
     run_once_each(messages, work_dir, StoreBatches(f"{work_dir}/table", *columns), lambda batch: batch.select(*columns))
-    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/table")
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{work_dir}/table").select(*columns)
 
 
 def raw_message_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ def _line_tokens_of(batch: DataFrame) -> DataFrame:
     return explode_tokens(batch, "line", ["line_id"])
 
 
-def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
+def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 2,
                               label: str = "running") -> DataFrame:
     """Running word count over lines streamed in line_id order; state carried per word."""
     body = dict(
@@ -153,7 +153,7 @@ def running_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: s
     return stateful_scan_job(lines, "line_id", body, RUNNING_WORD_SCHEMA, work_dir, slices)
 
 
-def count_window_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 4,
+def count_window_word_count_stream(spark: SparkSession, lines: DataFrame, work_dir: str, slices: int = 2,
                                    size: int = 2, slide: int = 1, label: str = "window") -> DataFrame:
     """Count-window word count over lines streamed in line_id order."""
     def scan(rows, init):

@@ -154,7 +154,7 @@ def stream_topic_folder(spark: SparkSession, folder: str, schema: T.StructType =
     return reader.parquet(folder)
 
 
-def publish_text_stream(spark: SparkSession, values: DataFrame, topic: str, work_dir: str, slices: int = 4) -> str:
+def publish_text_stream(spark: SparkSession, values: DataFrame, topic: str, work_dir: str, slices: int = 2) -> str:
     """Publish a column ``value`` (text) as keyless messages through a stream; return the topic's folder.
 
     ``values`` reaches the stream in ``slices`` micro-batches, each of which is appended to the folder.

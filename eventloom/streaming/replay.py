@@ -27,7 +27,7 @@ class Replay:
     ``last_row`` may give the values of one more row, which is delivered last and alone.
     """
 
-    def __init__(self, table: DataFrame, order_col: str, folder: str, slices: int = 4, last_row: dict[str, int] | None = None):
+    def __init__(self, table: DataFrame, order_col: str, folder: str, slices: int = 2, last_row: dict[str, int] | None = None):
         self.spark = table.sparkSession
         self.schema = table.schema
         self.folder = folder

@@ -86,7 +86,7 @@ def add_totals(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
     return old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def stateful_scan_job(table: DataFrame, replay_col: str, body_args: dict, out_schema: str, work_dir: str, slices: int = 4) -> DataFrame:
+def stateful_scan_job(table: DataFrame, replay_col: str, body_args: dict, out_schema: str, work_dir: str, slices: int = 2) -> DataFrame:
     """Stream ``table`` through a ``StatefulScan`` and return every row it wrote.
 
     ``body_args`` are the ``StatefulScan`` arguments except the folders.  Run again on the same folder, the job goes
@@ -97,7 +97,7 @@ def stateful_scan_job(table: DataFrame, replay_col: str, body_args: dict, out_sc
     return read_if_written(table.sparkSession, f"{work_dir}/out", out_schema)
 
 
-def upsert_job(table: DataFrame, replay_col: str, keys: Sequence[str], aggregate, out_schema: str, work_dir: str, slices: int = 4) -> DataFrame:
+def upsert_job(table: DataFrame, replay_col: str, keys: Sequence[str], aggregate, out_schema: str, work_dir: str, slices: int = 2) -> DataFrame:
     """Stream ``table`` and merge each batch's aggregate into a keyed table."""
     body = UpsertCounts(keys, aggregate, f"{work_dir}/table", out_schema)
     Replay(table, replay_col, f"{work_dir}/source", slices).run_batches(body, f"{work_dir}/checkpoint")
