@@ -40,7 +40,7 @@ _BEGINNING = rf"[^{SPACE}\n{_LATIN}]*[{_LATIN}]*"
 _WORDS = re.compile(rf"\n|{SPACE}*{_BEGINNING}(?:{_OTHER}{_BEGINNING})*")
 #: Longer words are searched without being remembered.
 _LONGEST_REMEMBERED = 40
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 class PieceCoder:
@@ -198,6 +198,11 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def packed(ids: list[int] | None) -> np.ndarray | None:
+    """Ids in 4 bytes each, since a batch holds those of thousands of texts."""
+    return None if ids is None else np.array(ids, np.int32)
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of ``text`` as ``array<int>``."""
 
@@ -205,7 +210,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = coder_for(model)
         for texts in batches:
-            yield texts.map(coder.encode, na_action="ignore")
+            yield texts.map(lambda text: packed(coder.encode(text)), na_action="ignore")
 
     return encode(text)
 
@@ -235,9 +240,12 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = coder_for(model)
         for texts in batches:
-            ids = texts.map(coder.encode, na_action="ignore")
-            exact = [text is None or coder.decode(found) == text for text, found in zip(texts, ids)]
-            yield pd.DataFrame({"piece_ids": ids, "exact": exact})
+            ids, exact = [], []
+            for text in texts:
+                found = None if text is None else coder.encode(text)
+                exact.append(found is None or coder.decode(found) == text)
+                ids.append(packed(found))
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": exact})
 
     coded = read_table(spark, data_dir, "documents").select("doc_id", code("text").alias("c"))
     return coded.select("doc_id", F.size("c.piece_ids").cast("long").alias("n_pieces"), "c.piece_ids", "c.exact")
