@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ _WORDS = re.compile(rf"\n|{SPACE}*{_BEGINNING}(?:{_OTHER}{_BEGINNING})*")
 #: Longer words are searched without being remembered.
 _LONGEST_REMEMBERED = 40
 _REMEMBERED = 200_000
+PART_TEXTS = 200
 
 
 class PieceCoder:
@@ -236,16 +238,22 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
     model = read_model()
 
-    @F.pandas_udf("piece_ids array<int>, exact boolean")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_for(model)
-        for texts in batches:
-            ids, exact = [], []
-            for text in texts:
-                found = None if text is None else coder.encode(text)
-                exact.append(found is None or coder.decode(found) == text)
-                ids.append(packed(found))
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": exact})
-
-    coded = read_table(spark, data_dir, "documents").select("doc_id", code("text").alias("c"))
-    return coded.select("doc_id", F.size("c.piece_ids").cast("long").alias("n_pieces"), "c.piece_ids", "c.exact")
+        for batch in batches:
+            # A batch holds thousands of texts; small parts keep few of their ids at a time.
+            for start in range(0, len(batch), PART_TEXTS):
+                part = batch.slice(start, PART_TEXTS)
+                ids, exact = [], []
+                for text in part.column("text"):
+                    text = text.as_py()
+                    found = None if text is None else coder.encode(text)
+                    exact.append(found is None or coder.decode(found) == text)
+                    ids.append(packed(found))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], ["doc_id", "piece_ids", "exact"])
+
+    coded = docs.mapInArrow(code, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>, exact boolean")
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "exact")
