@@ -1,10 +1,11 @@
 """The main text of web pages: the best-scoring contiguous run of words and tags.
 
 A page is a sequence of words and tags.  Words score positive, tags negative, and the run with the highest
-sum, found in one linear scan, is the content.  Tag weights come from pages that mark their article
-themselves: a tag that is rarer inside articles than outside costs more.  No run crosses the border of an
-outermost article or main element; one inside another is a section of it.  Elements that never hold content (menus, footers, adverts, forms, comments of readers, and so
-on, known by tag, role or class) cost as much as they say, and their text is left out within the run too.
+sum, found in one linear scan, is the core of the content; all of it is the article around that run.  Tag
+weights come from pages that mark their article themselves: a tag that is rarer inside articles than outside
+costs more.  No run crosses the border of an outermost article or main element; one inside another is a
+section of it.  Elements that never hold content (menus, footers, adverts, forms, comments of readers, and so
+on, known by tag, role or class) are left out within the run too.
 
 Results for odd rows: null and empty pages, and pages without content, give an empty text; broken markup
 is read as far as it goes; very long pages are read in full; repeated rows give the same text.
@@ -17,6 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +48,8 @@ BLOCK_TAGS = set("address article blockquote body center dd details div dl dt fi
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr b cite code em i mark q s small span strong sub sup td th u".split())
 ARTICLE_TAGS = {"article", "main"}
+#: Elements that hold an article where no article or main element does.
+CONTAINER_TAGS = {"div", "section", "td"} | ARTICLE_TAGS
 #: Elements that a paragraph cannot hold: their tags end it.
 ENDS_PARAGRAPH = BLOCK_TAGS - set("title button select textarea dialog template noscript iframe svg object".split())
 
@@ -76,8 +80,17 @@ def _aside_kind(tag: str, attributes: str) -> str:
     return kind
 
 
-def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """Parts of a page in order: ``(tag, text, aside)``; one of tag and text is empty.
+class Part(NamedTuple):
+    """A start or end tag, or text between tags; one of ``tag`` and ``text`` is empty."""
+
+    tag: str
+    text: str
+    aside: bool
+    closing: bool = False
+
+
+def read_page(page: str | None) -> Iterator[Part]:
+    """Parts of a page in order.
 
     ``aside`` holds inside elements that never hold content.  Such an element ends at its end tag, at the end
     of the article around it, and, as it may lack an end tag or only look like an aside, where an article
@@ -92,7 +105,7 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
         closing, tag = part[2], (part[3] or "").lower()
         if not tag:
             if not part[1] and not part[0].startswith(("<!", "<?")):
-                yield "", part[0], bool(leaving)
+                yield Part("", part[0], bool(leaving))
             continue
         is_article = tag in ARTICLE_TAGS
         if leaving:
@@ -108,7 +121,7 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
                 ended = not keeps_articles
                 inner += 1
             if not ended:
-                yield "section" if is_article else tag, "", True
+                yield Part("section" if is_article else tag, "", True, bool(closing))
                 continue
             leaving.clear()
         kind = "" if closing or tag in VOID_TAGS or (is_article and not articles) else _aside_kind(tag, part[4])
@@ -125,7 +138,50 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, bool]]:
                     pass
                 border = not articles
             tag = tag if border else "section"
-        yield "section" if leaving and is_article else tag, "", bool(leaving)
+        yield Part("section" if leaving and is_article else tag, "", bool(leaving), bool(closing))
+
+
+def containers(parts: list[Part], run: tuple[int, int]) -> Iterator[tuple[str, int, int]]:
+    """``(tag, start, end)`` of the articles and containers that hold a run, from the inside out."""
+    opened: list[tuple[str, int]] = []
+    for i, part in enumerate(parts):
+        if part.aside or part.tag not in CONTAINER_TAGS:
+            continue
+        if not part.closing:
+            opened.append((part.tag, i))
+        elif any(tag == part.tag for tag, _ in opened):
+            tag = ""
+            while tag != part.tag:
+                tag, start = opened.pop()
+                if start < run[0] and run[1] <= i:
+                    yield tag, start, i
+    for tag, start in reversed(opened):
+        if start < run[0]:
+            yield tag, start, len(parts)
+
+
+def whole_article(parts: list[Part], run: tuple[int, int]) -> tuple[int, int]:
+    """The run extended to the article around it.
+
+    Headings and last lines often stand among tags that cost more than their few words bring.  Without an
+    article or main element, the run grows to the containers around it until one adds mostly links.
+    """
+    around = list(containers(parts, run))
+    article = next((c[1:] for c in around if c[0] in ARTICLE_TAGS), None)
+    if article or not around:
+        return article or run
+    words, links, in_link = [0], [0], False
+    for part in parts:
+        in_link = not part.closing if part.tag == "a" else in_link
+        n = 0 if part.aside else len(part.text.split())
+        words.append(words[-1] + n)
+        links.append(links[-1] + n * in_link)
+    for _, start, end in around:
+        added, linked = (n[run[0]] - n[start] + n[end] - n[run[1]] for n in (words, links))
+        if 2 * linked > added:
+            break
+        run = start, end
+    return run
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -133,7 +189,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     parts = list(read_page(page))
     best = total = 0.0
     start, run = 0, (0, 0)
-    for i, (tag, text, aside) in enumerate(parts):
+    for i, (tag, text, aside, _) in enumerate(parts):
         if aside:
             continue
         total += weights.get(tag, weights[""]) if tag else WORD_SCORE * len(text.split())
@@ -142,7 +198,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         elif total <= 0:
             total, start = 0.0, i + 1
     blocks, block = [], []
-    for tag, text, aside in parts[run[0]:run[1]]:
+    if best > 0:
+        run = whole_article(parts, run)
+    for tag, text, aside, _ in parts[run[0]:run[1]]:
         if tag in BLOCK_TAGS:
             blocks.append("".join(block))
             block = []
@@ -168,7 +226,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
             counts: Counter[tuple[str, bool]] = Counter()
             for page in batch["html"]:
                 inside = False
-                for tag, _, aside in read_page(page):
+                for tag, _, aside, _ in read_page(page):
                     if tag in ARTICLE_TAGS:
                         inside = not inside
                     elif not aside and (tag in BLOCK_TAGS or tag in VOID_TAGS or tag in INLINE_TAGS):

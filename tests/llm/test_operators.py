@@ -211,6 +211,26 @@ def test_main_text_is_the_whole_article(page, want):
     assert main_text.main_text(page, weights) == want
 
 
+@pytest.mark.parametrize("page", [
+    "<div><a>Home</a></div><div><a>News</a></div><article><div><h1>Storm 1</h1></div><div>{}</div><div>The end.</div></article><div>Us</div>",
+    "<div><div><a>Home</a></div><div><h1>Storm 1</h1><div><p>{}</p></div><div>The end.</div></div><div><a>News of today</a></div></div>",
+    "<td><h1>Storm 1</h1><div><div>{}</div></div><p>The end.",
+])
+def test_main_text_keeps_headings_and_last_lines(page):
+    weights = {"": -0.1, "div": -5.0, "article": main_text.BOUNDARY_SCORE}
+    body = " ".join(["rain"] * 40)
+    assert main_text.main_text(page.format(body), weights) == f"Storm 1\n\n{body}\n\nThe end."
+
+
+def test_main_text_of_pages_with_menus_of_divs(spark, tmp_path):
+    page = "<div><div><a>Home</a></div><div><a>News</a></div></div><article><h1>Storm {0}</h1><div>Rain fell on town {0}.</div><p>The end.</p></article>"
+    rows = [(i, "u", page.format(i)) for i in range(50)] + [(50, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.text, r.n_chars) for r in main_text.page_main_text(spark, str(tmp_path)).collect()}
+    want = {i: f"Storm {i}\n\nRain fell on town {i}.\n\nThe end." for i in range(50)} | {50: ""}
+    assert got == {i: (t, len(t)) for i, t in want.items()}
+
+
 def test_url_rules_and_cascade(spark):
     urls = {"http://A.example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"), "x": ("", "", None, "allow"),
             None: ("", "", None, "allow"), "https://spam.net": ("spam.net", "", None, "block"), "s://b.com/de/#a": ("b.com", "/de/", "com/de/", "block"),
