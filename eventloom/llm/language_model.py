@@ -13,6 +13,7 @@ counts too.  The unigram part ``P(w) = (count + 1) / (N + V + 1)`` is computed f
 
 Scale: the filter is cut into shards by the first word of a pair.  A shard has a fixed largest size and is
 sent to the workers in a pass of its own, so a worker never holds more than one, whatever the corpus.
+Entries travel to their part of the filter packed by level, at 8 bytes each.
 Exact counts of the commonest words (a fixed number) travel along; the rarer words of a text are joined.
 
 Results for odd rows: null and empty texts consist of the end token alone; very long texts are scored in
@@ -77,6 +78,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _level(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log2(counts)).astype(np.int32)
+
+
 class CountFilter:
     """A log-frequency Bloom filter in equal segments; all probes of an entry fall into one 64-bit cell."""
 
@@ -97,10 +102,10 @@ class CountFilter:
             bits |= np.uint64(1) << ((spread >> np.uint64(6 * i)) & np.uint64(63))
         return cells.astype(np.int64), bits
 
-    def add(self, kind: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(np.log2(counts)).astype(int)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            np.bitwise_or.at(self.cells, *self._probes(kind, keys[levels >= level], level))
+    def add(self, kind: int, keys: np.ndarray, level: int) -> None:
+        """Enter keys whose counts all have this level."""
+        for at in range(1, level + 1):
+            np.bitwise_or.at(self.cells, *self._probes(kind, keys, at))
 
     def count(self, kind: int, keys: np.ndarray) -> np.ndarray:
         """Estimated counts: 0 for keys that are missing, else the middle of the level."""
@@ -166,19 +171,22 @@ def build_filters(counts: CorpusCounts) -> Iterator[tuple[int, int, CountFilter]
         used = int(size) if shards == 1 else int(mine.agg(levels.alias("n")).first().n or 0)
         segments = 1 + used // SEGMENT_ENTRIES
 
-        @F.pandas_udf("long")
-        def segment_of(kind: pd.Series, key: pd.Series) -> pd.Series:
-            return pd.Series(CountFilter.segment_of(kind.to_numpy().view(np.uint64), key.to_numpy().view(np.uint64), segments).astype(np.int64))
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                keys = batch["key"].to_numpy().view(np.uint64)
+                segment = CountFilter.segment_of(batch["kind"].to_numpy().view(np.uint64), keys, segments).astype(np.int64)
+                groups = pd.Series(keys).groupby([segment, batch["kind"].to_numpy(), _level(batch["n"].to_numpy())])
+                yield pd.DataFrame([(*at, part.to_numpy().tobytes()) for at, part in groups], columns=["segment", "kind", "level", "keys"])
 
         def fill(group: pd.DataFrame) -> pd.DataFrame:
-            made = CountFilter(segments)
-            for kind, part in group.groupby("kind"):
-                made.add(int(kind), part["key"].to_numpy().view(np.uint64), part["n"].to_numpy())
             at = int(group["segment"].iloc[0])
+            made = CountFilter(segments)
+            for (kind, level), part in group.groupby(["kind", "level"])["keys"]:
+                made.add(int(kind), np.frombuffer(b"".join(part), np.uint64), int(level))
             return pd.DataFrame({"segment": [at], "cells": [made.cells[at * SEGMENT_CELLS:(at + 1) * SEGMENT_CELLS].tobytes()]})
 
-        filled = mine.select("kind", "key", "n", segment_of("kind", "key").alias("segment")).groupBy("segment").applyInPandas(
-            fill, "segment long, cells binary")
+        packed = mine.select("kind", "key", "n").mapInPandas(pack, "segment long, kind long, level int, keys binary")
+        filled = packed.groupBy("segment").applyInPandas(fill, "segment long, cells binary")
         whole = CountFilter(segments)
         for row in filled.toLocalIterator():
             start = row.segment * SEGMENT_CELLS

@@ -150,7 +150,9 @@ def test_pairs_seen_once_raise_the_score_of_a_copy(spark):
 def test_count_filter_never_misses():
     keys = np.arange(1, 5_000, dtype=np.uint64) * np.uint64(7919)
     filters = language_model.CountFilter(2)
-    filters.add(language_model.PAIR, keys, np.arange(1, 5_000))
+    levels = np.array([n.bit_length() for n in range(1, 5_000)])
+    for level in range(1, levels.max() + 1):
+        filters.add(language_model.PAIR, keys[levels == level], level)
     assert (filters.count(language_model.PAIR, keys) >= np.arange(1, 5_000) * 0.75).all()
     assert (filters.count(language_model.PAIR, keys + np.uint64(1)) > 0).mean() < 0.01
 
