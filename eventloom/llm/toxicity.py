@@ -1,9 +1,9 @@
 """Toxicity by a weighted pattern grammar over clauses.
 
 Words are read by small transducers.  The first maps a word to a symbol (insult, threat, target,
-negation, reported speech, other) with a weight; the second walks the symbols of one clause and decides
+negation, reported speech, connective, other) with a weight; the second walks the symbols of one clause and decides
 what a match is worth there: an insult aimed at somebody counts more than a bare one, a negated or
-reported insult counts less, and a threat counts only with somebody to suffer it.  A document's evidence
+reported insult counts less, and a threat counts only with somebody near to suffer it.  A document's evidence
 is the sum over its clauses, turned into a probability by a logistic curve.
 
 The general word lists below are a start; most insults are learned.  A word beginning becomes an insult
@@ -36,16 +36,20 @@ THREATS = "kill hurt shoot strangle destroy murder umbringen töten tuer frapper
 TARGETS = "you your he him she her they them du dich dir ihr euch sie tu toi te vous il elle tú ti usted él ella ellos".split()
 NEGATIONS = "not never isn aren wasn don doesn nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
+#: Words that begin a new clause without a mark before them.
+CONNECTIVES = "while when because until before after während wenn weil bevor pendant quand parce mientras cuando porque".split()
 
-#: The clause transducer: state and symbol give the next state.  A negation reaches three words.
-START, AIMED, REPORTED, THREAT = "start", "aimed", "reported", "threat"
+#: The clause transducer: state and symbol give the next state.  A negation and a threat reach three words.
+START, AIMED, REPORTED = "start", "aimed", "reported"
+THREATS_OPEN = ("threat 3", "threat 2", "threat 1")
 CLAUSE = {
-    (START, "target"): AIMED, (START, "report"): REPORTED, (START, "negation"): "negated 3", (START, "threat"): THREAT,
-    (AIMED, "report"): REPORTED, (AIMED, "negation"): "negated 3", (AIMED, "threat"): THREAT,
+    (START, "target"): AIMED, (START, "report"): REPORTED, (START, "negation"): "negated 3", (START, "threat"): "threat 3",
+    (AIMED, "report"): REPORTED, (AIMED, "negation"): "negated 3", (AIMED, "threat"): "threat 3",
+    ("threat 3", "other"): "threat 2", ("threat 2", "other"): "threat 1", ("threat 1", "other"): START,
     ("negated 3", "other"): "negated 2", ("negated 2", "other"): "negated 1", ("negated 1", "other"): START,
 }
 #: What an insult is worth in each state, and a threat once its target is read.
-INSULT_FACTOR = {START: 1.0, AIMED: 1.2, THREAT: 1.2, REPORTED: 0.4, "negated 3": 0.4, "negated 2": 0.4, "negated 1": 0.4}
+INSULT_FACTOR = dict.fromkeys(THREATS_OPEN, 1.2) | {START: 1.0, AIMED: 1.2, REPORTED: 0.4, "negated 3": 0.4, "negated 2": 0.4, "negated 1": 0.4}
 THREAT_WEIGHT = 4.0
 SEED_WEIGHT = 3.0
 
@@ -69,13 +73,13 @@ class ToxicityModel:
 class Reader:
     """Runs the grammar over texts, remembering what each word means."""
 
-    _REMEMBERED = 500_000
+    _REMEMBERED = 100_000
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
         self.longest = max(map(len, stems), default=0)
         self.fixed = {w: (symbol, 0.0) for symbol, words in
-                      (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for w in words}
+                      (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS), ("connective", CONNECTIVES)) for w in words}
         self.fixed |= {w: ("insult", SEED_WEIGHT) for w in INSULTS}
         self.meaning: dict[str, tuple[str, float]] = {}
 
@@ -99,8 +103,10 @@ class Reader:
             symbol, weight = self.read(word)
             if symbol == "insult":
                 evidence += weight * INSULT_FACTOR[state]
-            elif symbol == "target" and state == THREAT:
+            elif symbol == "target" and state in THREATS_OPEN:
                 evidence, state = evidence + THREAT_WEIGHT, AIMED
+            elif symbol == "connective":
+                state = START
             else:
                 state = CLAUSE.get((state, symbol), state)
         return evidence

@@ -268,6 +268,7 @@ def test_grammar_weighs_context():
         "such an idiot", "you are an idiot", "you are not an idiot", "she said what an idiot"))
     assert aimed > plain > negated > 0 and plain > reported
     assert reader.evidence("I will kill you")[0] > 0 == reader.evidence("kill the process")[0]
+    assert reader.evidence("we will hurt all of you")[0] > 0 == reader.evidence("we kill time while you wait")[0]
     assert [reader.evidence(t) for t in ODD] == [(0.0, 0.0)] * len(ODD)
 
 
