@@ -212,7 +212,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = coder_for(model)
         for texts in batches:
-            yield texts.map(lambda text: packed(coder.encode(text)), na_action="ignore")
+            for start in range(0, len(texts), PART_TEXTS):
+                yield texts.iloc[start:start + PART_TEXTS].map(lambda text: packed(coder.encode(text)), na_action="ignore")
 
     return encode(text)
 

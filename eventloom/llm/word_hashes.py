@@ -1,4 +1,4 @@
-"""Stable 64-bit hashes of words, remembered for the life of a worker."""
+"""Words and their stable 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -6,24 +6,9 @@ import numpy as np
 import xxhash
 
 
-class _Remembered(dict):
-    """Hash by word; starts afresh when it is full."""
-
-    _MOST = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self._MOST:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _Remembered()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One hash per word, as unsigned integers."""
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def words_between_spaces(text: str | None) -> list[bytes]:
