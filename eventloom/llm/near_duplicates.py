@@ -24,6 +24,8 @@ share an id are one document.  Rows without an id take the component of an equal
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -42,6 +44,8 @@ BAND = 4
 BASE = 1.02
 #: Twice the log-likelihood that a pair may lose at the threshold and still be verified (over 5 sigma).
 LIKELIHOOD_MARGIN = 30.0
+#: Texts whose shingles a worker returns at a time.
+PART_TEXTS = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SCATTER = np.uint64(0xBF58476D1CE4E5B9)
@@ -147,8 +151,10 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(if_small(nodes), "node", "left_semi")
 
     @F.pandas_udf("array<long>")
-    def shingles(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: shingle_set(text, words).view(np.int64))
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for start in range(0, len(batch), PART_TEXTS):
+                yield batch.iloc[start:start + PART_TEXTS].map(lambda text: shingle_set(text, words).view(np.int64))
 
     unique = (
         texts.select("node", F.explode(shingles("text")).alias("shingle")).groupBy("shingle")

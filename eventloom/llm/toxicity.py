@@ -54,6 +54,7 @@ THREAT_WEIGHT = 4.0
 SEED_WEIGHT = 3.0
 
 DOCUMENTS_PER_CLASS = 10_000
+PART_TEXTS = 100
 LEAST_CONTEXTS = 8
 LEAST_ODDS = math.log(4)
 DEFAULT_CURVE = (-6.0, 4.0, 0.0)
@@ -130,9 +131,12 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     """
 
     @F.pandas_udf("array<struct<before: string, word: string>>")
-    def pairs(texts: pd.Series) -> pd.Series:
-        found = texts.str.lower().map(_WORD.findall)
-        return found.map(lambda words: [{"before": a, "word": b} for a, b in set(zip(["", *words], words))])
+    def pairs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            # The pairs of a text take far more memory than the text, so few texts are expanded at a time.
+            for start in range(0, len(texts), PART_TEXTS):
+                found = texts.iloc[start:start + PART_TEXTS].str.lower().map(_WORD.findall)
+                yield found.map(lambda words: [{"before": a, "word": b} for a, b in set(zip(["", *words], words))])
 
     contexts = sample.select("label", F.explode(pairs("text")).alias("pair")).distinct()
     words = contexts.groupBy("pair.word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
