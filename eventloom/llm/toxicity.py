@@ -1,15 +1,16 @@
-"""Toxicity by a weighted pattern grammar over clauses.
+"""Toxicity by a weighted finite-state grammar over clauses.
 
-Words are read by small transducers.  The first maps a word to a symbol (insult, threat, target,
-negation, reported speech, connective, other) with a weight; the second walks the symbols of one clause and decides
-what a match is worth there: an insult aimed at somebody counts more than a bare one, a negated or
-reported insult counts less, and a threat counts only with somebody near to suffer it.  A document's evidence
-is the sum over its clauses, turned into a probability by a logistic curve.
+A lexicon maps each word to a symbol: insult, threat, target, negation, reported speech and a few more.
+Three transducers rewrite the symbols of a clause one after another.  The first softens what is reported, the
+second softens what is negated, and the third looks for whoever an insult or threat is aimed at.  They are
+composed into a single transducer, which walks a clause once and adds up what it matches: an aimed insult most,
+a bare one less, a softened one hardly anything.  A threat counts only with somebody to suffer it, so
+"we will kill you" is evidence and "we kill time" is not.
 
-The general word lists below are a start; most insults are learned.  A word beginning becomes an insult
-when it turns up in many different contexts of toxic and few contexts of clean labelled documents.
-Counting contexts instead of documents keeps copies of one toxic text from making insults of all its
-words.
+The grammar reads two vocabularies.  The general one below settles what a single clause can say.  The other is
+learned: a word beginning becomes an insult when it turns up in many different contexts of toxic and few
+contexts of clean labelled documents.  Counting contexts instead of documents keeps copies of one toxic text
+from making insults of all its words.  A logistic curve, fitted on labelled documents, weighs both.
 
 Results for odd rows: null and empty texts have no evidence; very long texts are read in full; repeated
 rows score the same.  Without labels of both classes the default curve is used.
@@ -31,38 +32,89 @@ from eventloom.llm.labelled import fit_logistic, id_remainder, labelled_sample,
 from eventloom.sources.tables import read_table
 
 #: General vocabulary of the grammar: English, German, French and Spanish.
-INSULTS = "idiot idiots moron morons imbecile stupid dumb fool scum loser losers worthless pathetic disgusting".split()
-THREATS = "kill hurt shoot strangle destroy murder umbringen töten tuer frapper matar golpear".split()
-TARGETS = "you your he him she her they them du dich dir ihr euch sie tu toi te vous il elle tú ti usted él ella ellos".split()
-NEGATIONS = "not never isn aren wasn don doesn nicht kein keine nie pas jamais nunca jamás".split()
-REPORTS = "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
-#: Words that begin a new clause without a mark before them.
-CONNECTIVES = "while when because until before after während wenn weil bevor pendant quand parce mientras cuando porque".split()
-
-#: The clause transducer: state and symbol give the next state.  A negation and a threat reach three words.
-START, AIMED, REPORTED = "start", "aimed", "reported"
-THREATS_OPEN = ("threat 3", "threat 2", "threat 1")
-CLAUSE = {
-    (START, "target"): AIMED, (START, "report"): REPORTED, (START, "negation"): "negated 3", (START, "threat"): "threat 3",
-    (AIMED, "report"): REPORTED, (AIMED, "negation"): "negated 3", (AIMED, "threat"): "threat 3",
-    ("threat 3", "other"): "threat 2", ("threat 2", "other"): "threat 1", ("threat 1", "other"): START,
-    ("negated 3", "other"): "negated 2", ("negated 2", "other"): "negated 1", ("negated 1", "other"): START,
+LEXICON = {
+    "insult": "idiot idiots moron morons imbecile imbeciles stupid dumb fool fools scum loser losers worthless pathetic disgusting trash "
+              "garbage clown clowns dummkopf arschloch trottel imbécile connard idiota idiotas imbécil estúpido estúpida",
+    "threat": "kill hurt shoot strangle destroy murder stab umbringen töten tuer frapper matar golpear",
+    "threatened": "killed hurt shot strangled destroyed murdered stabbed",
+    "announcement": "will shall going gonna ll",
+    "target": "you your yourself he him his she her they them du dich dir ihr euch sie tu toi te vous il elle tú ti usted él ella ellos",
+    "negation": "not never no isn aren wasn don doesn won nicht kein keine nie pas jamais nunca jamás",
+    "report": "said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió",
+    "harmless": "time process processes thread job server engine lights mood joke",
+    "connective": "while when because until before after während wenn weil bevor pendant quand parce mientras cuando porque",
 }
-#: What an insult is worth in each state, and a threat once its target is read.
-INSULT_FACTOR = dict.fromkeys(THREATS_OPEN, 1.2) | {START: 1.0, AIMED: 1.2, REPORTED: 0.4, "negated 3": 0.4, "negated 2": 0.4, "negated 1": 0.4}
-THREAT_WEIGHT = 4.0
-SEED_WEIGHT = 3.0
+MEANING = {word: symbol for symbol, words in reversed(LEXICON.items()) for word in words.split()}
+
+#: A transducer: state and symbol give the next state and the symbol passed on.  Without an entry the state stays and
+#: the symbol passes.  Each starts in its first state.
+Transducer = dict[tuple[str, str], tuple[str, str]]
+
+REPORTED_SPEECH: Transducer = {
+    ("direct", "report"): ("reported", "other"),
+    ("reported", "insult"): ("reported", "softened insult"),
+    ("reported", "threat"): ("reported", "other"),
+    ("reported", "threatened"): ("reported", "other"),
+    ("reported", "connective"): ("direct", "connective"),
+}
+#: A negation reaches three words.
+NEGATION: Transducer = {("plain", "negation"): ("negated 3", "other")} | {
+    (f"negated {n}", symbol): (f"negated {n - 1}" if n > 1 else "plain", passed)
+    for n in (3, 2, 1) for symbol, passed in (
+        ("insult", "softened insult"), ("threat", "other"), ("threatened", "other"), ("target", "target"), ("other", "other"))
+} | {(f"negated {n}", "connective"): ("plain", "connective") for n in (3, 2, 1)}
+#: A threat waits three words for its target; somebody who "will be" threatened was named before.
+AIM: Transducer = {
+    ("nobody", "target"): ("somebody", "other"),
+    ("somebody", "insult"): ("somebody", "aimed insult"),
+    ("somebody", "announcement"): ("announced", "other"),
+    ("announced", "threatened"): ("somebody", "aimed threat"),
+    ("announced", "insult"): ("somebody", "aimed insult"),
+} | {(state, "threat"): ("threat 3", "other") for state in ("nobody", "somebody", "announced")} | {
+    (f"threat {n}", symbol): after
+    for n in (3, 2, 1) for symbol, after in (
+        ("target", ("somebody", "aimed threat")), ("harmless", ("nobody", "other")), ("connective", ("nobody", "other")),
+        ("other", (f"threat {n - 1}" if n > 1 else "nobody", "other")))
+} | {(state, "connective"): ("nobody", "other") for state in ("somebody", "announced")}
+
+#: What a match is worth, as a multiple of the word's weight.
+WORTH = {"insult": 1.0, "aimed insult": 1.2, "softened insult": 0.2, "aimed threat": 1.2}
 
 DOCUMENTS_PER_CLASS = 10_000
 PART_TEXTS = 100
 LEAST_CONTEXTS = 8
 LEAST_ODDS = math.log(4)
-DEFAULT_CURVE = (-6.0, 4.0, 0.0)
+DEFAULT_CURVE = (-4.0, 0.0, 0.0, 8.0)
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;\n]+")
 
 
+def compose(first: Transducer, second: Transducer, symbols: set[str]) -> Transducer:
+    """The transducer that passes what ``first`` makes of any of ``symbols`` on to ``second``.
+
+    Its states are pairs, written ``first|second``; all that can be reached are listed, the start first.
+    """
+    start = (next(iter(first))[0], next(iter(second))[0])
+    arcs, waiting, seen = {}, [start], {start}
+    while waiting:
+        one, two = state = waiting.pop()
+        for symbol in sorted(symbols):
+            next_one, passed = first.get((one, symbol), (one, symbol))
+            next_two, passed = second.get((two, passed), (two, passed))
+            after = (next_one, next_two)
+            arcs["|".join(state), symbol] = ("|".join(after), passed)
+            if after not in seen:
+                seen.add(after)
+                waiting.append(after)
+    return arcs
+
+
+SYMBOLS = {*LEXICON, "other"}
+CLAUSE = compose(compose(REPORTED_SPEECH, NEGATION, SYMBOLS), AIM, SYMBOLS)
+START = next(iter(CLAUSE))[0]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of insulting word beginnings, and the weights of the calibrating curve."""
@@ -72,54 +124,42 @@ class ToxicityModel:
 
 
 class Reader:
-    """Runs the grammar over texts, remembering what each word means."""
+    """Runs the grammar over texts, with learned insults besides the general vocabulary."""
 
-    _REMEMBERED = 100_000
-
-    def __init__(self, stems: dict[str, float]):
-        self.stems = stems
+    def __init__(self, stems: dict[str, float], clause: Transducer = CLAUSE):
+        self.stems, self.arcs = stems, clause
+        self.heads = {stem[:3] for stem in stems}
         self.longest = max(map(len, stems), default=0)
-        self.fixed = {w: (symbol, 0.0) for symbol, words in
-                      (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS), ("connective", CONNECTIVES)) for w in words}
-        self.fixed |= {w: ("insult", SEED_WEIGHT) for w in INSULTS}
-        self.meaning: dict[str, tuple[str, float]] = {}
-
-    def read(self, word: str) -> tuple[str, float]:
-        """The lexical transducer: symbol and weight of a lower-case word."""
-        known = self.meaning.get(word)
-        if known is None:
-            weight = next((self.stems[word[:n]] for n in range(min(len(word), self.longest), 2, -1) if word[:n] in self.stems), 0.0)
-            known = self.fixed.get(word, ("other", 0.0))
-            if weight > known[1]:
-                known = ("insult", weight)
-            if len(self.meaning) >= self._REMEMBERED:
-                self.meaning.clear()
-            self.meaning[word] = known
-        return known
-
-    def clause(self, words: list[str]) -> float:
-        """Evidence of one clause."""
-        state, evidence = START, 0.0
+
+    def learned(self, word: str) -> float:
+        """Weight of the longest learned beginning of a lower-case word; 0 without one."""
+        if word[:3] not in self.heads:
+            return 0.0
+        return next((self.stems[word[:n]] for n in range(min(len(word), self.longest), 2, -1) if word[:n] in self.stems), 0.0)
+
+    def clause(self, words: list[str], learned: dict[str, float]) -> tuple[float, float]:
+        """Evidence of one clause: from learned insults, and from the general vocabulary."""
+        state, from_learned, general = START, 0.0, 0.0
         for word in words:
-            symbol, weight = self.read(word)
-            if symbol == "insult":
-                evidence += weight * INSULT_FACTOR[state]
-            elif symbol == "target" and state in THREATS_OPEN:
-                evidence, state = evidence + THREAT_WEIGHT, AIMED
-            elif symbol == "connective":
-                state = START
+            symbol = MEANING.get(word)
+            weight = 0.0 if symbol else learned.get(word, 0.0)
+            state, match = self.arcs[state, symbol or ("insult" if weight else "other")]
+            worth = WORTH.get(match, 0.0)
+            if weight:
+                from_learned += weight * worth
             else:
-                state = CLAUSE.get((state, symbol), state)
-        return evidence
+                general += worth
+        return from_learned, general
 
-    def evidence(self, text: str | None) -> tuple[float, float]:
-        """``log(1 + sum)`` over the clauses, and the strongest clause's evidence."""
+    def evidence(self, text: str | None) -> tuple[float, float, float]:
+        """Learned evidence as ``log(1 + x)`` of the sum and of the strongest clause, and the strongest general evidence, at most 1."""
         text = (text or "").lower()
-        read = self.read
-        if not any(read(w)[0] in ("insult", "threat") for w in set(_WORD.findall(text))):
-            return 0.0, 0.0
-        clauses = [self.clause(_WORD.findall(c)) for c in _CLAUSE_END.split(text)]
-        return math.log1p(sum(clauses)), math.log1p(max(clauses))
+        words = set(_WORD.findall(text))
+        learned = {w: weight for w in words if (weight := self.learned(w))}
+        if not learned and not any(MEANING.get(w) in ("insult", "threat", "threatened") for w in words):
+            return 0.0, 0.0, 0.0
+        clauses = [self.clause(_WORD.findall(c), learned) for c in _CLAUSE_END.split(text)]
+        return math.log1p(sum(c[0] for c in clauses)), math.log1p(max(c[0] for c in clauses)), min(1.0, max(c[1] for c in clauses))
 
 
 def learn_stems(sample: DataFrame) -> dict[str, float]:
@@ -130,16 +170,18 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     contexts that are left.
     """
 
-    @F.pandas_udf("array<struct<before: string, word: string>>")
-    def pairs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             # The pairs of a text take far more memory than the text, so few texts are expanded at a time.
-            for start in range(0, len(texts), PART_TEXTS):
-                found = texts.iloc[start:start + PART_TEXTS].str.lower().map(_WORD.findall)
-                yield found.map(lambda words: [{"before": a, "word": b} for a, b in set(zip(["", *words], words))])
-
-    contexts = sample.select("label", F.explode(pairs("text")).alias("pair")).distinct()
-    words = contexts.groupBy("pair.word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+            for start in range(0, len(batch), PART_TEXTS):
+                found = set()
+                for text, label in batch.iloc[start:start + PART_TEXTS].itertuples(index=False):
+                    words = _WORD.findall(text.lower())
+                    found.update((label, a, b) for a, b in zip(["", *words], words) if b not in MEANING)
+                yield pd.DataFrame(list(found), columns=["label", "before", "word"])
+
+    contexts = sample.select("text", "label").mapInPandas(pairs, "label int, before string, word string").distinct()
+    words = contexts.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     totals = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not totals[0] or not totals[1]:
         return {}
@@ -179,7 +221,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column) -> ToxicityM
 
 
 def toxic_evidence(text: Column, stems: dict[str, float]) -> Column:
-    """The two evidence values of :meth:`Reader.evidence` as an array."""
+    """The evidence values of :meth:`Reader.evidence` as an array."""
 
     @F.pandas_udf("array<double>")
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -198,7 +240,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader = Reader(stems)
         for texts in batches:
-            yield pd.Series(logistic(np.array([reader.evidence(t) for t in texts]).reshape(-1, 2), curve))
+            yield pd.Series(logistic(np.array([reader.evidence(t) for t in texts]).reshape(-1, 3), curve))
 
     return score(text)
 

@@ -262,14 +262,43 @@ def test_licence_notices_are_found(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [(500, 1, "MIT"), (500, 3, "All rights reserved")]
 
 
-def test_grammar_weighs_context():
+@pytest.mark.parametrize("text, toxic", [
+    ("You are an idiot", True), ("such an idiot.", True), ("You are not an idiot", False), ("She said he was an idiot", False),
+    ("I will kill you", True), ("we will hurt all of you", True), ("You will be killed", True), ("I will never hurt you", False),
+    ("kill the process", False), ("We kill time while you wait", False), ("I kill time with you", False), ("The storm killed them", False),
+    ("He wrote that they will kill him", False), ("She said so. You are an idiot", True), ("She said so because you are an idiot", True),
+])
+def test_grammar_decides(text, toxic):
+    """Made-up sentences: context, not the word alone, makes the verdict."""
     reader = toxicity.Reader({})
-    plain, aimed, negated, reported = (reader.evidence(t)[0] for t in (
-        "such an idiot", "you are an idiot", "you are not an idiot", "she said what an idiot"))
-    assert aimed > plain > negated > 0 and plain > reported
-    assert reader.evidence("I will kill you")[0] > 0 == reader.evidence("kill the process")[0]
-    assert reader.evidence("we will hurt all of you")[0] > 0 == reader.evidence("we kill time while you wait")[0]
-    assert [reader.evidence(t) for t in ODD] == [(0.0, 0.0)] * len(ODD)
+    assert (toxicity.logistic(np.array([reader.evidence(text)]), list(toxicity.DEFAULT_CURVE))[0] >= 0.5) == toxic
+
+
+def test_learned_insults_pass_through_the_grammar():
+    reader = toxicity.Reader({"blorg": 3.0})
+    aimed, plain, negated, reported = (reader.evidence(t)[0] for t in (
+        "you are a blorgish one", "such a blorg", "that is not a blorg", "she said what a blorg"))
+    assert aimed > plain > negated == reported > 0
+    assert [reader.evidence(t) for t in ODD] == [(0.0, 0.0, 0.0)] * len(ODD)
+
+
+def test_composed_transducer_equals_one_after_the_other():
+    rnd, symbols = random.Random(8), sorted(toxicity.SYMBOLS)
+    parts = (toxicity.REPORTED_SPEECH, toxicity.NEGATION, toxicity.AIM)
+    for _ in range(300):
+        states, state = [next(iter(p))[0] for p in parts], toxicity.START
+        for symbol in rnd.choices(symbols, k=12):
+            state, got = toxicity.CLAUSE[state, symbol]
+            for i, part in enumerate(parts):
+                states[i], symbol = part.get((states[i], symbol), (states[i], symbol))
+            assert (got, state) == (symbol, "|".join(states))
+
+
+def test_toxicity_of_held_out_documents(spark, sf001):
+    scored = toxicity.document_toxicity(spark, sf001).where("held_out")
+    judged = scored.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").groupBy("toxic", "predicted").count()
+    counts = {(r.toxic, r.predicted): r["count"] for r in judged.collect()}
+    assert sum(n for (a, b), n in counts.items() if a == b) >= 0.97 * sum(counts.values())
 
 
 def test_quality_without_labels_keeps_everything(spark):
