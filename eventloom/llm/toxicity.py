@@ -152,14 +152,17 @@ class Reader:
         return from_learned, general
 
     def evidence(self, text: str | None) -> tuple[float, float, float]:
-        """Learned evidence as ``log(1 + x)`` of the sum and of the strongest clause, and the strongest general evidence, at most 1."""
+        """Learned evidence as ``log(1 + x)`` of its sum over all clauses and of its sum per 100 words, and the general
+        evidence of the strongest clause, at most 1."""
         text = (text or "").lower()
-        words = set(_WORD.findall(text))
+        words = _WORD.findall(text)
+        n_words, words = len(words), set(words)
         learned = {w: weight for w in words if (weight := self.learned(w))}
         if not learned and not any(MEANING.get(w) in ("insult", "threat", "threatened") for w in words):
             return 0.0, 0.0, 0.0
         clauses = [self.clause(_WORD.findall(c), learned) for c in _CLAUSE_END.split(text)]
-        return math.log1p(sum(c[0] for c in clauses)), math.log1p(max(c[0] for c in clauses)), min(1.0, max(c[1] for c in clauses))
+        total = sum(c[0] for c in clauses)
+        return math.log1p(total), math.log1p(100 * total / n_words), min(1.0, max(c[1] for c in clauses))
 
 
 def learn_stems(sample: DataFrame) -> dict[str, float]:
