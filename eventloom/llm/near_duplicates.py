@@ -11,11 +11,11 @@ their sets reaches a threshold; a component is everything reachable over links.
    threshold of 0.8 a pair misses all 24 bands with a probability of about 3 in a million.
 4. **Leaders.**  Each bucket's most central class (fewest shingles that nobody else has) is compared with
    the others on full sets.  That links most of a group with one pair per member.
-5. **The rest.**  A class that is not linked to its leader may still be linked to another member.  With
-   the overlaps with the leader known, the overlap of two members is at most the smaller of these plus the
-   smaller number of foreign, non-unique shingles.  Only pairs that could reach the threshold by this
-   bound are formed, which spares a large group from being compared pair by pair.  They are filtered by the
-   likelihood of their registers and then verified on full sets.
+5. **The rest.**  A class that is not linked to its leader may still be linked to another one that was compared
+   with this leader.  Two such classes have enough in common only if they share a shingle outside the leader, or if
+   what each shares with the leader would do alone.  The first kind is found through those shingles, rarest first
+   and only as many as a partner can't do without, so a large group is not compared pair by pair.  The pairs are
+   filtered by the likelihood of their registers and then verified on full sets.
 
 Results for odd rows: a document without words or text is linked with nothing; one with fewer words than
 a shingle has its whole word sequence as its only shingle; very long texts are read in full.  Rows that
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.components import connected_components
@@ -124,8 +124,53 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
             rows.append((len(cached), len(other), len(np.intersect1d(cached, other, assume_unique=True))))
         return pd.DataFrame(rows, columns=["size_a", "size_b", "shared"])
 
-    sides = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return sides.select("a", "b", compare("text_a", "text_b").alias("o")).select("a", "b", "o.*")
+    return _with_texts(pairs, texts).select("a", "b", compare("text_a", "text_b").alias("o")).select("a", "b", "o.*")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs(a, b, ...)`` with the texts ``text_a`` and ``text_b``."""
+    return pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+
+
+def _pairs_beside_leaders(led: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may be linked although one of the two is not linked to the leader of both.
+
+    ``led(a, b, size_b, shared, linked)`` are the classes ``b`` that were compared with a leader ``a``.  A linked pair
+    has at least ``percent`` per cent of either set in common.  What is missing from this in the overlap with the
+    leader must be found outside the leader, which gives the least number ``r`` of common foreign shingles.  In any
+    fixed order of its ``f`` foreign shingles, a class then meets each partner within its first ``f - r + 1``.
+    """
+    unsettled = led.where("not linked").select("a").distinct()
+    led = led.join(if_small(unsettled), "a", "left_semi").withColumn("least", F.ceil(F.expr(f"{percent} * size_b / 100")) - F.col("shared"))
+
+    @F.pandas_udf("array<long>")
+    def foreign(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            for start in range(0, len(left), PART_TEXTS):
+                part = slice(start, start + PART_TEXTS)
+                yield pd.Series([np.setdiff1d(shingle_set(b, words), shingle_set(a, words), assume_unique=True).view(np.int64)
+                                 for a, b in zip(left.iloc[part], right.iloc[part])])
+
+    beside = _with_texts(led, texts).select(
+        "a", "b", "linked", F.greatest("least", F.lit(1)).alias("least"), F.explode(foreign("text_a", "text_b")).alias("shingle")).checkpoint()
+    common = beside.groupBy("a", "shingle").agg(F.count("*").alias("n"), F.bool_and("linked").alias("settled")).where("n > 1 and not settled")
+    own = Window.partitionBy("a", "b")
+    first = (
+        beside.join(common.drop("settled"), ["a", "shingle"])
+        .withColumn("f", F.count("*").over(own)).where("f >= least")
+        .withColumn("place", F.row_number().over(own.orderBy("n", "shingle"))).where("place <= f - least + 1")
+        .select("a", "shingle", "b", "linked").checkpoint()
+    )
+    x, y = first.where("not linked").alias("x"), first.alias("y")
+    meeting = x.join(y, F.expr("x.a = y.a and x.shingle = y.shingle and (x.b < y.b or (y.linked and x.b <> y.b))"))
+
+    # Without a common foreign shingle, both sets lie largely within a leader that is larger.
+    x, y = (led.where(f"100 * shared >= {percent} * size_b").alias(side) for side in "xy")
+    within = x.where("not linked").join(y, F.expr(
+        f"x.a = y.a and (x.b < y.b or (y.linked and x.b <> y.b)) "
+        f"and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.size_b + y.size_b)"))
+    ends = F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")
+    return meeting.select(*ends).unionByName(within.select(*ends)).distinct()
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -169,15 +214,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     members = members.join(leaders.select("bucket", "l.a"), "bucket").where("node <> a").checkpoint()
     led = _overlaps(members.select("a", F.col("node").alias("b")).distinct(), texts, words).checkpoint()
 
-    # What of a member's set lies outside its leader's set and is not its own alone could be shared further.
-    placed = members.join(led.withColumnRenamed("b", "node"), ["a", "node"]).select(
-        "bucket", "node", F.col("n_shingles").alias("n"), "shared", F.expr(linked).alias("linked"),
-        F.greatest(F.col("n_shingles") - F.col("shared") - F.col("own"), F.lit(0)).alias("foreign"),
-    )
-    x, y = placed.where("not linked").alias("x"), placed.alias("y")
-    possible = F.expr(f"{100 + percent} * (least(x.shared, y.shared) + least(x.foreign, y.foreign)) >= {percent} * (x.n + y.n)")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & F.expr("x.node < y.node or (y.linked and x.node <> y.node)") & possible)
-    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    rest = _pairs_beside_leaders(led.withColumn("linked", F.expr(linked)), texts, words, percent)
 
     @F.pandas_udf("boolean")
     def likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:

@@ -62,6 +62,31 @@ def test_near_duplicates_equal_brute_force(spark, seed):
     assert near_duplicate_components(docs.limit(0), 4).count() == 0
 
 
+def test_links_beside_the_centre_of_a_group(spark):
+    """Made-up groups whose members are mostly not linked to one centre, some of them parts of a longer text."""
+    rnd = random.Random(11)
+    base, texts = [f"b{i}" for i in range(120)], []
+    for family in range(12):
+        changed = list(base)
+        for i in rnd.sample(range(120), 4):
+            changed[i] = f"f{family}"
+        for member in range(5):
+            copy = list(changed)
+            copy[rnd.randrange(120)] = f"m{family}.{member}"
+            texts.append(copy)
+    texts += [base[:n] for n in range(88, 121, 4)] + [base[30 - n:] for n in range(0, 31, 6)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    low = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    low[i] = min(low[i], low[j])
+    assert len(set(low)) > 1
+    assert [r.component_id for r in near_duplicate_components(docs, 4).orderBy("doc_id").collect()] == low
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(None, a), (None, a + " more"), (3, b), (3, b), (None, b), (9, c), (7, c + " more"), (7, "alone"), (None, None), (None, None)]
