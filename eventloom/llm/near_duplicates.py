@@ -15,7 +15,8 @@ their sets reaches a threshold; a component is everything reachable over links.
    with this leader.  Two such classes have enough in common only if they share a shingle outside the leader, or if
    what each shares with the leader would do alone.  The first kind is found through those shingles, rarest first
    and only as many as a partner can't do without, so a large group is not compared pair by pair.  The pairs are
-   filtered by the likelihood of their registers and then verified on full sets.
+   filtered by the likelihood of their registers and then verified on full sets.  Pairs that the leaders have
+   joined already are left out.
 
 Results for odd rows: a document without words or text is linked with nothing; one with fewer words than
 a shingle has its whole word sequence as its only shingle; very long texts are read in full.  Rows that
@@ -135,13 +136,15 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _pairs_beside_leaders(led: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` that may be linked although one of the two is not linked to the leader of both.
 
-    ``led(a, b, size_b, shared, linked)`` are the classes ``b`` that were compared with a leader ``a``.  A linked pair
+    ``led(a, b, size_b, shared, linked, own, component)`` are the classes ``b`` that were compared with a leader ``a``,
+    how many shingles nobody else has, and the component that the links to leaders give; pairs inside one are left out.  A linked pair
     has at least ``percent`` per cent of either set in common.  What is missing from this in the overlap with the
     leader must be found outside the leader, which gives the least number ``r`` of common foreign shingles.  In any
     fixed order of its ``f`` foreign shingles, a class then meets each partner within its first ``f - r + 1``.
     """
-    unsettled = led.where("not linked").select("a").distinct()
-    led = led.join(if_small(unsettled), "a", "left_semi").withColumn("least", F.ceil(F.expr(f"{percent} * size_b / 100")) - F.col("shared"))
+    least = F.greatest(F.ceil(F.expr(f"{percent} * size_b / 100")) - F.col("shared"), F.lit(1))
+    open_to_more = led.withColumn("least", least).where("size_b - shared - own >= least").checkpoint()
+    open_to_more = open_to_more.join(if_small(open_to_more.where("not linked").select("a").distinct()), "a", "left_semi")
 
     @F.pandas_udf("array<long>")
     def foreign(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -151,24 +154,24 @@ def _pairs_beside_leaders(led: DataFrame, texts: DataFrame, words: int, percent:
                 yield pd.Series([np.setdiff1d(shingle_set(b, words), shingle_set(a, words), assume_unique=True).view(np.int64)
                                  for a, b in zip(left.iloc[part], right.iloc[part])])
 
-    beside = _with_texts(led, texts).select(
-        "a", "b", "linked", F.greatest("least", F.lit(1)).alias("least"), F.explode(foreign("text_a", "text_b")).alias("shingle")).checkpoint()
+    beside = _with_texts(open_to_more, texts).select(
+        "a", "b", "linked", "component", "least", F.explode(foreign("text_a", "text_b")).alias("shingle")).checkpoint()
     common = beside.groupBy("a", "shingle").agg(F.count("*").alias("n"), F.bool_and("linked").alias("settled")).where("n > 1 and not settled")
     own = Window.partitionBy("a", "b")
     first = (
         beside.join(common.drop("settled"), ["a", "shingle"])
         .withColumn("f", F.count("*").over(own)).where("f >= least")
         .withColumn("place", F.row_number().over(own.orderBy("n", "shingle"))).where("place <= f - least + 1")
-        .select("a", "shingle", "b", "linked").checkpoint()
+        .select("a", "shingle", "b", "linked", "component").checkpoint()
     )
     x, y = first.where("not linked").alias("x"), first.alias("y")
-    meeting = x.join(y, F.expr("x.a = y.a and x.shingle = y.shingle and (x.b < y.b or (y.linked and x.b <> y.b))"))
+    apart = "x.a = y.a and x.component <> y.component and (x.b < y.b or y.linked)"
+    meeting = x.join(y, F.expr(f"{apart} and x.shingle = y.shingle"))
 
     # Without a common foreign shingle, both sets lie largely within a leader that is larger.
     x, y = (led.where(f"100 * shared >= {percent} * size_b").alias(side) for side in "xy")
     within = x.where("not linked").join(y, F.expr(
-        f"x.a = y.a and (x.b < y.b or (y.linked and x.b <> y.b)) "
-        f"and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.size_b + y.size_b)"))
+        f"{apart} and {100 + percent} * least(x.shared, y.shared) >= {percent} * (x.size_b + y.size_b)"))
     ends = F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")
     return meeting.select(*ends).unionByName(within.select(*ends)).distinct()
 
@@ -214,7 +217,10 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     members = members.join(leaders.select("bucket", "l.a"), "bucket").where("node <> a").checkpoint()
     led = _overlaps(members.select("a", F.col("node").alias("b")).distinct(), texts, words).checkpoint()
 
-    rest = _pairs_beside_leaders(led.withColumn("linked", F.expr(linked)), texts, words, percent)
+    led = led.withColumn("linked", F.expr(linked))
+    settled = connected_components(led.where("linked").select("a", "b")).checkpoint()
+    led = led.join(sizes.select(F.col("node").alias("b"), "own"), "b").join(settled.withColumnRenamed("node", "b"), "b", "left")
+    rest = _pairs_beside_leaders(led.withColumn("component", F.coalesce("component", "b")).checkpoint(), texts, words, percent)
 
     @F.pandas_udf("boolean")
     def likely(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -223,9 +229,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     known = classes.select("node", "registers", "n_shingles")
     rest = rest.join(known.toDF("a", "ra", "na"), "a").join(known.toDF("b", "rb", "nb"), "b").where(likely("ra", "rb", "na", "nb"))
-    links = led.where(linked).unionByName(_overlaps(rest.select("a", "b"), texts, words).where(linked))
+    links = _overlaps(rest.select("a", "b"), texts, words).where(linked).select("a", "b")
 
-    found = connected_components(links.select("a", "b"))
+    found = connected_components(links.union(settled.select("node", "component")))
     moved = (
         classes.select("set_key", "node", "copies").join(found, "node", "left")
         .where("copies > 1 or component < node").select("set_key", F.coalesce("component", "node").alias("component"))
