@@ -217,8 +217,16 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     members = members.join(leaders.select("bucket", "l.a"), "bucket").where("node <> a").checkpoint()
     led = _overlaps(members.select("a", F.col("node").alias("b")).distinct(), texts, words).checkpoint()
 
-    led = led.withColumn("linked", F.expr(linked))
-    settled = connected_components(led.where("linked").select("a", "b")).checkpoint()
+    settled = connected_components(led.where(linked).select("a", "b")).checkpoint()
+
+    # Leaders of one component give way to its most central class, so that what a group shares is foreign to nobody.
+    ranked = settled.join(sizes, "node")
+    centres = ranked.groupBy("component").agg(F.min(F.struct(F.col("own") / F.col("n_shingles"), F.col("node").alias("centre"))).alias("c"))
+    centre_of = settled.join(centres, "component").select(F.col("node").alias("a"), "c.centre")
+    led = led.select("a", "b").join(centre_of, "a", "left").select(F.coalesce("centre", "a").alias("a"), "b").where("a <> b").distinct()
+    led = _overlaps(led, texts, words).withColumn("linked", F.expr(linked)).checkpoint()
+    settled = connected_components(settled.select("node", "component").toDF("a", "b").union(led.where("linked").select("a", "b"))).checkpoint()
+
     led = led.join(sizes.select(F.col("node").alias("b"), "own"), "b").join(settled.withColumnRenamed("node", "b"), "b", "left")
     rest = _pairs_beside_leaders(led.withColumn("component", F.coalesce("component", "b")).checkpoint(), texts, words, percent)
 
