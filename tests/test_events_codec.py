@@ -92,3 +92,11 @@ def test_numbers_keep_their_digits_by_their_place(spark):
              ('{"s":"status: 2.50,","status":2.5e0}', "2.5e0"), ('{"status":1.50/* 2.5 */}', "1.50"), ('{"status":01.5}', None)]
     rows = spark.createDataFrame([(i, text.encode()) for i, (text, _) in enumerate(cases)], "i INT, value BINARY")
     assert [r.status for r in decode_raw_events(rows).orderBy("i").collect()] == [want for _, want in cases]
+
+
+def test_filtering_decoded_messages_parses_each_once(spark):
+    messages = spark.createDataFrame([(b'{"status":"ok","event_ts":1}',)], "value BINARY")
+    for decode in (decode_raw_events, decode_typed_events):
+        plan = decode(messages).where("_good").select("status")._jdf.queryExecution().optimizedPlan().toString()
+        # One parse as an object, one more only for texts that hold a closing bracket.
+        assert plan.count("from_json") <= 2, plan
