@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 
 from eventloom.operators.ordered import ScanSpec, ordered_scan
-from eventloom.streaming.runner import merge_state
+from eventloom.streaming.state import replace_keys
 
 
 def _rows(seed=7, n=300):
@@ -58,7 +58,7 @@ def test_scan_with_carried_state_matches_one_pass(spark):
         part = spark.createDataFrame(rows[lo:hi], SCHEMA)
         out, new_state = ordered_scan(part, ["k"], ["seq"], SPEC, init=state, blocks=3, with_state=True)
         got.update(_got(out))
-        state = merge_state(state, new_state, ["k"]).cache()
+        state = replace_keys(state, new_state, ["k"]).cache()
     assert got == want
 
 
