@@ -12,6 +12,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from eventloom.operators import sessions as sessions_module
 from eventloom.operators.sessions import DROPPED, SESSION, WATERMARK, watermark_sessions
 
 
@@ -86,3 +87,24 @@ def test_late_row_inside_open_session_is_kept(spark):
     sessions, dropped, _ = _run(spark, rows, 3, 1, 2)
     assert dropped == {3}
     assert sessions == Counter({("a", 98, 103, 2): 1, ("b", 200, 203, 1): 1})
+
+
+def test_busy_key_is_not_replayed_row_by_row(spark, monkeypatch):
+    # One session of 3000 rows, a third of them late, and old rows that move its start back or miss it.
+    rows = [(i, "hot", 10000 + i - (40 if i % 3 == 0 else 0), 1) for i in range(3000)]
+    rows[5:5] = [(0, "hot", t, 1) for t in (9900, 9930, 9890, 9860, 9920, 9840)]
+    rows = [(i, *row[1:]) for i, row in enumerate(rows)]
+    replayed = []
+    original = sessions_module.replay_segments
+    monkeypatch.setattr(sessions_module, "replay_segments", lambda part, *a: replayed.append(part.count()) or original(part, *a))
+    for delay in (0, 1, 2):
+        want = model(rows, 50, delay)
+        got = _run(spark, rows, 50, delay, 4)
+        assert (got[0], got[1], got[2]) == want
+    assert max(replayed) < 20
+
+
+def test_close_watermark_matches_sequential_model(spark):
+    for seed, gap, delay in [(5, 30, 0), (6, 9, 1), (7, 60, 2), (8, 4, 2)]:
+        rows = _random_rows(seed)
+        assert _run(spark, rows, gap, delay, 5) == model(rows, gap, delay)
