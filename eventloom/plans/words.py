@@ -92,15 +92,20 @@ def count_window_word_count_of(
 
 
 def document_blocks(spark: SparkSession, data_dir: str):
-    """Token blocks by ranges of doc_id, cut at quantiles of the documents table.
+    """Token blocks: ranges of doc_id for the most common words, one block for each other word.
 
-    Computing the ranges on the documents rather than on their tokens saves
-    tokenizing every text one more time.
+    A scan keeps a summary for each word and block, so blocks for every word would make nearly as many
+    summaries as there are tokens.  Words are told by their hashes; two with the same one are
+    only cut alike.
     """
     from eventloom.operators.ordered import default_blocks, range_block
 
     docs = documents(spark, data_dir).select("doc_id")
-    return range_block(docs, "doc_id", default_blocks(docs))
+    blocks = default_blocks(docs)
+    # With as many words as blocks, no other word has more tokens than a block.
+    common = document_word_totals(spark, data_dir).select(F.xxhash64("word"), "count").orderBy(F.desc("count")).limit(blocks)
+    is_common = F.xxhash64("token").isin([row[0] for row in common.collect()])
+    return F.when(is_common, range_block(docs, "doc_id", blocks)).otherwise(F.lit(0))
 
 
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from eventloom.plans import events, readings, words
 
 
@@ -23,3 +25,15 @@ def test_batch_scans_use_no_python(spark, sf001):
                readings.session_sums_all_rows(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_only_common_words_are_cut_into_blocks(spark, tmp_path):
+    # Every text holds "the"; the other words are in two texts far apart.
+    texts = [(i, f"the w{i % 200}") for i in range(400)]
+    spark.createDataFrame(texts, "doc_id BIGINT, text STRING").write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = words.document_tokens(spark, str(tmp_path)).withColumn("block", words.document_blocks(spark, str(tmp_path)))
+    blocks = {r.token: r.n for r in tokens.groupBy("token").agg(F.countDistinct("block").alias("n")).collect()}
+    assert blocks["the"] > 4
+    assert sum(n == 1 for n in blocks.values()) > 180
+    counts = words.document_running_word_count(spark, str(tmp_path)).where("word = 'the'").orderBy("doc_id").collect()
+    assert [r.running_count for r in counts] == list(range(1, 401))
