@@ -7,6 +7,8 @@ order is ``(arrived, seq)``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,14 +134,16 @@ def session_window_counts(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def session_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """As ``session_distinct_counts`` with a HyperLogLog++ distinct count.
+    """As ``session_distinct_counts`` with a HyperLogLog distinct count.
 
     The sessions are exact; only ``distinct_b`` is estimated, with relative
     standard deviation ``rsd``, which keeps the per-session state bounded.
+    A sketch holds a short list while a session has few values, so many small sessions take little memory.
     """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # as a power of two
     kept = replayed_sessions(tagged_rows(spark, data_dir)).where(~F.col(DROPPED))
     return kept.groupBy("c", *SESSION).agg(
-        F.approx_count_distinct("b", rsd).cast("long").alias("distinct_b"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("b", registers)), F.lit(0)).cast("long").alias("distinct_b"),
         F.timestamp_millis(F.max("a") + F.lit(SESSION_GAP_MS)).alias("session_end"),
     ).drop(*SESSION)
 

@@ -50,3 +50,13 @@ def test_reading_replay_delivers_every_row_once_in_arrival_order(spark, sf001):
     spans = replayed.groupby("micro_batch")["arrived"].agg(["min", "max"]).sort_index()
     assert len(spans) > 1
     assert (spans["max"].shift(1).dropna().values <= spans["min"].iloc[1:].values).all()
+
+
+def test_approximate_distinct_counts_keep_small_sketches(spark, sf001):
+    out = tags.session_distinct_counts_approx(spark, sf001)
+    # HyperLogLog++ buffers have their full size from the first value on.
+    assert "approx_count_distinct" not in out._jdf.queryExecution().optimizedPlan().toString()
+    exact = {(r.c, r.session_end): r.distinct_b for r in tags.session_distinct_counts_batch(spark, sf001).collect()}
+    got = {(r.c, r.session_end): r.distinct_b for r in out.collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= max(1, 0.05 * exact[k]) for k in exact)
