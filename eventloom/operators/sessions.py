@@ -34,24 +34,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.operators.ordered import BLOCK, ScanSpec, default_blocks, key_columns, ordered_scan, range_block
+from eventloom.operators.ordered import BLOCK, ScanSpec, common_key_blocks, default_blocks, key_columns, ordered_scan, range_block
 
 SESSION_START = "_session_start"
 
 
 def gap_sessions(
-    df: DataFrame, keys: Sequence[str], time: str, gap: int, *, blocks: int | None = None, block: Column | None = None
+    df: DataFrame, keys: Sequence[str], time: str, gap: int, *, blocks: int | None = None, ranges_of: DataFrame | None = None
 ) -> DataFrame:
     """Add ``_session_start``: the time of the first row of each row's session.
 
     Rows with a null ``time`` are left out.  ``gap`` is in the units of
     ``time``; a row at most ``gap`` after the previous row of its key joins
-    that row's session.  ``block`` may give ``range_block`` of ``time``, computed on a table that is cheaper to read.
+    that row's session.  ``ranges_of`` may give the same rows in a form that is cheaper to read.
     """
     keys = list(keys)
     df = df.where(F.col(time).isNotNull())
-    if block is None:
-        block = range_block(df, time, blocks or default_blocks(df))
+    cut, block = common_key_blocks(df if ranges_of is None else ranges_of, keys, time, blocks or default_blocks(df))
     kcols, K = key_columns(df, keys)
     base = df.select("*", *kcols).withColumn(BLOCK, block)
     w_block = Window.partitionBy(*K, BLOCK).orderBy(time)
@@ -60,7 +59,7 @@ def gap_sessions(
     level1 = level1.withColumn(
         "_local_open", F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > F.lit(gap)), t)
     )
-    summary = level1.groupBy(*K, BLOCK).agg(
+    summary = level1.where(cut).groupBy(*K, BLOCK).agg(
         F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), F.max("_local_open").alias("_blast")
     )
     before = Window.partitionBy(*K).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,9 +71,9 @@ def gap_sessions(
         "_blast_all", F.greatest(F.col("_blast"), F.when(F.col("_first_opens"), F.col("_bmin")))
     )
     summary = summary.withColumn("_ostart", F.max("_blast_all").over(before))
-    joined = level1.join(summary.select(*K, BLOCK, "_first_opens", "_ostart"), [*K, BLOCK])
+    joined = level1.join(summary.select(*K, BLOCK, "_first_opens", "_ostart"), [*K, BLOCK], "left")
     opener = F.when(F.col("_local_open").isNotNull(), t).when(
-        F.col("_prev").isNull() & F.col("_first_opens"), t
+        F.col("_prev").isNull() & F.coalesce("_first_opens", F.lit(True)), t
     )
     joined = joined.withColumn("_open_t", opener)
     # A range frame includes every row with the same time: rows tied in time
@@ -127,7 +126,7 @@ def watermark_sessions(
     marked = ordered_scan(df.withColumn("_behind", t - F.lit(delay)), [], arrival, ScanSpec(max_col="_behind"), blocks=blocks)
     seen = F.greatest(F.col("_prior_max"), F.lit(mark).cast("long"))
     marked = marked.withColumn(WATERMARK, seen).drop("_prior_max", "_pos", "_behind")
-    rows = gap_sessions(marked, keys, time, gap, block=range_block(df, time, blocks or default_blocks(df))).checkpoint()
+    rows = gap_sessions(marked, keys, time, gap, blocks=blocks, ranges_of=df).checkpoint()
 
     # On time: ahead of the watermark by so much that every session it touches is still open.
     on_time = F.col(WATERMARK).isNull() | (t - 1 > F.col(WATERMARK))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventloom.plans import events, readings, words
+from eventloom.plans import events, readings, topics, words
 
 
 def _plan(df) -> str:
@@ -37,3 +37,22 @@ def test_only_common_words_are_cut_into_blocks(spark, tmp_path):
     assert sum(n == 1 for n in blocks.values()) > 180
     counts = words.document_running_word_count(spark, str(tmp_path)).where("word = 'the'").orderBy("doc_id").collect()
     assert [r.running_count for r in counts] == list(range(1, 401))
+
+
+def test_raw_messages_move_once_and_are_not_sorted(spark, sf001):
+    plan = _plan(topics.good_raw_events_once(topics.raw_messages(spark, sf001), "event_ms"))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+
+
+def test_device_sessions_of_a_busy_key(spark, tmp_path):
+    # Made-up messages: one a minute for ten hours with a break of 31 minutes, and one that is delivered twice.
+    minutes = [*range(300), *range(330, 600)]
+    rows = [(b"k", f'{{"status":"s{m % 3}","event_ts":{m * 60000}}}'.encode(), "t", 0, m) for m in [*minutes, 7]]
+    rows += [(None, b'{"event_ts":5}', "t", 1, 0)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    messages.withColumn("timestamp", F.timestamp_seconds("offset")).write.parquet(str(tmp_path / "raw_messages.parquet"))
+    found = topics.device_sessions(spark, str(tmp_path)).select(
+        "key", F.unix_millis("session_start"), F.unix_millis("session_end"), "messages", "distinct_status").collect()
+    minute, gap = 60000, 30 * 60000
+    assert {(r[0] and bytes(r[0]), *r[1:]) for r in found} == {
+        (b"k", 0, 299 * minute + gap, 300, 3), (b"k", 330 * minute, 599 * minute + gap, 270, 3), (None, 5, 5 + gap, 1, 0)}
