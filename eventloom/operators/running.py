@@ -17,10 +17,10 @@ from eventloom.operators.ordered import ScanSpec, ordered_scan, window_total
 
 
 def running_count(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, init=None, with_state=False, blocks=None, block=None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, init=None, with_state=False, blocks=None, block=None, cut=None
 ):
     """Add ``_pos``: the 1-based position of each row within its key."""
-    return ordered_scan(df, keys, order, ScanSpec(), init=init, with_state=with_state, blocks=blocks, block=block)
+    return ordered_scan(df, keys, order, ScanSpec(), init=init, with_state=with_state, blocks=blocks, block=block, cut=cut)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *, init=None, with_state=False, blocks=None):
@@ -33,7 +33,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 def count_window_sum(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, size: int, slide: int,
-    *, init=None, with_state=False, blocks=None, block=None,
+    *, init=None, with_state=False, blocks=None, block=None, cut=None,
 ):
     """Fire a count window at every ``slide``-th row of a key.
 
@@ -43,7 +43,7 @@ def count_window_sum(
     """
     scanned = ordered_scan(
         df, keys, order, ScanSpec(tail_col=value, tail=size), init=init, with_state=with_state, blocks=blocks,
-        block=block,
+        block=block, cut=cut,
     )
     rows, state = scanned if with_state else (scanned, None)
     fired = rows.where(F.col("_pos") % F.lit(slide) == 0).withColumn("_window_sum", window_total(F.col("_window")))

@@ -9,11 +9,12 @@ common words (``eventloom.operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.text import explode_tokens, word_counts
 from eventloom.operators import running
+from eventloom.operators.ordered import common_key_blocks, default_blocks
 from eventloom.sources.tables import labelled, read_lines, read_table, write_lines
 from eventloom.streaming.runner import stateful_scan_job, upsert_job
 from eventloom.workspace import new_run_dir
@@ -70,9 +71,9 @@ def document_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(document_tokens(spark, data_dir))
 
 
-def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str, block=None) -> DataFrame:
+def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str, block=None, cut=None) -> DataFrame:
     """Running count of each word in token order."""
-    scanned = running.running_count(tokens, ["token"], order, block=block)
+    scanned = running.running_count(tokens, ["token"], order, block=block, cut=cut)
     return scanned.select(
         F.col(id_col), F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
         F.col("_pos").alias("running_count"),
@@ -80,45 +81,40 @@ def running_word_count_of(tokens: DataFrame, order: list[str], id_col: str, bloc
 
 
 def count_window_word_count_of(
-    tokens: DataFrame, order: list[str], id_col: str, size: int = 2, slide: int = 1, block=None
+    tokens: DataFrame, order: list[str], id_col: str, size: int = 2, slide: int = 1, block=None, cut=None
 ) -> DataFrame:
     """Tokens in a sliding count window per word: every token weighs 1."""
     weighted = tokens.withColumn("_one", F.lit(1).cast("long"))
-    fired = running.count_window_sum(weighted, ["token"], order, "_one", size, slide, block=block)
+    fired = running.count_window_sum(weighted, ["token"], order, "_one", size, slide, block=block, cut=cut)
     return fired.select(
         F.col(id_col), F.col("pos").cast("int").alias("pos"), F.col("token").alias("word"),
         F.col("_window_sum").alias("window_sum"),
     )
 
 
-def document_blocks(spark: SparkSession, data_dir: str):
-    """Token blocks: ranges of doc_id for the most common words, one block for each other word.
+def document_cut(spark: SparkSession, data_dir: str) -> dict[str, Column]:
+    """How a scan cuts document tokens: whether a token's word is cut, and the token's block."""
+    docs = documents(spark, data_dir).select("doc_id")
+    cut, block = common_key_blocks(document_tokens(spark, data_dir), ["token"], "doc_id", default_blocks(docs), ranges_of=docs)
+    return {"cut": cut, "block": block}
 
-    A scan keeps a summary for each word and block, so blocks for every word would make nearly as many
-    summaries as there are tokens.  Words are told by their hashes; two with the same one are
-    only cut alike.
-    """
-    from eventloom.operators.ordered import default_blocks, range_block
 
-    docs = documents(spark, data_dir).select("doc_id")
-    blocks = default_blocks(docs)
-    # With as many words as blocks, no other word has more tokens than a block.
-    common = document_word_totals(spark, data_dir).select(F.xxhash64("word"), "count").orderBy(F.desc("count")).limit(blocks)
-    is_common = F.xxhash64("token").isin([row[0] for row in common.collect()])
-    return F.when(is_common, range_block(docs, "doc_id", blocks)).otherwise(F.lit(0))
+def document_blocks(spark: SparkSession, data_dir: str) -> Column:
+    """Token blocks: ranges of doc_id for the most common words, one block for each other word."""
+    return document_cut(spark, data_dir)["block"]
 
 
 def document_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of each word over documents in (doc_id, pos) order."""
     return running_word_count_of(
-        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", **document_cut(spark, data_dir)
     )
 
 
 def document_count_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count window of size 2 and slide 1 per word over documents."""
     return count_window_word_count_of(
-        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", block=document_blocks(spark, data_dir)
+        document_tokens(spark, data_dir), ["doc_id", "pos"], "doc_id", **document_cut(spark, data_dir)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from eventloom.operators.ordered import ScanSpec, ordered_scan
+from eventloom.operators.ordered import ScanSpec, common_key_blocks, ordered_scan
 from eventloom.streaming.state import replace_keys
 
 
@@ -74,3 +74,18 @@ def test_global_prior_max_has_no_single_partition_exchange(spark):
             assert "HashAggregate" in lines[i + 1], "\n".join(lines)
     plan = "\n".join(lines)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_only_cut_keys_are_summarised(spark):
+    rows = _rows(seed=5) + [(300 + i, f"rare{i}", i, 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long, t long").repartition(5)
+    cut, block = common_key_blocks(df, ["k"], "seq", 4)
+    assert df.where(cut).select("k").distinct().count() == 4
+    assert df.where(~cut).select(block).distinct().collect() == [(0,)]
+    want = _model(rows, 3)
+    for spec in (ScanSpec(sum_col="v", max_col="t"), ScanSpec(sum_col="v", max_col="t", tail_col="v", tail=3)):
+        out = ordered_scan(df, ["k"], ["seq"], spec, block=block, cut=cut)
+        assert out.columns[:4] == df.columns
+        keys = {r[0]: r[1] for r in rows}
+        got = {r.seq: (r._pos, r._sum, r._prior_max) for r in out.collect() if r.k == keys[r.seq]}
+        assert got == {seq: result[:3] for seq, result in want.items()}
