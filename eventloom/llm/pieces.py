@@ -8,6 +8,7 @@ so memory depends on the longest piece and not on the text.
 
 Where no piece of the vocabulary runs from a word into the space or punctuation after it, the search always
 converges there.  That makes the ids of a word independent of its surroundings, and they are remembered.
+The search of a word that is a remembered one and one piece more only has to look at that piece.
 
 Results for odd rows: null gives null; an empty text has no ids; characters outside the vocabulary become
 bytes; texts without any space are searched through the window.  Decoding restores the text exactly, but
@@ -19,7 +20,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +47,26 @@ _REMEMBERED = 200_000
 PART_TEXTS = 200
 
 
+class Remembered(dict):
+    """Results of ``find`` for short words: those met lately, and those met before them."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.find(word)
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED // 2:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class PieceCoder:
     """Encoder and decoder over the vocabulary of a serialised model."""
 
@@ -57,12 +79,12 @@ class PieceCoder:
         self.independent = all(map(_WORDS.fullmatch, self.ids))
         self.longest = max(map(len, self.ids))
         self.byte_ids = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        #: Beginnings of pieces, and whether each is a whole piece.
-        self.beginnings = {piece[:n]: piece[:n] in self.ids for piece in self.ids for n in range(1, len(piece) + 1)}
         self.grown: dict[str, tuple | None] = {}
         #: For a piece, whether another may follow it; bounded by the pairs of the vocabulary that occur.
-        self.fits: dict[str, dict[str, bool]] = {}
-        self.words: dict[str, bytes] = {}
+        self.fits: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
+        self.pieces = {i: piece for piece, i in self.packed.items()}
+        self.words = Remembered(self.word)
         self.decoded = [b"" if i in special else m.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
         for byte, i in enumerate(self.byte_ids):
             self.decoded[i] = bytes([byte])
@@ -113,64 +135,77 @@ class PieceCoder:
             else:
                 j += 1
 
+    def fits_after(self, last: str, piece: str) -> bool:
+        """Whether ``piece`` may follow ``last``, which is empty at the start of a text."""
+        fit = self.growth(piece) is not None and (not last or self.adjacent(last, piece))
+        self.fits[last][piece] = fit
+        return fit
+
     def search(self, text: str) -> Iterator[str]:
-        """The pieces of ``text``, each as soon as it is certain."""
-        done, before, size = 0, "", len(text)
-        ending = {0: ""}
-        beginnings, longest = self.beginnings, self.longest
-        for start in range(size):
-            last = ending.get(start)
-            if last is not None:
-                last = last or before
-                fits = self.fits.get(last)
-                if fits is None:
-                    fits = self.fits[last] = {}
-                for end in range(start + 1, min(size, start + longest) + 1):
-                    piece = text[start:end]
-                    whole = beginnings.get(piece, end - start == 1)
-                    if whole and end not in ending:
-                        fit = fits.get(piece)
-                        if fit is None:
-                            fit = fits[piece] = self.growth(piece) is not None and (not last or self.adjacent(last, piece))
-                        if fit:
-                            ending[end] = piece
-                    elif piece not in beginnings:
+        """The pieces of ``text``, each as soon as it is certain.
+
+        Only one piece may end at a boundary, so the shorter ones are tried first and the others are left out.
+        """
+        ids, fits, done, length = self.ids, self.fits, 0, 4 * self.longest
+        # For each boundary of the window, the piece that ends there and which pieces may follow it.
+        ending, following = [""], [fits[""]]
+        while done < len(text):
+            window = text[done:done + length]
+            for end in range(len(ending), len(window) + 1):
+                start = end
+                while start:
+                    start -= 1
+                    piece = window[start:end]
+                    fit = following[start].get(piece)
+                    if fit is None and (piece in ids or start == end - 1):
+                        fit = self.fits_after(ending[start], piece)
+                    if fit:
+                        ending.append(piece)
+                        following.append(fits[piece])
                         break
-            if start + 1 == size or start - done >= 4 * self.longest:
-                settled = size if start + 1 == size else self.common_boundary(ending, start + 1, done)
-                path, at = [], settled
-                while at > done:
-                    path.append(ending[at])
-                    at -= len(ending[at])
-                yield from reversed(path)
-                if path:
-                    before, done = path[0], settled
-                    ending = {i: p for i, p in ending.items() if i > done}
-                    ending[done] = ""
-
-    def common_boundary(self, ending: dict[int, str], end: int, done: int) -> int:
-        """The last boundary that every path that can still go on leads through."""
-        open_ends = {i for i in ending if i >= end}
+            at = settled = len(window) if done + len(window) == len(text) else self.common_boundary(ending)
+            path = []
+            while at:
+                path.append(ending[at])
+                at -= len(ending[at])
+            yield from reversed(path)
+            done += settled
+            del ending[:settled], following[:settled]
+            # Without a common boundary the window grows.
+            length = 4 * self.longest if settled else 2 * length
+
+    def common_boundary(self, ending: list[str]) -> int:
+        """The last boundary of the window that every path that can still go on leads through."""
+        open_ends = set(range(max(0, len(ending) - self.longest), len(ending)))
         while len(open_ends) > 1:
             latest = max(open_ends)
             open_ends.remove(latest)
-            open_ends.add(max(done, latest - len(ending[latest])))
+            open_ends.add(max(0, latest - len(ending[latest])))
         return open_ends.pop()
 
     def word(self, word: str) -> bytes:
         """Ids of a word as packed 32-bit integers."""
-        known = self.words.get(word)
-        if known is None:
-            ids: list[int] = []
-            for piece in self.search(word):
-                found = self.ids.get(piece)
-                ids.extend([self.byte_ids[b] for b in piece.encode()] if found is None else [found])
-            known = array("i", ids).tobytes()
-            if len(word) <= _LONGEST_REMEMBERED:
-                if len(self.words) >= _REMEMBERED:
-                    self.words.clear()
-                self.words[word] = known
-        return known
+        return self.lengthened(word) or self.packed_ids(self.search(word))
+
+    def packed_ids(self, pieces: Iterable[str]) -> bytes:
+        ids: list[int] = []
+        for piece in pieces:
+            found = self.ids.get(piece)
+            ids.extend([self.byte_ids[b] for b in piece.encode()] if found is None else [found])
+        return array("i", ids).tobytes()
+
+    def lengthened(self, word: str) -> bytes | None:
+        """Ids of a word that is a remembered one and one piece more, if that piece may end there."""
+        for start in range(len(word) - 1, max(0, len(word) - self.longest - 1), -1):
+            piece = word[start:]
+            if piece in self.ids:
+                known = self.words.get(word[:start])
+                last = known and self.pieces.get(known[-4:])
+                if last:
+                    fit = self.fits[last].get(piece)
+                    if self.fits_after(last, piece) if fit is None else fit:
+                        return known + self.packed[piece]
+        return None
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the model's own library gives them."""
@@ -178,7 +213,7 @@ class PieceCoder:
             return np.empty(0, np.int32)
         text = SPACE + text.replace(" ", SPACE)
         words = _WORDS.findall(text) if self.independent else [text]
-        return np.frombuffer(b"".join(map(self.word, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids from :meth:`encode`."""

@@ -147,6 +147,20 @@ def test_pieces_equal_the_library_and_decode():
         assert coder.decode(ids) == text
 
 
+def test_search_reads_few_parts_of_a_word():
+    class Counted(str):
+        reads = 0
+
+        def __getitem__(self, part):
+            Counted.reads += 1
+            return super().__getitem__(part)
+
+    # Made-up words, which no vocabulary has as a whole.
+    text = Counted("▁thatshly▁anonbleon▁tiontiontion")
+    assert "".join(PieceCoder(read_model()).search(text)) == text
+    assert Counted.reads <= 2.5 * len(text)
+
+
 def test_language_model_counts_are_exact(spark):
     rows = [(i, t) for i, t in _variants(4)]
     docs = spark.createDataFrame(rows, DOCS)
