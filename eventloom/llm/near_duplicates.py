@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.components import connected_components
 from eventloom.llm.row_keys import with_row_keys
-from eventloom.llm.small_side import if_small
+from eventloom.llm.small_side import if_small, is_small
 from eventloom.llm.word_hashes import word_hashes, words_between_spaces
 from eventloom.sources.tables import read_table
 
@@ -196,7 +196,9 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     crowded = banded.groupBy("bucket").count().where("count > 1")
     members = banded.join(crowded, "bucket", "left_semi").checkpoint()
     nodes = members.select("node").distinct().checkpoint()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(if_small(nodes), "node", "left_semi")
+    # Tables with a row for each node, or fewer, are as small as the nodes.
+    small = F.broadcast if is_small(nodes) else lambda per_node: per_node
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(small(nodes), "node", "left_semi")
 
     @F.pandas_udf("array<long>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -209,10 +211,10 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     )
     sizes = (
-        classes.select("node", "n_shingles").join(nodes, "node", "left_semi").join(unique, "node", "left").na.fill(0, ["own"])
+        classes.select("node", "n_shingles").join(small(nodes), "node", "left_semi").join(unique, "node", "left").na.fill(0, ["own"])
         .checkpoint()
     )
-    members = members.join(sizes, "node")
+    members = members.join(small(sizes), "node")
     leaders = members.groupBy("bucket").agg(F.min(F.struct(F.col("own") / F.col("n_shingles"), F.col("node").alias("a"))).alias("l"))
     members = members.join(leaders.select("bucket", "l.a"), "bucket").where("node <> a").checkpoint()
     led = _overlaps(members.select("a", F.col("node").alias("b")).distinct(), texts, words).checkpoint()
@@ -220,14 +222,14 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     settled = connected_components(led.where(linked).select("a", "b")).checkpoint()
 
     # Leaders of one component give way to its most central class, so that what a group shares is foreign to nobody.
-    ranked = settled.join(sizes, "node")
+    ranked = settled.join(small(sizes), "node")
     centres = ranked.groupBy("component").agg(F.min(F.struct(F.col("own") / F.col("n_shingles"), F.col("node").alias("centre"))).alias("c"))
-    centre_of = settled.join(centres, "component").select(F.col("node").alias("a"), "c.centre")
-    led = led.select("a", "b").join(centre_of, "a", "left").select(F.coalesce("centre", "a").alias("a"), "b").where("a <> b").distinct()
+    centre_of = settled.join(small(centres), "component").select(F.col("node").alias("a"), "c.centre")
+    led = led.select("a", "b").join(small(centre_of), "a", "left").select(F.coalesce("centre", "a").alias("a"), "b").where("a <> b").distinct()
     led = _overlaps(led, texts, words).withColumn("linked", F.expr(linked)).checkpoint()
     settled = connected_components(settled.select("node", "component").toDF("a", "b").union(led.where("linked").select("a", "b"))).checkpoint()
 
-    led = led.join(sizes.select(F.col("node").alias("b"), "own"), "b").join(settled.withColumnRenamed("node", "b"), "b", "left")
+    led = led.join(small(sizes.select(F.col("node").alias("b"), "own")), "b").join(small(settled.withColumnRenamed("node", "b")), "b", "left")
     rest = _pairs_beside_leaders(led.withColumn("component", F.coalesce("component", "b")).checkpoint(), texts, words, percent)
 
     @F.pandas_udf("boolean")

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 MOST_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(keys: DataFrame) -> bool:
+    """Whether ``keys`` has at most a million rows.  They are counted, so they should be cheap to read."""
+    return keys.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS
+
+
 def if_small(keys: DataFrame) -> DataFrame:
     """``keys`` marked for broadcast if it has at most a million rows; else left to a shuffled join.
 
     ``keys`` is counted, so it should be cheap to read, and hold a few narrow columns.
     """
-    return F.broadcast(keys) if keys.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if is_small(keys) else keys

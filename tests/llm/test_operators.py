@@ -104,6 +104,15 @@ def test_components_of_a_long_path(spark):
     assert got == {i: 0 for i in range(41)} | {50: 50, 60: 50}
 
 
+def test_components_that_are_settled_take_no_more_rounds(spark, monkeypatch):
+    edges = spark.createDataFrame([(5, 1), (1, 7), (7, 1), (6, 2), (3, 3), (None, 4)], "a long, b long")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda frame, *args: stored.append(1) or checkpoint(frame, *args))
+    got = sorted(map(tuple, connected_components(edges).collect()))
+    assert got == [(1, 1), (2, 2), (5, 1), (6, 2), (7, 1)]
+    assert len(stored) == 1
+
+
 def test_contamination_equals_word_windows(spark, monkeypatch):
     words = [f"q{i}" for i in range(60)]
     items = [(1, " ".join(words[:20])), (2, "Short, item!"), (3, " ".join(words[25:38])), (4, None), (5, "..."), (2, "Short, item!")]
