@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventloom.functions.events import decode_raw_events, decode_typed_events, typed_event_json
+from eventloom.functions.events import _keep_digits, decode_raw_events, decode_typed_events, typed_event_json
 
 RAW = [
     ('{"status":"ok","direction":"in","event_ts":1500}', ("ok", "in", 1500)),
@@ -100,3 +100,15 @@ def test_filtering_decoded_messages_parses_each_once(spark):
         plan = decode(messages).where("_good").select("status")._jdf.queryExecution().optimizedPlan().toString()
         # One parse as an object, one more only for texts that hold a closing bracket.
         assert plan.count("from_json") <= 2, plan
+
+
+def test_only_numbers_that_parsing_rewrites_are_quoted(spark):
+    texts = {
+        '{"n":5,"t":"2020-01-01T12:30:45.250Z"}': '{"n":5,"t":"2020-01-01T12:30:45.250Z"}',
+        '{"n":1.50,"t":"12:30:45.250Z"}': '{"n":"1.50","t":"12:30:45.250Z"}',
+        '{"n":-0,"t":"1.5"}': '{"n":"-0","t":"1.5"}',
+        '[1e3]': '["1e3"]',
+        '{"n": 12345678901234567890 }': '{"n": "12345678901234567890" }',
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", _keep_digits(F.col("t")).alias("kept"))
+    assert dict(map(tuple, rows.collect())) == texts
