count_window_word_count: summarise blocks from the rows a scan has sorted

Symptom: the job shuffled and sorted the tokens of a micro-batch again to count them by block and to find the last ones of a block, and worked out the carried state twice.
Evidence: over ten times the text lines of sf0.1, its plans held 51 exchanges, 49 sorts and 16 sort-merge joins, and 869 MB were shuffled.
Fix: the last row of a block already has the block's count, sum and last values, so it is the summary; a separate aggregate, a join and a second window are gone. The new state is kept while old and new rows are put together.
Effect: at 1 GB of input CPU 3557 -> 2575 s, shuffle 7.35 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 11.09 -> 8.41 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 16311 -> 11427 s, shuffle 37.30 -> 27.48 GB, spill 0.00 -> 0.00 GB, read 64.12 -> 47.91 GB, longest task 79 -> 76 s, peak JVM execution memory of a task 545 -> 403 MB; with hot keys, at 1 GB of input CPU 3538 -> 2716 s, shuffle 7.35 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 8.41 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -194,7 +194,8 @@ def ordered_scan(
     w_block = Window.partitionBy(*K, BLOCK).orderBy(*order)
     upto_here = w_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A key column can be told from its stand-ins, so the rows to be sorted needn't hold it twice.
-    spare = [] if tail else [k for i, k in enumerate(keys) if f"{KEY}n{i}" in K and k not in (*order, spec.sum_col, spec.max_col)]
+    spare = [k for i, k in enumerate(keys) if f"{KEY}n{i}" in K and k not in (*order, spec.sum_col, spec.max_col, spec.tail_col)]
+    restored = {k: F.when(~F.col(f"{KEY}n{i}"), F.col(f"{KEY}{i}")) for i, k in enumerate(keys) if k in spare}
     level1 = base.drop(*spare).withColumn("_lpos", F.row_number().over(w_block))
     if spec.sum_col:
         level1 = level1.withColumn("_lsum", F.sum(F.col(spec.sum_col)).over(upto_here))
@@ -215,37 +216,25 @@ def ordered_scan(
             "_lwin", F.collect_list(F.struct(F.col(spec.tail_col).cast("long").alias("v"))).over(w_tail)
         )
 
-    # One summary row per (key, block), aggregated from the input itself: partial
-    # sums leave little to shuffle, and nothing has to be sorted.
-    aggs = [F.count(F.lit(1)).alias("_bn")]
-    if spec.sum_col:
-        aggs.append(F.sum(F.col(spec.sum_col)).alias("_bsum"))
-    if spec.max_col:
-        aggs.append(F.max(F.col(spec.max_col)).alias("_bmax"))
     summarised = (lambda rows: rows) if cut is None else (lambda rows: rows.where(cut))
-    summary = summarised(base).groupBy(*K, BLOCK).agg(*aggs)
     if tail > 1:
-        # The last tail-1 rows of each block, taken from the first-level
-        # window output, which is already partitioned by key and block.
-        w_count = Window.partitionBy(*K, BLOCK)
-        tails = (
-            summarised(level1).withColumn("_bcount", F.count(F.lit(1)).over(w_count))
-            .where(F.col("_lpos") > F.col("_bcount") - (tail - 1))
-            .groupBy(*K, BLOCK)
-            .agg(
-                F.transform(
-                    F.array_sort(
-                        F.collect_list(
-                            F.struct(F.col("_lpos").alias("p"), F.col(spec.tail_col).cast("long").alias("v"))
-                        )
-                    ),
-                    lambda e: F.struct(e["v"].alias("v")),
-                ).alias("_btail")
-            )
-        )
-        summary = summary.join(tails, [*K, BLOCK])
-    elif tail == 1:
-        summary = summary.withColumn("_btail", F.array().cast("array<struct<v:bigint>>"))
+        # One summary row per (key, block): its last row, whose window and running results reach back over the block.
+        # It needs the same shuffle as the scan's own rows, so one can serve both.
+        last = {"_bn": F.col("_lpos"), "_btail": _last_n(F.col("_lwin"), tail - 1), "_bnext": F.lead("_lpos").over(w_block)}
+        if spec.sum_col:
+            last["_bsum"] = F.col("_lsum")
+        if spec.max_col:
+            last["_bmax"] = F.max(F.col(spec.max_col)).over(upto_here)
+        summary = summarised(level1.withColumns(restored)).withColumns(last).where("_bnext is null")
+    else:
+        # One summary row per (key, block), aggregated from the input itself: partial
+        # sums leave little to shuffle, and nothing has to be sorted.
+        aggs = [F.count(F.lit(1)).alias("_bn")]
+        if spec.sum_col:
+            aggs.append(F.sum(F.col(spec.sum_col)).alias("_bsum"))
+        if spec.max_col:
+            aggs.append(F.max(F.col(spec.max_col)).alias("_bmax"))
+        summary = summarised(base).groupBy(*K, BLOCK).agg(*aggs)
     summary = _normalise_summary(summary, spec, tail, K)
 
     if init is not None:
@@ -291,8 +280,7 @@ def ordered_scan(
         )
     drop = [c for c in out.columns if c.startswith("_l") or c.startswith("_o")] + K + [BLOCK]
     added = [c for c in out.columns if c not in (*df.columns, *drop)]
-    restored = {k: F.when(~F.col(f"{KEY}n{i}"), F.col(f"{KEY}{i}")).alias(k) for i, k in enumerate(keys) if k in spare}
-    out = out.select(*[restored.get(c, F.col(f"`{c}`")) for c in df.columns if c not in drop], *added)
+    out = out.select(*[restored[c].alias(c) if c in restored else F.col(f"`{c}`") for c in df.columns if c not in drop], *added)
 
     if not with_state:
         return out
@@ -303,7 +291,7 @@ def _normalise_summary(summary: DataFrame, spec: ScanSpec, tail: int, K: list[st
     cols = [F.col(c) for c in K] + [F.col(BLOCK), F.col("_bn").cast("long").alias("_bn")]
     cols.append((F.col("_bsum") if spec.sum_col else F.lit(None)).cast("long").alias("_bsum"))
     cols.append((F.col("_bmax") if spec.max_col else F.lit(None)).cast("long").alias("_bmax"))
-    if tail >= 1:
+    if tail > 1:
         cols.append(F.col("_btail").cast("array<struct<v:bigint>>").alias("_btail"))
     else:
         cols.append(F.array().cast("array<struct<v:bigint>>").alias("_btail"))

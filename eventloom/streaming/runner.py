@@ -56,7 +56,10 @@ class StatefulScan:
             if self.print_dir and self.print_line:
                 self.print_line(result).write.mode("overwrite").option("lineSep", "\n").text(f"{self.print_dir}/batch_id={batch_id}")
             result.unpersist()
+            # Both the new rows and the choice of old ones to keep read the state.
+            state = state.persist()
             self.state.write(replace_keys(before, state, keys), batch_id, touched)
+            state.unpersist()
         finally:
             rows.unpersist()
 

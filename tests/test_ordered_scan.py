@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from eventloom.operators.ordered import ScanSpec, common_key_blocks, ordered_scan
 from eventloom.streaming.state import replace_keys
 
@@ -76,6 +78,28 @@ def test_global_prior_max_has_no_single_partition_exchange(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_a_count_window_shuffles_its_rows_once(spark):
+    df = spark.range(1000).selectExpr("id AS seq", "CAST(id % 7 AS STRING) AS k", "id % 5 AS v").repartition(3)
+    out = ordered_scan(df, ["k"], ["seq"], ScanSpec(tail_col="v", tail=3), blocks=4)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_block = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "_scan_block" in line]
+    assert len([line for line in by_block if "ReusedExchange" not in line]) == 1 < len(by_block), plan
+
+
+def test_summaries_of_blocks_hold_nulls_and_ties(spark):
+    rows = [(0, None, None, 5), (1, None, None, 9), (1, None, None, 9), (2, "", None, 3), (3, None, 4, 1), (4, "", 2, 8), (5, None, None, 2)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert ordered_scan(df.limit(0), ["k"], ["seq"], SPEC, block=F.col("seq")).count() == 0
+    for ties, priors in (("rows", [None, 5, 9, None, 9, 3, 9]), ("range", [None, 5, 5, None, 9, 3, 9])):
+        spec = ScanSpec(sum_col="v", max_col="t", max_ties=ties, tail_col="v", tail=2)
+        got = ordered_scan(df, ["k"], ["seq"], spec, block=F.col("seq")).orderBy("seq", "_pos").collect()
+        assert [(r.seq, r.k, r.v, r.t) for r in got] == rows
+        assert [r._prior_max for r in got] == priors
+        assert [(r._pos, r._sum) for r in got] == [(1, None), (2, None), (3, None), (1, None), (4, 4), (2, 2), (5, 4)]
+        assert [[e.v for e in r._window] for r in got] == [[None], [None, None], [None, None], [None], [None, 4], [None, 2], [4, None]]
+
+
 def test_only_cut_keys_are_summarised(spark):
     rows = _rows(seed=5) + [(300 + i, f"rare{i}", i, 0) for i in range(200)]
     df = spark.createDataFrame(rows, "seq long, k string, v long, t long").repartition(5)
