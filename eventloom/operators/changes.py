@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _marked(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    return rows.select(*columns, F.lit(name).alias("_from"))
+# Where a row comes from.  These are numbers, since rows can't be aggregated by hash if texts are compared.
+OLD, NEW = 0, 1
+ADDED, TABLE, WITHDRAWN = 0, 1, 2
+
+
+def _marked(rows: DataFrame, columns: list[str], origin: int) -> DataFrame:
+    return rows.select(*columns, F.lit(origin).alias("_from"))
 
 
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -17,9 +22,9 @@ def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     whole rows compares them, so no column has to be a key and no key can be hot.
     """
     columns = old.columns
-    both = _marked(old, columns, "old").unionByName(_marked(new, columns, "new"))
+    both = _marked(old, columns, OLD).unionByName(_marked(new, columns, NEW))
     sides = both.groupBy(*columns).agg(F.min("_from").alias("_least"), F.max("_from").alias("_most"))
-    return sides.where("_least = _most").select((F.col("_least") == "new").alias("is_add"), *columns)
+    return sides.where("_least = _most").select((F.col("_least") == NEW).alias("is_add"), *columns)
 
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -28,8 +33,7 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     A row to add that is there already stays once, so applying changes again changes nothing.
     """
     columns = table.columns
-    state = F.when(F.col("is_add"), "added").otherwise("withdrawn")
-    both = _marked(table, columns, "table").unionByName(changes.select(*columns, state.alias("_from")))
-    # In the alphabet, "added" precedes "table" and "withdrawn" follows it.
+    state = F.when(F.col("is_add"), ADDED).otherwise(WITHDRAWN)
+    both = _marked(table, columns, TABLE).unionByName(changes.select(*columns, state.alias("_from")))
     sides = both.groupBy(*columns).agg(F.min("_from").alias("_least"), F.max("_from").alias("_most"))
-    return sides.where("_least = 'added' or _most = 'table'").select(*columns)
+    return sides.where((F.col("_least") == ADDED) | (F.col("_most") == TABLE)).select(*columns)

@@ -50,16 +50,20 @@ def gap_sessions(
     """
     keys = list(keys)
     df = df.where(F.col(time).isNotNull())
-    cut, block = common_key_blocks(df if ranges_of is None else ranges_of, keys, time, blocks or default_blocks(df))
+    cheap = df if ranges_of is None else ranges_of.where(F.col(time).isNotNull())
+    cut, block = common_key_blocks(cheap, keys, time, blocks or default_blocks(df))
     kcols, K = key_columns(df, keys)
-    base = df.select("*", *kcols).withColumn(BLOCK, block)
     w_block = Window.partitionBy(*K, BLOCK).orderBy(time)
     t = F.col(time)
-    level1 = base.withColumn("_prev", F.lag(t).over(w_block))
-    level1 = level1.withColumn(
-        "_local_open", F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > F.lit(gap)), t)
-    )
-    summary = level1.where(cut).groupBy(*K, BLOCK).agg(
+
+    def opened(rows: DataFrame) -> DataFrame:
+        """Rows with their block, the time before theirs in it, and their own time if they open a session there."""
+        placed = rows.select("*", *kcols).withColumn(BLOCK, block).withColumn("_prev", F.lag(t).over(w_block))
+        return placed.withColumn("_local_open", F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > F.lit(gap)), t))
+
+    level1 = opened(df)
+    # Chosen before they are sorted, so only the rows of common keys are brought together a second time.
+    summary = opened(cheap.where(cut)).groupBy(*K, BLOCK).agg(
         F.min(time).alias("_bmin"), F.max(time).alias("_bmax"), F.max("_local_open").alias("_blast")
     )
     before = Window.partitionBy(*K).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -140,7 +144,7 @@ def watermark_sessions(
     calm = flagged.where(F.col("_meets").isNull()).drop("_meets").withColumns(
         {SEGMENT: F.lit(-1).cast("long"), DROPPED: F.lit(False), SESSION_ID: F.lit(0).cast("long")})
     # Rows that may meet carried sessions are replayed together with them, as the null session of their key.
-    late = flagged.where(F.col("_meets").isNotNull()).withColumn(SESSION_START, F.when(~F.col("_meets"), F.col(SESSION_START))).drop("_meets")
+    late = flagged.where(F.col("_meets").isNotNull()).withColumn(SESSION_START, F.when(~F.col("_meets"), F.col(SESSION_START))).drop("_meets").checkpoint()
     if carried is None and delay <= ONE_OPEN_DELAY:
         return calm.unionByName(_joined(late, keys, time, gap, arrival))
     return calm.unionByName(_replayed(late, keys, time, gap, arrival, carried), allowMissingColumns=True)
@@ -158,7 +162,6 @@ def _joined(late: DataFrame, keys: list[str], time: str, gap: int, arrival: list
     rows above, unless older rows have moved it; only rows before it are replayed, to see which of them did.
     """
     groups, t, mark = [*keys, SESSION_START], F.col(time), F.col(WATERMARK)
-    late = late.checkpoint()
     block = range_block(late, arrival[0], default_blocks(late))
     latest = ordered_scan(late, groups, arrival, ScanSpec(max_col=time), block=block).drop("_pos")
     last = F.col("_prior_max")

@@ -19,6 +19,13 @@ def test_changes_turn_one_table_into_the_other_however_often_applied(spark):
     assert len(twice) == len(new) and {tuple(r) for r in twice} == new
 
 
+def test_changes_are_found_and_applied_without_sorting(spark):
+    before, after = (spark.createDataFrame([(1, None), (n, "a")], "n INT, s STRING") for n in (2, 3))
+    changes = table_changes(before, after)
+    for found in (changes, apply_changes(before, changes)):
+        assert "Sort" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_corrected_sessions_are_the_complete_ones(spark, tmp_path):
     rows = [(s, k, t, v, s) for s, k, t, v in _random_rows(9, 300)]
     spark.createDataFrame(rows, readings.READINGS_SCHEMA).write.parquet(f"{tmp_path}/keyed_readings.parquet")

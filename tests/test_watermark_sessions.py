@@ -10,10 +10,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventloom.operators import sessions as sessions_module
-from eventloom.operators.sessions import DROPPED, SESSION, WATERMARK, watermark_sessions
+from eventloom.operators.sessions import DROPPED, SESSION, WATERMARK, gap_sessions, watermark_sessions
 
 
 def model(rows, gap, delay):
@@ -108,3 +109,12 @@ def test_close_watermark_matches_sequential_model(spark):
     for seed, gap, delay in [(5, 30, 0), (6, 9, 1), (7, 60, 2), (8, 4, 2)]:
         rows = _random_rows(seed)
         assert _run(spark, rows, gap, delay, 5) == model(rows, gap, delay)
+
+
+def test_gap_sessions_read_costly_rows_once(spark):
+    rows = [(k, t) for k in ("a", "b", None) for t in (0, 2, 2, 9, 12, 30)] + [("a", None), (None, None), ("c", 5)]
+    cheap = spark.createDataFrame(rows, "k STRING, t BIGINT")
+    found = gap_sessions(cheap.repartition(7), ["k"], "t", 3, blocks=2, ranges_of=cheap)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Repartition 7") == 1
+    starts = {0: 0, 2: 0, 9: 9, 12: 9, 30: 30, 5: 5}
+    assert sorted(map(str, found.collect())) == sorted(str(Row(k=k, t=t, _session_start=starts[t])) for k, t in rows if t is not None)
