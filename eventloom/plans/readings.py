@@ -108,9 +108,9 @@ def sessions_streamed(rows: DataFrame, work_dir: str, slices: int = 2, label: st
     return sessions
 
 
-def session_sums(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def session_sums(spark: SparkSession, data_dir: str, work_dir: str | None = None, label: str | None = "sessions") -> DataFrame:
     """Session sums per key, readings streamed in arrival order, late rows dropped, all closed at the end."""
-    return sessions_streamed(readings(spark, data_dir), work_dir or new_run_dir(spark, "session_sums"))
+    return sessions_streamed(readings(spark, data_dir), work_dir or new_run_dir(spark, "session_sums"), label=label)
 
 
 def session_sums_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def readings_sessions_labelled_print(
 ) -> DataFrame:
     """Session sums printed as ``label> (key,sum)`` lines, written and read back."""
     out_dir = out_dir or new_run_dir(spark, "readings_sessions_print")
-    sessions = session_sums(spark, data_dir)
+    sessions = session_sums(spark, data_dir, label=None)
     write_lines(sessions.select(labelled(label, F.col("key"), F.col("value_sum")).alias("line")), f"{out_dir}/lines")
     return read_lines(spark, f"{out_dir}/lines")
 

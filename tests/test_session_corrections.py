@@ -35,6 +35,17 @@ def test_corrected_sessions_are_the_complete_ones(spark, tmp_path):
     assert corrected == {tuple(r) for r in readings.session_sums_all_rows(spark, str(tmp_path)).drop("readings").collect()}
 
 
+def test_printed_sessions_are_written_once(spark, tmp_path, monkeypatch):
+    rows = [(0, "a", 0, 1, 0), (1, None, 1, 5, 1), (2, "a", 2, 3, 2), (3, "a", 90, 4, 3), (3, "a", 90, 4, 3)]
+    spark.createDataFrame(rows, readings.READINGS_SCHEMA).write.parquet(f"{tmp_path}/keyed_readings.parquet")
+    written = []
+    write = readings.write_lines
+    monkeypatch.setattr(readings, "write_lines", lambda lines, path: (written.append(path), write(lines, path)))
+    got = readings.readings_sessions_labelled_print(spark, str(tmp_path), label="sums", out_dir=f"{tmp_path}/out").collect()
+    assert sorted(r.line for r in got) == ["sums> (a,4)", "sums> (a,8)", "sums> (null,5)"]
+    assert written == [f"{tmp_path}/out/lines"]
+
+
 def test_a_delay_leaves_as_many_readings_behind_as_it_says(spark, tmp_path):
     rows = [(s, k, t, v, s) for s, k, t, v in _random_rows(4, 200)]
     spark.createDataFrame(rows, readings.READINGS_SCHEMA).write.parquet(f"{tmp_path}/keyed_readings.parquet")
